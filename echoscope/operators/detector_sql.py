@@ -355,3 +355,17 @@ SELECT nullif(upper(trim(country)), '') AS country_code, count(*) AS n_active,
        avg(scaled_interactivity) AS mean_scaled_interactivity
 FROM classified GROUP BY 1
 """
+
+
+def for_run(sql: str, keyword: str = KEYWORD, as_of: str = "2026-12-01 00:00:00", days: int = 1) -> str:
+    """One of the constants above restated for another keyword and interval."""
+    import datetime as _dt
+
+    end = _dt.datetime.fromisoformat(as_of)
+    start = (end - _dt.timedelta(days=days)).isoformat(sep=" ")
+    quoted = keyword.replace("'", "''")
+    return (
+        sql.replace(f"'{KEYWORD}'", f"'{quoted}'")
+        .replace(AS_OF, f"TIMESTAMP '{end.isoformat(sep=' ')}'")
+        .replace(START, f"TIMESTAMP '{start}'")
+    )

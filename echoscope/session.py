@@ -23,6 +23,7 @@ RECOMMENDED_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -88,3 +89,14 @@ def read_parquet_if_exists(spark: SparkSession, path: str, schema) -> DataFrame
         if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
             return None
         raise
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system Spark can read."""
+    try:
+        spark.read.format("text").load(path)
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
+            return False
+        raise
+    return True
