@@ -13,7 +13,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from echoscope.operators import engagement, feed, reach, scoring, selection
+from echoscope.operators import engagement, feed, merges, network, quality, reach, scoring, selection, sketches
 from echoscope.plans import detector
 from echoscope.runs import DEFAULT_AS_OF, DEFAULT_KEYWORD, TopicWindow
 from echoscope.session import fresh_folder
@@ -36,12 +36,19 @@ def _graph(spark: SparkSession, graph_dir: str, with_captures: bool = False):
 # Typed loading and selection -------------------------------------------------------------
 
 
-def load_accounts(spark: SparkSession, graph_dir: str) -> DataFrame:
-    return selection.load_accounts(read_table(spark, graph_dir, "accounts"))
+def load_accounts(spark: SparkSession, graph_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the typed accounts table and return it as written."""
+    path = out_path or fresh_folder(spark, "typed-accounts")
+    selection.load_accounts(read_table(spark, graph_dir, "accounts")).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
-def load_posts(spark: SparkSession, graph_dir: str) -> DataFrame:
-    return selection.load_posts(read_table(spark, graph_dir, "posts"))
+def load_posts(spark: SparkSession, graph_dir: str, out_path: str | None = None) -> DataFrame:
+    """Write the typed posts table partitioned by post day and return it as written."""
+    path = out_path or fresh_folder(spark, "typed-posts")
+    typed = selection.load_posts(read_table(spark, graph_dir, "posts"))
+    typed.write.mode("overwrite").partitionBy("created_day").parquet(path)
+    return spark.read.schema(typed.schema).parquet(path).select(*typed.columns)
 
 
 def eligible_accounts(spark: SparkSession, graph_dir: str) -> DataFrame:
@@ -263,3 +270,131 @@ def class_changes_daily(
 
 def multi_keyword_scoring(spark, graph_dir, as_of=DEFAULT_AS_OF, days=1):
     return detector.multi_keyword_scores(_graph(spark, graph_dir), as_of, days)
+
+
+def scoring_on_refreshed_data(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    graph = _graph(spark, graph_dir, with_captures=True)
+    return detector.scoring_on_refreshed_data(graph, _window(keyword, as_of, days))
+
+
+# Graph-wide analyses ---------------------------------------------------------------------
+
+
+def account_degree_centrality(spark, graph_dir):
+    g = _graph(spark, graph_dir)
+    return network.account_degree_centrality(g.posts, g.post_retweets)
+
+
+def approx_distinct_retweeters(spark, graph_dir):
+    g = _graph(spark, graph_dir)
+    return network.approx_distinct_retweeters(g.posts, g.post_retweets)
+
+
+def retweet_cascade_roots(spark, graph_dir):
+    g = _graph(spark, graph_dir)
+    return network.retweet_cascade_roots(g.posts, g.post_retweets)
+
+
+def cascade_sizes(spark, graph_dir):
+    g = _graph(spark, graph_dir)
+    return network.cascade_sizes(network.retweet_cascade_roots(g.posts, g.post_retweets), g.posts)
+
+
+def retweet_pagerank(spark, graph_dir):
+    g = _graph(spark, graph_dir)
+    return network.retweet_pagerank(g.posts, g.post_retweets)
+
+
+def retweet_communities(spark, graph_dir):
+    g = _graph(spark, graph_dir)
+    return network.retweet_communities(g.posts, g.post_retweets)
+
+
+def daily_top_retweeted(spark, graph_dir, k: int = 10):
+    g = _graph(spark, graph_dir)
+    return network.daily_top_retweeted(g.posts, g.post_retweets, k)
+
+
+def keyword_cooccurrence(spark, graph_dir):
+    g = _graph(spark, graph_dir)
+    return network.keyword_cooccurrence(g.post_definitions, g.definitions)
+
+
+def approx_keyword_audience(spark, graph_dir):
+    g = _graph(spark, graph_dir)
+    return sketches.approx_keyword_audience(g.posts, g.post_definitions)
+
+
+def approx_top_keywords(spark, graph_dir):
+    return sketches.approx_top_keywords(read_table(spark, graph_dir, "post_definitions"))
+
+
+def approx_activity_quantiles(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    return sketches.approx_activity_quantiles(_graph(spark, graph_dir), _window(keyword, as_of, days))
+
+
+# Data quality ----------------------------------------------------------------------------
+
+
+def validate_graph(spark, graph_dir):
+    return quality.validate_graph(_graph(spark, graph_dir))
+
+
+def quarantine_bad_posts(spark, graph_dir, out_folder: str | None = None):
+    """Write the clean posts and the quarantine; return the quarantine as written."""
+    folder = out_folder or fresh_folder(spark, "quarantine")
+    posts = read_table(spark, graph_dir, "posts")
+    quality.quarantine_posts(posts, f"{folder}/clean", f"{folder}/quarantine")
+    return spark.read.parquet(f"{folder}/quarantine")
+
+
+def namesake_accounts(spark, graph_dir):
+    return quality.namesake_accounts(read_table(spark, graph_dir, "accounts"))
+
+
+def late_arrival_report(spark, graph_dir):
+    return quality.late_arrival_report(read_table(spark, graph_dir, "posts"))
+
+
+def keyword_daily_volume(spark, graph_dir):
+    return quality.keyword_daily_volume(_graph(spark, graph_dir))
+
+
+# Merges of the capture streams -----------------------------------------------------------
+
+
+def upsert_post_counters(spark, graph_dir, out_folder: str | None = None, cutoff: datetime | None = None):
+    """Write the merged posts and the set-aside observations; return the merged posts."""
+    folder = out_folder or fresh_folder(spark, "post-counters")
+    posts = read_table(spark, graph_dir, "posts")
+    observations = read_table(spark, graph_dir, "post_counters")
+    merges.merge_post_counters(posts, observations, f"{folder}/posts", f"{folder}/orphans", cutoff)
+    return spark.read.parquet(f"{folder}/posts")
+
+
+def upsert_account_profiles(spark, graph_dir, out_folder: str | None = None, cutoff: datetime | None = None):
+    """Write the merged accounts table and return it as written."""
+    folder = out_folder or fresh_folder(spark, "account-profiles")
+    accounts = read_table(spark, graph_dir, "accounts")
+    updates = read_table(spark, graph_dir, "account_updates")
+    merges.merge_account_profiles(accounts, updates, f"{folder}/accounts", cutoff)
+    return spark.read.parquet(f"{folder}/accounts")
+
+
+def profile_history_versions(spark, graph_dir, out_folder: str | None = None, cutoff: datetime | None = None):
+    """Write the profile version history and return it as written."""
+    folder = out_folder or fresh_folder(spark, "profile-history")
+    accounts = read_table(spark, graph_dir, "accounts")
+    updates = read_table(spark, graph_dir, "account_updates")
+    merges.profile_history_versions(accounts, updates, cutoff).write.mode("overwrite").parquet(
+        f"{folder}/history"
+    )
+    return spark.read.parquet(f"{folder}/history")
+
+
+def follower_growth(spark, graph_dir):
+    return merges.follower_growth(read_table(spark, graph_dir, "account_updates"))
+
+
+def counter_velocity(spark, graph_dir):
+    return merges.counter_velocity(read_table(spark, graph_dir, "post_counters"))

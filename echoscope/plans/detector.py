@@ -208,3 +208,25 @@ __all__ = [
     "multi_keyword_scores",
     "run_detection",
 ]
+
+
+def refreshed_graph(graph: Graph, cutoff: datetime) -> Graph:
+    """The graph with the latest profile captures and counter observations before ``cutoff``."""
+    from echoscope.operators import merges
+
+    accounts = merges.upsert_account_profiles(graph.accounts, graph.account_updates, cutoff).select(
+        *merges.ACCOUNT_COLS
+    )
+    posts = merges.upsert_post_counters(graph.posts, graph.post_counters, cutoff).select(
+        *merges.POST_COLS
+    )
+    return graph.with_tables(accounts=accounts, posts=posts)
+
+
+def scoring_on_refreshed_data(graph: Graph, window: TopicWindow | None = None) -> DataFrame:
+    """The detector run on the graph refreshed with captures taken before ``as_of``."""
+    window = window or TopicWindow()
+    refreshed = refreshed_graph(graph, as_utc(window.as_of))
+    return classified_runs(refreshed, window).select(
+        "account_id", "active_type", "activity", "scaled_interactivity", "scaled_effectivity"
+    )
