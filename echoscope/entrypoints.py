@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from echoscope.operators import engagement, feed, merges, network, quality, reach, scoring, selection, sketches
 from echoscope.plans import detector
+from echoscope.streaming import jobs as streams
 from echoscope.runs import DEFAULT_AS_OF, DEFAULT_KEYWORD, TopicWindow
 from echoscope.session import fresh_folder
 from echoscope.sources import reports
@@ -398,3 +399,61 @@ def follower_growth(spark, graph_dir):
 
 def counter_velocity(spark, graph_dir):
     return merges.counter_velocity(read_table(spark, graph_dir, "post_counters"))
+
+
+# Streams ---------------------------------------------------------------------------------
+
+
+def _stream_folder(spark, out_folder, label):
+    return (out_folder or fresh_folder(spark, label)).rstrip("/")
+
+
+def stream_ingest_posts(spark, graph_dir, out_folder: str | None = None):
+    """Stream the posts file(s) into the typed, day-partitioned table; return the table."""
+    folder = _stream_folder(spark, out_folder, "stream-posts")
+    source = streams.StreamSource(graph_dir, "posts.parquet")
+    streams.ingest_posts(spark, source, f"{folder}/posts", f"{folder}/checkpoint")
+    return streams.read_ingested_posts(spark, f"{folder}/posts")
+
+
+def stream_latest_counters(spark, graph_dir, out_folder: str | None = None):
+    """Stream counter observations into per-post latest counters; return the current table."""
+    folder = _stream_folder(spark, out_folder, "stream-counters")
+    source = streams.StreamSource(graph_dir, "post_counters.parquet")
+    streams.maintain_latest_counters(spark, source, f"{folder}/counters", f"{folder}/checkpoint")
+    return streams.read_latest_counters(spark, f"{folder}/counters")
+
+
+def stream_keyword_hourly_counts(spark, graph_dir, out_folder: str | None = None):
+    """Stream posts into hourly per-topic counts; return the current counts."""
+    folder = _stream_folder(spark, out_folder, "stream-hourly")
+    source = streams.StreamSource(graph_dir, "posts.parquet")
+    links = read_table(spark, graph_dir, "post_definitions")
+    streams.hourly_topic_counts(spark, source, links, f"{folder}/counts", f"{folder}/checkpoint")
+    return streams.read_hourly_counts(spark, f"{folder}/counts")
+
+
+def stream_profile_upsert(spark, graph_dir, out_folder: str | None = None):
+    """Stream profile captures into the accounts table; return the merged accounts."""
+    folder = _stream_folder(spark, out_folder, "stream-profiles")
+    source = streams.StreamSource(graph_dir, "account_updates.parquet")
+    streams.maintain_profiles(spark, source, f"{folder}/profiles", f"{folder}/checkpoint")
+    return streams.read_profiles(spark, f"{folder}/profiles", read_table(spark, graph_dir, "accounts"))
+
+
+def stream_live_ranked_feed(
+    spark, graph_dir, out_folder: str | None = None, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1
+):
+    """Stream posts, re-scoring and republishing the feed after each batch; return the feed."""
+    folder = _stream_folder(spark, out_folder, "stream-feed")
+    source = streams.StreamSource(graph_dir, "posts.parquet")
+    streams.live_ranked_feed(
+        spark,
+        source,
+        _graph(spark, graph_dir),
+        f"{folder}/received",
+        f"{folder}/feed",
+        f"{folder}/checkpoint",
+        _window(keyword, as_of, days),
+    )
+    return streams.read_live_feed(spark, f"{folder}/feed")

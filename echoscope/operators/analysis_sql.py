@@ -275,3 +275,26 @@ s AS (
 SELECT *, (last_retweets - first_retweets) / ((epoch_us(last_at) - epoch_us(first_at)) / 3600000000.0) AS per_hour
 FROM s WHERE last_at > first_at
 """
+
+LATEST_COUNTERS_SQL = """
+WITH obs AS (SELECT DISTINCT post_id, timezone('UTC', observed_at) AS observed_at, reply_count, retweet_count,
+                    favorite_count FROM post_counters)
+SELECT post_id,
+       arg_max(reply_count, observed_at) FILTER (WHERE reply_count IS NOT NULL) AS reply_count,
+       arg_max(retweet_count, observed_at) FILTER (WHERE retweet_count IS NOT NULL) AS retweet_count,
+       arg_max(favorite_count, observed_at) FILTER (WHERE favorite_count IS NOT NULL) AS favorite_count,
+       max(observed_at) AS last_observed_at, count(DISTINCT observed_at) AS n_observations
+FROM obs GROUP BY post_id
+"""
+
+KEYWORD_HOURLY_COUNTS_SQL = f"""
+WITH p AS (
+  SELECT post_id, is_retweet, {valid_time_sql('created_at')} AS ts, timezone('UTC', ingested_at) AS ing FROM posts
+), counted AS (
+  SELECT * FROM p WHERE ts IS NOT NULL AND epoch_us(ing) - epoch_us(ts) <= 48 * 3600000000
+)
+SELECT l.definition_id, date_trunc('hour', c.ts) AS window_start, count(*) AS n_posts,
+       count(*) FILTER (WHERE c.is_retweet) AS n_retweets
+FROM counted c JOIN (SELECT DISTINCT post_id, definition_id FROM post_definitions) l USING (post_id)
+GROUP BY 1, 2
+"""
