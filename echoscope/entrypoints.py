@@ -457,3 +457,32 @@ def stream_live_ranked_feed(
         _window(keyword, as_of, days),
     )
     return streams.read_live_feed(spark, f"{folder}/feed")
+
+
+# Learned models --------------------------------------------------------------------------
+
+
+def blacklist_classifier(spark, graph_dir, model_path: str | None = None):
+    """Fit the blacklist model on non-held-out accounts, save it, score the held-out ones."""
+    from echoscope.operators import learning
+
+    path = model_path or fresh_folder(spark, "blacklist-model")
+    accounts = read_table(spark, graph_dir, "accounts")
+    model = learning.fit_blacklist_model(accounts)
+    model.write().overwrite().save(path)
+    from pyspark.ml import PipelineModel
+
+    return learning.blacklist_scores(PipelineModel.load(path), accounts)
+
+
+def retweet_count_forecast(spark, graph_dir, model_path: str | None = None):
+    """Fit the retweet forecast on observed posts, save it, forecast every observed post."""
+    from pyspark.ml import PipelineModel
+
+    from echoscope.operators import learning
+
+    path = model_path or fresh_folder(spark, "forecast-model")
+    g = _graph(spark, graph_dir, with_captures=True)
+    frame = learning.forecast_frame(g.posts, g.accounts, g.post_counters)
+    learning.fit_forecast_model(frame).write().overwrite().save(path)
+    return learning.retweet_forecasts(PipelineModel.load(path), frame)
