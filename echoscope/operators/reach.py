@@ -41,7 +41,9 @@ def retweet_edges_runs(
     originals = _qualifying_originals(graph, plan, strict_topic)
     if strict_topic:
         originals = originals.drop("definition_id").distinct()
-    links = graph.post_retweets.select("retweet_id", "original_id").distinct()
+    # Repeated link rows are dropped after the join with the qualifying originals, so only
+    # the links into the run's originals are shuffled for the de-duplication.
+    links = graph.post_retweets.select("retweet_id", "original_id")
     retweets = graph.posts.select(
         F.col("post_id").alias("retweet_id"), F.col("account_id").alias("retweeter_id")
     ).where(F.col("retweeter_id").isNotNull())
@@ -51,6 +53,7 @@ def retweet_edges_runs(
     )
     edges = (
         links.join(originals, "original_id")
+        .distinct()
         .join(retweets, "retweet_id")
         .join(retweeters, "retweeter_id")
     )

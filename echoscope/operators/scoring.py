@@ -24,6 +24,7 @@ from echoscope.functions.times import utc_day_number
 from echoscope.operators.engagement import account_engagement_runs
 from echoscope.operators.reach import account_reach_runs
 from echoscope.runs import RUN_COLS, RunPlan, TopicWindow, as_plan
+from echoscope.session import checkpoint_dir
 from echoscope.sources.graph import Graph
 
 FEATURE_COLS = [
@@ -110,6 +111,25 @@ def account_features(graph: Graph, window: TopicWindow | None = None) -> DataFra
     return account_features_runs(graph, window).select(*FEATURE_COLS)
 
 
+def population(
+    graph: Graph,
+    runs: RunPlan | TopicWindow | None = None,
+    keep_unreached: bool = False,
+    collapse_equal_sides: bool = True,
+    strict_topic: bool = False,
+) -> DataFrame:
+    """The scoring population, checkpointed.
+
+    Activity, the run mean, the active set and the score bounds all read the population;
+    inlined, each of those reads would repeat every scan and join behind it, pruned
+    differently so that no shuffle could be shared. A checkpoint computes it once, stores it
+    in the session's checkpoint folder (it survives a lost executor) and cuts the lineage.
+    """
+    features = account_features_runs(graph, runs, keep_unreached, collapse_equal_sides, strict_topic)
+    checkpoint_dir(features.sparkSession)
+    return features.checkpoint()
+
+
 def with_activity(features: DataFrame) -> DataFrame:
     """Add ``age_days``, ``activity``, the run's ``mean_activity`` and ``status``."""
     age = (utc_day_number("as_of") - utc_day_number("created_ts")).cast("int")
@@ -129,14 +149,14 @@ def with_activity(features: DataFrame) -> DataFrame:
 
 
 def account_activity(graph: Graph, window: TopicWindow | None = None) -> DataFrame:
-    return with_activity(account_features_runs(graph, window)).select(
+    return with_activity(population(graph, window)).select(
         "account_id", "age_days", "activity", "mean_activity", "status"
     )
 
 
 def account_activity_keep_unreached(graph: Graph, window: TopicWindow | None = None) -> DataFrame:
     """Activity when accounts without retweeted originals stay in with reach 0."""
-    return with_activity(account_features_runs(graph, window, keep_unreached=True)).select(
+    return with_activity(population(graph, window, keep_unreached=True)).select(
         "account_id", "reach", "n_posts", "age_days", "activity", "mean_activity", "status"
     )
 
@@ -157,7 +177,7 @@ def _population_aggregates():
 
 def population_stats(graph: Graph, window: TopicWindow | None = None) -> DataFrame:
     """One row for the run, also when the population is empty."""
-    activity = with_activity(account_features_runs(graph, window))
+    activity = with_activity(population(graph, window))
     return activity.agg(*_population_aggregates())
 
 
@@ -182,7 +202,7 @@ def with_scores(activity: DataFrame) -> DataFrame:
 
 
 def active_scores(graph: Graph, window: TopicWindow | None = None) -> DataFrame:
-    return with_scores(with_activity(account_features_runs(graph, window))).select(
+    return with_scores(with_activity(population(graph, window))).select(
         "account_id", "interactivity", "effectivity"
     )
 
@@ -214,7 +234,7 @@ def with_scaled(scored: DataFrame, subtract_min: bool = False) -> DataFrame:
 
 
 def scaled_scores(graph: Graph, window: TopicWindow | None = None) -> DataFrame:
-    return with_scaled(with_scores(with_activity(account_features_runs(graph, window)))).select(
+    return with_scaled(with_scores(with_activity(population(graph, window)))).select(
         "account_id",
         "interactivity",
         "effectivity",
@@ -230,7 +250,7 @@ def scaled_scores(graph: Graph, window: TopicWindow | None = None) -> DataFrame:
 def scaled_scores_min_subtracted(graph: Graph, window: TopicWindow | None = None) -> DataFrame:
     """Min-max scaling to 0..100 and the classes that result."""
     scaled = with_scaled(
-        with_scores(with_activity(account_features_runs(graph, window))), subtract_min=True
+        with_scores(with_activity(population(graph, window))), subtract_min=True
     )
     return scaled.select(
         "account_id",
@@ -271,9 +291,7 @@ def classified_accounts_runs(
     fill_scaled: bool = False,
 ) -> DataFrame:
     """The detail table of every run: one row per run and active account."""
-    features = account_features_runs(
-        graph, runs, keep_unreached, collapse_equal_sides, strict_topic
-    )
+    features = population(graph, runs, keep_unreached, collapse_equal_sides, strict_topic)
     return classified_from_features(features, subtract_min, fill_scaled)
 
 

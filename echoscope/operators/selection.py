@@ -76,17 +76,15 @@ def eligible_accounts(accounts: DataFrame, platform: str = "Twitter") -> DataFra
 
 
 def topic_links(graph: Graph, plan: RunPlan, keyword_type_only: bool = True) -> DataFrame:
-    """Distinct ``(post_id, definition_id, keyword)`` links to the plan's keywords.
+    """``(post_id, definition_id, keyword)`` links to the plan's keywords, repeats included.
 
     The matching definitions are a handful of dictionary rows, so the join against them is
     planned as a broadcast by adaptive execution; links to unknown definitions never match.
+    Callers drop repeated links after joining the run's posts, which shrinks the rows to
+    de-duplicate from the keyword's whole history to the run's interval.
     """
     topics = plan.match_topics(graph.definitions, keyword_type_only)
-    return (
-        graph.post_definitions.select("post_id", "definition_id")
-        .join(topics, "definition_id")
-        .distinct()
-    )
+    return graph.post_definitions.select("post_id", "definition_id").join(topics, "definition_id")
 
 
 def windowed_posts(posts: DataFrame, plan: RunPlan, is_retweet: bool | None = None) -> DataFrame:
@@ -125,7 +123,7 @@ def topic_post_rows(
         "as_of",
     )
     links = topic_links(graph, plan, keyword_type_only)
-    rows = posts.join(links, "post_id")
+    rows = posts.join(links, "post_id").distinct()
     if check_author:
         authors = eligible_accounts(graph.accounts, plan.platform).select("account_id")
         rows = rows.join(authors, "account_id", "left_semi")

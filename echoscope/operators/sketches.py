@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from echoscope.operators.scoring import account_features_runs, with_activity
+from echoscope.operators.scoring import population, with_activity
 from echoscope.runs import RunPlan, TopicWindow
 from echoscope.sources.graph import Graph
 
@@ -57,7 +57,7 @@ def approx_activity_quantiles(
     graph: Graph, runs: RunPlan | TopicWindow | None = None, quantiles=QUANTILES
 ) -> DataFrame:
     """Approximate quantiles of activity over the scoring population."""
-    activity = with_activity(account_features_runs(graph, runs))
+    activity = with_activity(population(graph, runs))
     probabilities = [float(q) for q in quantiles]
     values = activity.agg(
         F.percentile_approx("activity", probabilities, 10_000).alias("values")

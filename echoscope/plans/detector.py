@@ -20,13 +20,9 @@ from pyspark.sql import types as T
 
 from echoscope.functions.times import SECONDS_PER_DAY, as_utc, utc_date
 from echoscope.operators.feed import summarize
-from echoscope.operators.scoring import (
-    DETAIL_COLS,
-    account_features_runs,
-    classified_from_features,
-)
+from echoscope.operators.scoring import DETAIL_COLS, classified_from_features, population
 from echoscope.runs import RUN_COLS, RunPlan, TopicWindow, daily_plan
-from echoscope.session import checkpoint_dir, read_parquet_if_exists
+from echoscope.session import read_parquet_if_exists
 from echoscope.sources import reports
 from echoscope.sources.graph import Graph, read_graph
 
@@ -48,9 +44,7 @@ class DetectionOutputs:
 def classified_runs(graph: Graph, plan: RunPlan | TopicWindow, **options) -> DataFrame:
     """Detail rows of every run of a plan, with the population checkpointed once."""
     scoring_options = {k: options.pop(k) for k in ("subtract_min", "fill_scaled") if k in options}
-    checkpoint_dir(graph.accounts.sparkSession)
-    features = account_features_runs(graph, plan, **options).checkpoint()
-    return classified_from_features(features, **scoring_options)
+    return classified_from_features(population(graph, plan, **options), **scoring_options)
 
 
 def run_detection(
