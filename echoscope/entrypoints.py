@@ -145,7 +145,10 @@ def account_activity_keep_unreached(
 
 
 def population_stats(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
-    return scoring.population_stats(_graph(spark, graph_dir), _window(keyword, as_of, days))
+    """Run statistics, written as SQL over the detector's registered views."""
+    from echoscope.operators import views
+
+    return views.population_stats_sql(spark, _graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def active_scores(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):

@@ -163,3 +163,14 @@ def top_reach_posts(graph: Graph, window: TopicWindow | None = None, k: int = 10
     return top.select(
         F.row_number().over(order).alias("rank"), "original_id", "account_id", "post_reach"
     )
+
+
+def ordered_edges(edges: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Retweet edges listed by the author's user name, then original id descending.
+
+    For reading and export only: no aggregate depends on row order.
+    """
+    names = accounts.select("account_id", "user_name")
+    return edges.join(names, "account_id", "left").orderBy(
+        F.col("user_name").asc_nulls_last(), F.col("original_id").desc(), F.col("retweet_id").asc()
+    )

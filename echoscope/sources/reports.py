@@ -121,5 +121,10 @@ def write_feed_json(feed: DataFrame, path: str) -> None:
     _conform(feed, FEED_SCHEMA).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
 
 
-def read_feed_json(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(FEED_SCHEMA).option("mode", "FAILFAST").json(path)
+def read_feed_json(spark: SparkSession, path: str, array_files: bool = False) -> DataFrame:
+    """Read feed records: JSON Lines, or with ``array_files`` files each holding one JSON array
+    of records (the payload format sent to the receiving service)."""
+    reader = spark.read.schema(FEED_SCHEMA).option("mode", "FAILFAST")
+    if array_files:
+        reader = reader.option("multiLine", "true")
+    return reader.json(path)

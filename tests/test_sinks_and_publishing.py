@@ -156,3 +156,28 @@ def test_summary_names_follow_the_swap_option(spark, swap):
     for account, row in rows.items():
         effective = detail[account].scaled_interactivity if swap else detail[account].scaled_effectivity
         assert row.rangeEffective == effective
+
+
+def test_payload_bodies_read_back_as_feed_records(spark, scratch):
+    graph = build_graph(spark)
+    ranked = feed.ranked_feed(graph, WINDOW)
+    batches = feed.feed_batches(ranked, batch_size=2).collect()
+    os.makedirs(f"{scratch}/bodies")
+    for batch in batches:
+        with open(f"{scratch}/bodies/{batch.batch_id}.json", "w") as out:
+            out.write(batch.body)
+    back = reports.read_feed_json(spark, f"{scratch}/bodies", array_files=True).drop("position")
+    assert back.exceptAll(ranked.drop("position")).count() == 0 and back.count() == 3
+
+
+def test_views_answer_sql(spark):
+    from echoscope.operators import views
+    from echoscope.operators.reach import ordered_edges, retweet_edges
+
+    graph = build_graph(spark)
+    stats = views.population_stats_sql(spark, graph, WINDOW).collect()[0]
+    assert stats.population == 5 and stats.active == 3
+    assert spark.sql("SELECT count(*) AS n FROM classified_accounts").collect()[0].n == 3
+    rows = ordered_edges(retweet_edges(graph, WINDOW), graph.accounts).collect()
+    names = [(r.user_name, -r.original_id) for r in rows]
+    assert names == sorted(names)
