@@ -18,6 +18,11 @@ from pyspark.sql import functions as F
 from echoscope.functions.times import utc_day_number, valid_time
 
 HOLDOUT_MODULUS = 5
+# Picture URLs carry the picture's snowflake id: milliseconds since the platform epoch in the
+# bits above the low 22 (worker and sequence), the epoch being 2010-11-04T01:42:54.657Z.
+IMAGE_ID_PATTERN = r"profile_images/([0-9]+)/"
+SNOWFLAKE_EPOCH_MS = 1288834974657
+SNOWFLAKE_SHIFT = 22
 # Marker in the profile picture URL of accounts that never uploaded one.
 DEFAULT_IMAGE_MARKER = "default"
 
@@ -30,6 +35,13 @@ def _flag(condition: Column) -> Column:
     return F.when(condition, F.lit(1.0)).otherwise(F.lit(0.0))
 
 
+def _snowflake_day(id_text: Column) -> Column:
+    """Days since 1970-01-01 encoded in a snowflake id given as text; null when absent."""
+    snowflake = F.when(id_text != "", id_text).try_cast("long")
+    millis = F.shiftright(snowflake, SNOWFLAKE_SHIFT) + F.lit(SNOWFLAKE_EPOCH_MS)
+    return F.floor(millis / F.lit(86_400_000.0)).cast("double")
+
+
 PROFILE_FEATURES = [
     "f_followers",
     "f_following",
@@ -38,6 +50,10 @@ PROFILE_FEATURES = [
     "f_listed",
     "f_follow_ratio",
     "f_status_ratio",
+    "f_listed_ratio",
+    "f_image_day",
+    "f_image_gap",
+    "f_image_known",
     "f_followers_sq",
     "f_following_sq",
     "f_verified",
@@ -60,6 +76,7 @@ def profile_features(accounts: DataFrame) -> DataFrame:
     """Numeric profile features of every account (no use of ``is_blacklisted``)."""
     created = valid_time("created_at")
     counters = ["follower_count", "following_count", "statuses_count", "likes_given", "listed_count"]
+    image_day = _snowflake_day(F.regexp_extract(F.col("image_url"), IMAGE_ID_PATTERN, 1))
     return accounts.select(
         "*",
         _log_count("follower_count").alias("f_followers"),
@@ -69,6 +86,10 @@ def profile_features(accounts: DataFrame) -> DataFrame:
         _log_count("listed_count").alias("f_listed"),
         (_log_count("following_count") - _log_count("follower_count")).alias("f_follow_ratio"),
         (_log_count("statuses_count") - _log_count("follower_count")).alias("f_status_ratio"),
+        (_log_count("listed_count") - _log_count("follower_count")).alias("f_listed_ratio"),
+        F.coalesce(image_day, F.lit(-1.0)).alias("f_image_day"),
+        F.coalesce(image_day - utc_day_number(created), F.lit(0.0)).alias("f_image_gap"),
+        _flag(image_day.isNotNull()).alias("f_image_known"),
         F.pow(_log_count("follower_count"), 2).alias("f_followers_sq"),
         F.pow(_log_count("following_count"), 2).alias("f_following_sq"),
         _flag(F.col("verified")).alias("f_verified"),
