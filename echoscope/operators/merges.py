@@ -138,46 +138,76 @@ def merge_account_profiles(
 
 
 def profile_history_versions(
-    accounts: DataFrame, updates: DataFrame, cutoff: datetime | None = None
+    accounts: DataFrame,
+    updates: DataFrame,
+    cutoff: datetime | None = None,
+    chunk_seconds: int = 3600,
 ) -> DataFrame:
     """Dated profile versions: the base row, then one version per distinct capture time.
 
     A version's fields are those of the latest capture at or before it in which the field is
-    present, else the base value: a forward fill over the account's captures in time order
-    (``last(..., ignorenulls)`` over a running window). Captures are de-duplicated by
-    ``(account_id, captured_at)`` first, since rows at one instant are copies.
+    present, else the base value. Captures are de-duplicated by ``(account_id, captured_at)``
+    first, since rows at one instant are copies.
+
+    The forward fill is a segmented scan, so that an account with a huge share of all captures
+    is not filled by one task: captures are cut into time chunks of ``chunk_seconds``;
+    (1) each chunk is summarized (its last present value of every field, its row count, its
+    first capture time); (2) a window over the chunk summaries of an account, which are few,
+    carries values, version offsets and the next chunk's start into each chunk; (3) the rows
+    are filled by a window partitioned by account and chunk.
     """
+    # the base row sorts before every capture, in time order and in chunk order
+    before_all = F.lit(-(2**62))
+    order_key = F.coalesce(F.unix_micros("captured_at"), before_all)
     captures = (
         _before(updates, "captured_at", cutoff)
         .select("account_id", "captured_at", *PROFILE_FIELDS)
         .dropDuplicates(["account_id", "captured_at"])
-        .withColumn("_base", F.lit(False))
     )
     base = accounts.select(
         "account_id", F.lit(None).cast("timestamp").alias("captured_at"), *PROFILE_FIELDS
-    ).withColumn("_base", F.lit(True))
-    rows = base.unionByName(captures)
-    running = (
-        Window.partitionBy("account_id")
-        .orderBy(F.col("captured_at").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    ordered = Window.partitionBy("account_id").orderBy(F.col("captured_at").asc_nulls_first())
-    filled = rows.select(
+    rows = base.unionByName(captures).withColumns(
+        {
+            "_order": order_key,
+            "_chunk": F.coalesce(
+                F.floor(F.unix_seconds("captured_at") / F.lit(chunk_seconds)).cast("long"), before_all
+            ),
+        }
+    )
+    summaries = rows.groupBy("account_id", "_chunk").agg(
+        *[
+            F.max_by(F.col(f), F.when(F.col(f).isNotNull(), F.col("_order"))).alias(f"_last_{f}")
+            for f in PROFILE_FIELDS
+        ],
+        F.count(F.lit(1)).alias("_rows"),
+        F.min("captured_at").alias("_chunk_start"),
+    )
+    by_chunk = Window.partitionBy("account_id").orderBy("_chunk")
+    earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    carried = summaries.select(
         "account_id",
-        F.row_number().over(ordered).alias("version"),
-        F.col("captured_at").alias("valid_from"),
-        F.lead("captured_at").over(ordered).alias("valid_to"),
-        *[F.last(F.col(f), ignorenulls=True).over(running).alias(f) for f in PROFILE_FIELDS],
+        "_chunk",
+        "_rows",
+        *[F.last(F.col(f"_last_{f}"), ignorenulls=True).over(earlier).alias(f"_in_{f}") for f in PROFILE_FIELDS],
+        F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"),
+        F.lead("_chunk_start").over(by_chunk).alias("_next_start"),
+        F.lead("_chunk").over(by_chunk).isNull().alias("_last_chunk"),
     )
-    return filled.select(
+    in_chunk = Window.partitionBy("account_id", "_chunk").orderBy("_order")
+    running = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = rows.join(carried, ["account_id", "_chunk"]).select(
         "account_id",
-        "version",
-        "valid_from",
-        "valid_to",
-        (F.col("version") == F.max("version").over(Window.partitionBy("account_id"))).alias("is_current"),
-        *PROFILE_FIELDS,
+        (F.col("_offset") + F.row_number().over(in_chunk)).cast("int").alias("version"),
+        F.col("captured_at").alias("valid_from"),
+        F.coalesce(F.lead("captured_at").over(in_chunk), F.col("_next_start")).alias("valid_to"),
+        (F.col("_last_chunk") & (F.row_number().over(in_chunk) == F.col("_rows"))).alias("is_current"),
+        *[
+            F.coalesce(F.last(F.col(f), ignorenulls=True).over(running), F.col(f"_in_{f}")).alias(f)
+            for f in PROFILE_FIELDS
+        ],
     )
+    return filled
 
 
 def merge_profile_history(
