@@ -276,6 +276,20 @@ def multi_keyword_scoring(spark, graph_dir, as_of=DEFAULT_AS_OF, days=1):
     return detector.multi_keyword_scores(_graph(spark, graph_dir), as_of, days)
 
 
+def cross_topic_influencers(spark, graph_dir, as_of=DEFAULT_AS_OF, days=1, min_keywords: int = 2):
+    """Accounts that are influencers for several tracked keywords in the same interval."""
+    scores = detector.multi_keyword_scores(_graph(spark, graph_dir), as_of, days)
+    return detector.cross_topic_influencers(scores, min_keywords)
+
+
+def class_stability(
+    spark, graph_dir, keyword=DEFAULT_KEYWORD, first: datetime = BACKFILL_FIRST, last: datetime = BACKFILL_LAST
+):
+    """How steadily each account is classified over the daily runs of a keyword."""
+    daily = detector.daily_backfill_scores(_graph(spark, graph_dir), keyword, first, last)
+    return detector.class_stability(daily)
+
+
 def scoring_on_refreshed_data(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
     graph = _graph(spark, graph_dir, with_captures=True)
     return detector.scoring_on_refreshed_data(graph, _window(keyword, as_of, days))

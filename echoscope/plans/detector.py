@@ -14,7 +14,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -224,3 +224,58 @@ def scoring_on_refreshed_data(graph: Graph, window: TopicWindow | None = None) -
     return classified_runs(refreshed, window).select(
         "account_id", "active_type", "activity", "scaled_interactivity", "scaled_effectivity"
     )
+
+
+def cross_topic_influencers(keyword_scores: DataFrame, min_keywords: int = 2) -> DataFrame:
+    """Accounts classified as influencers for at least ``min_keywords`` keywords of one run.
+
+    Input: every-keyword scoring rows. The keyword list per account is bounded by the number
+    of tracked keywords, a dictionary, so collecting it per account is safe.
+    """
+    influencers = keyword_scores.where(F.col("active_type") == "1")
+    return (
+        influencers.groupBy("account_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_keywords"),
+            F.array_sort(F.collect_list("keyword")).alias("keywords"),
+            F.avg("scaled_effectivity").alias("mean_scaled_effectivity"),
+        )
+        .where(F.col("n_keywords") >= min_keywords)
+    )
+
+
+def class_stability(daily: DataFrame) -> DataFrame:
+    """Per account over daily runs: days active, days in each class, longest influencer streak.
+
+    Streaks are gaps-and-islands: consecutive influencer days share the value ``day number -
+    row number``. Windows are partitioned by account, and an account has at most one row per
+    run day, so no partition grows with the data beyond the number of days.
+    """
+    day = F.floor(F.unix_seconds("as_of") / F.lit(SECONDS_PER_DAY))
+    influencer_days = daily.where(F.col("active_type") == "1").select("account_id", day.alias("_day"))
+    by_account = Window.partitionBy("account_id").orderBy("_day")
+    islands = influencer_days.withColumn("_island", F.col("_day") - F.row_number().over(by_account))
+    streaks = (
+        islands.groupBy("account_id", "_island")
+        .agg(F.count(F.lit(1)).alias("_length"))
+        .groupBy("account_id")
+        .agg(F.max("_length").alias("longest_influencer_streak"))
+    )
+    counts = daily.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("days_active"),
+        F.count_if(F.col("active_type") == "1").alias("days_influencer"),
+        F.count_if(F.col("active_type") == "2").alias("days_interactive"),
+        F.count_if(F.col("active_type") == "").alias("days_unclassified"),
+        F.min("as_of").alias("first_as_of"),
+        F.max("as_of").alias("last_as_of"),
+    )
+    return counts.join(streaks, "account_id", "left").select(
+        "account_id",
+        "days_active",
+        "days_influencer",
+        "days_interactive",
+        "days_unclassified",
+        F.coalesce("longest_influencer_streak", F.lit(0)).cast("long").alias("longest_influencer_streak"),
+        "first_as_of",
+        "last_as_of",
+    )

@@ -173,3 +173,23 @@ def test_refreshed_scoring_uses_captures_before_as_of(spark, graph):
 def test_run_plan_rejects_uneven_days():
     with pytest.raises(ValueError):
         RunPlan(as_of=(dt.datetime(2026, 11, 1, tzinfo=UTC), dt.datetime(2026, 11, 1, 6, tzinfo=UTC)))
+
+
+def test_class_stability_counts_days_and_streaks(spark):
+    # Made-up daily classes of two accounts.
+    def day(d):
+        return dt.datetime(2026, 11, d, tzinfo=UTC)
+
+    rows = [(day(1), 7, "1"), (day(2), 7, "1"), (day(3), 7, "2"), (day(4), 7, "1"), (day(5), 7, "1"), (day(6), 7, "1"),
+            (day(2), 9, "2"), (day(3), 9, "")]
+    daily = spark.createDataFrame(rows, "as_of timestamp, account_id long, active_type string")
+    got = {r.account_id: r for r in detector.class_stability(daily).collect()}
+    assert (got[7].days_active, got[7].days_influencer, got[7].days_interactive, got[7].longest_influencer_streak) == (6, 5, 1, 3)
+    assert (got[9].days_active, got[9].days_unclassified, got[9].longest_influencer_streak) == (2, 1, 0)
+
+
+def test_cross_topic_influencers(spark):
+    rows = [("#a", 1, "1", 1.0, 5.0), ("#b", 1, "1", 1.0, 3.0), ("#a", 2, "1", 1.0, 2.0), ("#b", 2, "2", 3.0, 1.0)]
+    scores = spark.createDataFrame(rows, "keyword string, account_id long, active_type string, scaled_interactivity double, scaled_effectivity double")
+    got = detector.cross_topic_influencers(scores).collect()
+    assert [(r.account_id, r.n_keywords, r.keywords, r.mean_scaled_effectivity) for r in got] == [(1, 2, ["#a", "#b"], 4.0)]
