@@ -98,3 +98,32 @@ def test_hourly_counts_across_batches(spark, odd, scratch):
     _stage(files, arrived, 3)
     streams.hourly_topic_counts(spark, source, links, f"{scratch}/table", f"{scratch}/ckpt")
     assert_same_rows(streams.read_hourly_counts(spark, f"{scratch}/table"), KEYWORD_HOURLY_COUNTS_SQL, odd)
+
+
+def test_live_feed_equals_the_batch_feed(spark, scratch):
+    import datetime as dt
+
+    from echoscope.operators import feed
+    from echoscope.sources.graph import SCHEMAS
+    from golden import WINDOW, build_graph, post_rows
+
+    graph = build_graph(spark)
+    arrived = f"{scratch}/arrived"
+    rows = post_rows()
+    stamp = dt.datetime(2024, 1, 30, 14, tzinfo=dt.timezone.utc)
+    for part, chunk in enumerate([rows[:11], rows[11:]]):
+        frame = spark.createDataFrame([tuple({**r, "ingested_at": stamp}[f] for f in SCHEMAS["posts"].fieldNames()) for r in chunk], SCHEMAS["posts"])
+        frame.coalesce(1).write.mode("overwrite").parquet(f"{scratch}/staging-{part}")
+    source = streams.StreamSource(arrived, file_glob="*.parquet", max_files_per_batch=1)
+    os.makedirs(arrived)
+    for part in range(2):
+        for name in os.listdir(f"{scratch}/staging-{part}"):
+            if name.endswith(".parquet"):
+                os.link(f"{scratch}/staging-{part}/{name}", f"{arrived}/{part}-{name}")
+        streams.live_ranked_feed(
+            spark, source, graph, f"{scratch}/received", f"{scratch}/feed", f"{scratch}/ckpt", WINDOW
+        )
+    live = streams.read_live_feed(spark, f"{scratch}/feed")
+    batch = feed.ranked_feed(graph, WINDOW)
+    assert _equal(live, batch)
+    assert [r.accountId for r in live.orderBy("position").collect()] == [3, 1, 2]
