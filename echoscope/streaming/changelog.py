@@ -4,7 +4,7 @@ Stateful streams (latest counters, profile merges, hourly counts) emit, per micr
 keys whose aggregate changed together with the key's full new aggregate. Each batch is written
 into its own ``batch_id=<n>`` partition with dynamic partition overwrite, so replaying a batch
 after a failure rewrites the same partition. The current table is, per key, the row of the
-highest batch id; ``compact`` rewrites the changelog as that single version.
+highest batch id.
 """
 
 from __future__ import annotations

@@ -193,3 +193,24 @@ def test_cross_topic_influencers(spark):
     scores = spark.createDataFrame(rows, "keyword string, account_id long, active_type string, scaled_interactivity double, scaled_effectivity double")
     got = detector.cross_topic_influencers(scores).collect()
     assert [(r.account_id, r.n_keywords, r.keywords, r.mean_scaled_effectivity) for r in got] == [(1, 2, ["#a", "#b"], 4.0)]
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata"])
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, zone):
+    from echoscope.operators import analysis_sql, detector_sql, quality
+    from echoscope.operators.selection import load_posts
+    from sqlcheck import assert_same_rows
+
+    folder = os.path.join(data_root, "odd")
+    g = read_graph(spark, folder)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        assert_same_rows(load_posts(g.posts), analysis_sql.LOAD_POSTS_SQL, folder)
+        assert_same_rows(quality.late_arrival_report(g.posts), analysis_sql.LATE_ARRIVAL_REPORT_SQL, folder)
+        window = TopicWindow(days=30)
+        assert_same_rows(
+            scoring.account_activity(g, window), detector_sql.for_run(detector_sql.ACCOUNT_ACTIVITY_SQL, days=30), folder
+        )
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
