@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 # Accepted layout of a raw time: date, 'T', time, an optional 1-9 digit fraction, 'Z'.
 TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?Z$"
+# Parse format for that layout: the bracketed fraction takes 1 to 9 digits, X reads the 'Z'.
+TIME_TEXT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]X"
 # The text the crawler writes when a time is unknown.
 SENTINEL_TIME = "0001-01-01T00:00:00Z"
 
@@ -35,15 +37,12 @@ def _col(c: Column | str) -> Column:
 def parse_time_text(text: Column | str) -> Column:
     """Parse well-formed time text to a timestamp; null for any other text.
 
-    The fraction is cut to microseconds. The trailing ``Z`` is parsed as the zone, so the
-    instant does not depend on the session time zone. Impossible dates give null.
+    The layout is checked with a regular expression; the parse itself reads a 1 to 9 digit
+    fraction (cut to microseconds) and the trailing ``Z`` as the zone, so the instant does
+    not depend on the session time zone. Impossible dates give null.
     """
     text = _col(text)
-    fraction = F.regexp_extract(text, r"\.([0-9]+)Z$", 1)
-    normalized = F.concat(
-        F.substring(text, 1, 19), F.lit("."), F.rpad(fraction, 6, "0"), F.lit("Z")
-    )
-    parsed = F.try_to_timestamp(normalized, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"))
+    parsed = F.try_to_timestamp(text, F.lit(TIME_TEXT_FORMAT))
     return F.when(text.rlike(TIME_TEXT_PATTERN), parsed)
 
 

@@ -95,8 +95,9 @@ def windowed_posts(posts: DataFrame, plan: RunPlan, is_retweet: bool | None = No
     selected = posts.where(plan.prefilter("created_at") & F.col("is_retweet").isNotNull())
     if is_retweet is not None:
         selected = selected.where(F.col("is_retweet") == F.lit(is_retweet))
-    selected = selected.withColumn("created_ts", valid_time("created_at"))
-    return plan.assign_runs(selected.where(F.col("created_ts").isNotNull()), "created_ts")
+    # The interval test in assign_runs also drops null times; a separate not-null filter would
+    # only parse the text once more after predicate pushdown.
+    return plan.assign_runs(selected.withColumn("created_ts", valid_time("created_at")), "created_ts")
 
 
 def topic_post_rows(

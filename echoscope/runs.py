@@ -76,34 +76,37 @@ class RunPlan:
     def assign_runs(self, df: DataFrame, ts_col: str) -> DataFrame:
         """Attach ``as_of`` to rows whose timestamp lies in a run's interval.
 
-        A single run is a literal range filter. Several runs, a whole number of days apart,
-        are assigned arithmetically: a row at day offset ``q`` from the first run belongs
-        to runs ``q + 1`` to ``q + days``; no join against the run list is needed, and each
-        row is copied at most ``days`` times.
+        A single run is a range test. Several runs, a whole number of days apart, are
+        assigned arithmetically: a row at day offset ``q`` from the first run belongs to runs
+        ``q + 1`` to ``q + days``; no join against the run list is needed, and each row is
+        copied at most ``days`` times (not at all for one-day runs).
+
+        Each test refers to the timestamp once (``floor((t - lower) / span) == 0`` rather than
+        two comparisons): predicate pushdown copies the timestamp's expression into every
+        reference, and parsing raw text is the costliest step of a scan.
         """
-        ts = F.col(ts_col)
+        micros = F.unix_micros(F.col(ts_col))
+        day_us = SECONDS_PER_DAY * 1_000_000
         if len(self.as_of) == 1:
             (stamp,) = self.as_of
-            lower = stamp - timedelta(days=self.days)
-            return df.where((ts >= F.lit(lower)) & (ts < F.lit(stamp))).withColumn(
-                "as_of", F.lit(stamp)
-            )
+            lower_us = int((stamp - timedelta(days=self.days)).timestamp()) * 1_000_000
+            inside = F.floor((micros - F.lit(lower_us)) / F.lit(float(self.days * day_us))) == 0
+            return df.where(inside).withColumn("as_of", F.lit(stamp))
         base = self.as_of[0]
-        base_micros = int(base.timestamp()) * 1_000_000
-        offset = F.floor(
-            (F.unix_micros(ts) - F.lit(base_micros)) / F.lit(SECONDS_PER_DAY * 1_000_000)
-        )
+        base_seconds = int(base.timestamp())
+        offset = F.floor((micros - F.lit(base_seconds * 1_000_000)) / F.lit(float(day_us)))
         wanted = self.run_indices()
-        run_index = F.explode(F.sequence(offset + 1, offset + self.days)).alias("_run")
-        return (
-            df.where((ts >= F.lit(self.start)) & (ts < F.lit(self.end)))
-            .select("*", run_index)
-            .where(F.col("_run").isin(wanted))
-            .withColumn(
-                "as_of", F.timestamp_seconds(F.lit(int(base.timestamp())) + F.col("_run") * SECONDS_PER_DAY)
-            )
-            .drop("_run")
-        )
+        if self.days == 1:
+            runs = df.withColumn("_run", offset + 1).where(F.col("_run").isin(wanted))
+        else:
+            start_us = int(self.start.timestamp()) * 1_000_000
+            span = float(int((self.end - self.start).total_seconds()) * 1_000_000)
+            inside = F.floor((micros - F.lit(start_us)) / F.lit(span)) == 0
+            run_index = F.explode(F.sequence(offset + 1, offset + self.days)).alias("_run")
+            runs = df.where(inside).select("*", run_index).where(F.col("_run").isin(wanted))
+        return runs.withColumn(
+            "as_of", F.timestamp_seconds(F.lit(base_seconds) + F.col("_run") * SECONDS_PER_DAY)
+        ).drop("_run")
 
     def match_topics(self, definitions: DataFrame, keyword_type_only: bool) -> DataFrame:
         """Definitions matching a run keyword, as ``(definition_id, keyword)``.
