@@ -23,6 +23,7 @@ from echoscope.functions import scores
 from echoscope.functions.times import utc_day_number
 from echoscope.operators.engagement import account_engagement_runs
 from echoscope.operators.reach import account_reach_runs
+from echoscope.operators.selection import prepare_selection
 from echoscope.runs import RUN_COLS, RunPlan, TopicWindow, as_plan
 from echoscope.session import checkpoint_dir
 from echoscope.sources.graph import Graph
@@ -125,7 +126,8 @@ def population(
     differently so that no shuffle could be shared. A checkpoint computes it once, stores it
     in the session's checkpoint folder (it survives a lost executor) and cuts the lineage.
     """
-    features = account_features_runs(graph, runs, keep_unreached, collapse_equal_sides, strict_topic)
+    prepared = prepare_selection(graph, runs)
+    features = account_features_runs(prepared, runs, keep_unreached, collapse_equal_sides, strict_topic)
     checkpoint_dir(features.sparkSession)
     return features.checkpoint()
 

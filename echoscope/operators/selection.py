@@ -8,6 +8,8 @@ of its own topic links names a ``Keyword`` definition whose text equals the run
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from echoscope.functions.times import (
     STATUS_OK,
 )
 from echoscope.runs import RUN_COLS, RunPlan, TopicWindow, as_plan
+from echoscope.session import checkpoint_dir
 from echoscope.sources.graph import Graph
 
 PROFILE_COUNTERS = [
@@ -100,6 +103,34 @@ def windowed_posts(posts: DataFrame, plan: RunPlan, is_retweet: bool | None = No
     return plan.assign_runs(selected.withColumn("created_ts", valid_time("created_at")), "created_ts")
 
 
+def _candidate_rows(graph: Graph, plan: RunPlan, keyword_type_only: bool, is_retweet: bool | None) -> DataFrame:
+    posts = windowed_posts(graph.posts, plan, is_retweet).select(
+        "post_id",
+        "account_id",
+        "created_ts",
+        "is_retweet",
+        "reply_count",
+        "retweet_count",
+        "favorite_count",
+        "as_of",
+    )
+    links = topic_links(graph, plan, keyword_type_only)
+    return posts.join(links, "post_id").distinct()
+
+
+def prepare_selection(graph: Graph, runs: RunPlan | TopicWindow | None = None) -> Graph:
+    """The graph with the plan's topic posts selected once and checkpointed.
+
+    Engagement needs the posts matching a ``Keyword`` definition and reach needs the originals
+    matching a definition of any type; both are cut from one selection that matches any type
+    and flags ``keyword_type``, so the posts and links are scanned and parsed once for both.
+    """
+    plan = as_plan(runs)
+    checkpoint_dir(graph.posts.sparkSession)
+    selected = _candidate_rows(graph, plan, keyword_type_only=False, is_retweet=None).checkpoint()
+    return replace(graph, selected=selected, selected_plan=plan)
+
+
 def topic_post_rows(
     graph: Graph,
     runs: RunPlan | TopicWindow | None = None,
@@ -110,21 +141,19 @@ def topic_post_rows(
     """Selected posts, one row per run, post and distinct matching definition.
 
     With ``check_author=False`` the author's eligibility is left for the caller, which lets
-    per-account aggregates run before the join with accounts (see engagement).
+    per-account aggregates run before the join with accounts (see engagement). A selection
+    prepared for the same plan (``prepare_selection``) is reused instead of scanning again.
     """
     plan = as_plan(runs)
-    posts = windowed_posts(graph.posts, plan, is_retweet).select(
-        "post_id",
-        "account_id",
-        "created_ts",
-        "is_retweet",
-        "reply_count",
-        "retweet_count",
-        "favorite_count",
-        "as_of",
-    )
-    links = topic_links(graph, plan, keyword_type_only)
-    rows = posts.join(links, "post_id").distinct()
+    if graph.selected is not None and graph.selected_plan == plan:
+        rows = graph.selected
+        if keyword_type_only:
+            rows = rows.where(F.col("keyword_type"))
+        if is_retweet is not None:
+            rows = rows.where(F.col("is_retweet") == F.lit(is_retweet))
+    else:
+        rows = _candidate_rows(graph, plan, keyword_type_only, is_retweet)
+    rows = rows.drop("keyword_type")
     if check_author:
         authors = eligible_accounts(graph.accounts, plan.platform).select("account_id")
         rows = rows.join(authors, "account_id", "left_semi")

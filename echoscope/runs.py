@@ -109,7 +109,7 @@ class RunPlan:
         ).drop("_run")
 
     def match_topics(self, definitions: DataFrame, keyword_type_only: bool) -> DataFrame:
-        """Definitions matching a run keyword, as ``(definition_id, keyword)``.
+        """Definitions matching a run keyword, as ``(definition_id, keyword, keyword_type)``.
 
         With ``keyword_type_only`` the definition must have type ``Keyword``; otherwise any
         type matches the text. Values compare exactly: case, spaces and Unicode forms count.
@@ -128,7 +128,11 @@ class RunPlan:
             defs = defs.join(keyword_values, "value", "left_semi")
         if keyword_type_only:
             defs = defs.where(F.col("definition_type") == KEYWORD_TYPE)
-        return defs.select("definition_id", F.col("value").alias("keyword"))
+        return defs.select(
+            "definition_id",
+            F.col("value").alias("keyword"),
+            F.coalesce(F.col("definition_type") == KEYWORD_TYPE, F.lit(False)).alias("keyword_type"),
+        )
 
 
 @dataclass(frozen=True)

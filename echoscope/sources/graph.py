@@ -17,7 +17,7 @@ real timestamps.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -136,10 +136,16 @@ class Graph:
     post_retweets: DataFrame
     account_updates: DataFrame | None = None
     post_counters: DataFrame | None = None
+    # A run plan's selected topic posts, prepared once and shared by every stage of the plan.
+    selected: DataFrame | None = field(default=None, compare=False)
+    selected_plan: object | None = field(default=None, compare=False)
 
     def with_tables(self, **tables: DataFrame) -> "Graph":
-        """A copy with some tables replaced, for example by refreshed ones."""
-        return replace(self, **tables)
+        """A copy with some tables replaced, for example by refreshed ones.
+
+        A prepared selection is dropped, since it was cut from the tables being replaced.
+        """
+        return replace(self, selected=None, selected_plan=None, **tables)
 
 
 def read_graph(spark: SparkSession, base: str, with_captures: bool = False) -> Graph:
