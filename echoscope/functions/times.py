@@ -89,11 +89,6 @@ def utc_hour_start(ts: Column | str) -> Column:
     return F.timestamp_seconds(seconds)
 
 
-def day_start(day: Column | str) -> Column:
-    """UTC midnight at the start of a DATE, as a timestamp."""
-    return F.timestamp_seconds(F.unix_date(_col(day)).cast("long") * SECONDS_PER_DAY)
-
-
 def as_utc(moment: datetime | str) -> datetime:
     """A timezone-aware UTC datetime from a datetime or ISO text (``Z`` allowed)."""
     if isinstance(moment, str):

@@ -163,7 +163,7 @@ def retweet_pagerank(
     posts: DataFrame,
     post_retweets: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-10,
+    tolerance: float = 1e-9,
     max_rounds: int = 500,
     check_every: int = 4,
 ) -> DataFrame:

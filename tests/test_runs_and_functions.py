@@ -214,3 +214,24 @@ def test_results_do_not_depend_on_the_session_time_zone(spark, data_root, zone):
         )
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_merging_newer_captures_extends_the_history(spark, data_root):
+    g = read_graph(spark, os.path.join(data_root, "odd"), with_captures=True)
+    cutoff = dt.datetime(2026, 11, 15, tzinfo=UTC)
+    older = merges.profile_history_versions(g.accounts, g.account_updates, cutoff)
+    merged = merges.merge_profile_history(older, g.accounts, g.account_updates)
+    full = merges.profile_history_versions(g.accounts, g.account_updates)
+    assert merged.exceptAll(full).count() == 0 and full.exceptAll(merged).count() == 0
+    closed = older.where("is_current").join(full.where("is_current"), ["account_id", "version"], "left_anti")
+    assert closed.count() > 0  # some current versions were closed by newer captures
+
+
+def test_per_run_population_statistics_equal_single_runs(spark, graph):
+    plan = daily_plan("#lanternfest", dt.datetime(2026, 11, 20, tzinfo=UTC), dt.datetime(2026, 11, 22, tzinfo=UTC))
+    per_run = scoring.population_stats_runs(scoring.with_activity(scoring.population(graph, plan)))
+    got = {r.as_of.replace(tzinfo=None): (r.population, r.active) for r in per_run.collect()}
+    for as_of in plan.as_of:
+        single = scoring.population_stats(graph, TopicWindow(as_of=as_of)).collect()[0]
+        if single.population:
+            assert got[as_of.replace(tzinfo=None)] == (single.population, single.active)
