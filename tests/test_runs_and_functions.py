@@ -235,3 +235,31 @@ def test_per_run_population_statistics_equal_single_runs(spark, graph):
         single = scoring.population_stats(graph, TopicWindow(as_of=as_of)).collect()[0]
         if single.population:
             assert got[as_of.replace(tzinfo=None)] == (single.population, single.active)
+
+
+def test_backfill_resumes_and_replaces_days(spark, graph, scratch):
+    out = f"{scratch}/backfill"
+    first = dt.datetime(2026, 11, 10, tzinfo=UTC)
+    detector.daily_backfill(spark, graph, out, "#lanternfest", first, first + dt.timedelta(days=1))
+
+    def stamps():
+        return {
+            name: os.stat(os.path.join(out, name)).st_mtime_ns
+            for name in os.listdir(out)
+            if name.startswith("run_day=")
+        }
+
+    before = stamps()
+    assert sorted(before) == ["run_day=2026-11-10", "run_day=2026-11-11"]
+    rows = detector.daily_backfill(spark, graph, out, "#lanternfest", first, first + dt.timedelta(days=3))
+    after = stamps()
+    assert sorted(after) == [f"run_day=2026-11-{d}" for d in (10, 11, 12, 13)]
+    assert all(after[d] == before[d] for d in before)  # written days were not recomputed
+    expected = detector.daily_backfill_scores(graph, "#lanternfest", first, first + dt.timedelta(days=3))
+    cols = ["as_of", "account_id", "active_type", "activity"]
+    assert _rows(rows, cols) == _rows(expected, cols)
+    detector.daily_backfill(spark, graph, out, "#lanternfest", first, first, recompute=True)
+    again = stamps()
+    assert again["run_day=2026-11-10"] != after["run_day=2026-11-10"]
+    assert again["run_day=2026-11-12"] == after["run_day=2026-11-12"]
+    assert _rows(spark.read.parquet(out).select(*cols), cols) == _rows(expected, cols)
