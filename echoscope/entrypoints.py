@@ -446,8 +446,8 @@ def stream_keyword_hourly_counts(spark, graph_dir, out_folder: str | None = None
     folder = _stream_folder(spark, out_folder, "stream-hourly")
     source = streams.StreamSource(graph_dir, "posts.parquet")
     links = read_table(spark, graph_dir, "post_definitions")
-    streams.hourly_topic_counts(spark, source, links, f"{folder}/counts", f"{folder}/checkpoint")
-    return streams.read_hourly_counts(spark, f"{folder}/counts")
+    streams.hourly_topic_counts(spark, source, links, f"{folder}/hourly", f"{folder}/checkpoint")
+    return streams.read_hourly_counts(spark, f"{folder}/hourly")
 
 
 def stream_profile_upsert(spark, graph_dir, out_folder: str | None = None):

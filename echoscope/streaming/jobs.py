@@ -8,7 +8,8 @@
 * ``hourly_topic_counts``: posts per topic and UTC hour, counting posts ingested at most 48
   hours after their stated time. The rule is applied as a filter on the data, not through a
   watermark, so the counts do not depend on how rows happen to be split into micro-batches.
-  The aggregation state holds one row per topic and hour.
+  Each window is also emitted once to a closed table when the ingestion frontier shows it
+  can no longer change. The aggregation state holds one row per topic and hour.
 * ``maintain_profiles``: per account, the latest captured value of every profile field.
 * ``live_ranked_feed``: after each batch of arriving posts, the whole population is scored
   again on everything received so far and the published feed is replaced.
@@ -137,13 +138,61 @@ HOURLY_COUNTS_SCHEMA = T.StructType(
         T.StructField("n_retweets", T.LongType()),
     ]
 )
+_HOURLY_STATE = T.StructType(
+    [*HOURLY_COUNTS_SCHEMA.fields, T.StructField("last_ingested", T.TimestampType())]
+)
+_FRONTIER = T.StructType(
+    [T.StructField("frontier", T.TimestampType()), T.StructField("batch_id", T.LongType())]
+)
+
+
+def _hourly_writer(spark: SparkSession, folder: str, max_lateness_hours: int):
+    """Per micro-batch: store the changed windows, the ingestion frontier, and the windows
+    the new frontier closed.
+
+    Rows arrive in ingestion order and count only when ingested at most ``max_lateness_hours``
+    after their time, so a window starting at ``s`` can change no more once a row ingested
+    at ``s + 1 hour + max_lateness_hours`` or later has been seen. Each batch appends the
+    windows closed between the previous frontier and its own, so every window is emitted to
+    the closed table exactly once; a replayed batch rewrites its own partitions.
+    """
+    store_counts = batch_writer(f"{folder}/counts")
+    store_frontier = batch_writer(f"{folder}/frontier")
+    store_closed = batch_writer(f"{folder}/closed")
+    horizon = (max_lateness_hours + 1) * 3600
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        store_counts(batch, batch_id)
+        store_frontier(batch.agg(F.max("last_ingested").alias("frontier")), batch_id)
+        bounds = (
+            spark.read.schema(_FRONTIER)
+            .parquet(f"{folder}/frontier")
+            .where(F.col("batch_id") <= batch_id)
+            .agg(
+                F.max("frontier").alias("now"),
+                F.max(F.when(F.col("batch_id") < batch_id, F.col("frontier"))).alias("before"),
+            )
+            .first()
+        )
+        batch.unpersist()
+        if bounds is None or bounds.now is None:
+            return
+        latest = latest_rows(spark, f"{folder}/counts", _HOURLY_STATE, ["definition_id", "window_start"])
+        closes = F.timestamp_seconds(F.unix_seconds("window_start") + horizon)
+        newly = latest.where(closes <= F.lit(bounds.now))
+        if bounds.before is not None:
+            newly = newly.where(closes > F.lit(bounds.before))
+        store_closed(newly.select(*HOURLY_COUNTS_SCHEMA.fieldNames()), batch_id)
+
+    return write
 
 
 def hourly_topic_counts(
     spark: SparkSession,
     source: StreamSource,
     post_definitions: DataFrame,
-    table_path: str,
+    folder: str,
     checkpoint: str,
     max_lateness_hours: int = 48,
     trigger_once: bool = True,
@@ -162,18 +211,27 @@ def hourly_topic_counts(
         .agg(
             F.count(F.lit(1)).alias("n_posts"),
             F.count_if(F.col("is_retweet")).alias("n_retweets"),
+            F.max("ingested_at").alias("last_ingested"),
         )
     )
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(batch_writer(table_path))
+        .foreachBatch(_hourly_writer(spark, folder, max_lateness_hours))
     )
     return _finish(writer, trigger_once)
 
 
-def read_hourly_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    return latest_rows(spark, table_path, HOURLY_COUNTS_SCHEMA, ["definition_id", "window_start"])
+def read_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest counts of every window seen so far, closed or still open."""
+    latest = latest_rows(spark, f"{folder}/counts", _HOURLY_STATE, ["definition_id", "window_start"])
+    return latest.select(*HOURLY_COUNTS_SCHEMA.fieldNames())
+
+
+def read_closed_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The windows emitted as final: each once, with the counts it closed with."""
+    full = T.StructType([*HOURLY_COUNTS_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(full).parquet(f"{folder}/closed").select(*HOURLY_COUNTS_SCHEMA.fieldNames())
 
 
 # Profile upserts -------------------------------------------------------------------------
@@ -266,6 +324,7 @@ __all__ = [
     "live_ranked_feed",
     "maintain_latest_counters",
     "maintain_profiles",
+    "read_closed_hourly_counts",
     "read_hourly_counts",
     "read_ingested_posts",
     "read_latest_counters",

@@ -89,15 +89,21 @@ def test_hourly_counts_across_batches(spark, odd, scratch):
     from echoscope.operators.analysis_sql import KEYWORD_HOURLY_COUNTS_SQL
     from sqlcheck import assert_same_rows
 
-    files = _split(f"{odd}/posts.parquet", f"{scratch}/parts", 3, sort_by="ingested_at")
+    files = _split(f"{odd}/posts.parquet", f"{scratch}/parts", 4, sort_by="ingested_at")
     arrived = f"{scratch}/arrived"
     source = streams.StreamSource(arrived, max_files_per_batch=1)
     links = read_table(spark, odd, "post_definitions")
     _stage(files, arrived, 1)
-    streams.hourly_topic_counts(spark, source, links, f"{scratch}/table", f"{scratch}/ckpt")
-    _stage(files, arrived, 3)
-    streams.hourly_topic_counts(spark, source, links, f"{scratch}/table", f"{scratch}/ckpt")
-    assert_same_rows(streams.read_hourly_counts(spark, f"{scratch}/table"), KEYWORD_HOURLY_COUNTS_SQL, odd)
+    streams.hourly_topic_counts(spark, source, links, f"{scratch}/hourly", f"{scratch}/ckpt")
+    _stage(files, arrived, 4)
+    streams.hourly_topic_counts(spark, source, links, f"{scratch}/hourly", f"{scratch}/ckpt")
+    assert_same_rows(streams.read_hourly_counts(spark, f"{scratch}/hourly"), KEYWORD_HOURLY_COUNTS_SQL, odd)
+    closed = streams.read_closed_hourly_counts(spark, f"{scratch}/hourly")
+    final = streams.read_hourly_counts(spark, f"{scratch}/hourly")
+    assert closed.count() > 0
+    # every window is closed at most once, and closed with its final counts
+    assert closed.groupBy("definition_id", "window_start").count().where("count > 1").count() == 0
+    assert closed.exceptAll(final).count() == 0
 
 
 def test_live_feed_equals_the_batch_feed(spark, scratch):
