@@ -20,7 +20,7 @@ from echoscope import entrypoints as jobs
 from echoscope.functions.times import as_utc
 from echoscope.plans import detector, publish
 from echoscope.runs import DEFAULT_AS_OF, DEFAULT_KEYWORD, TopicWindow
-from echoscope.session import build_session
+from echoscope.session import build_session, replace_table
 from echoscope.sources.graph import read_graph
 from echoscope.streaming import jobs as streams
 
@@ -73,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
 
     ingest = sub.add_parser("ingest", help="stream arriving post files into the typed table")
     ingest.add_argument("--source", required=True, help="folder where post files arrive")
-    ingest.add_argument("--table", required=True)
+    ingest.add_argument("--table", required=True, help="folder of the typed posts table (appended to)")
     ingest.add_argument("--checkpoint", required=True)
     ingest.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
     return parser
@@ -89,12 +89,14 @@ def main(argv: list[str] | None = None) -> None:
         print(f"{detail.count()} active accounts written under {args.out}")
     elif args.job == "backfill":
         graph = read_graph(spark, args.graph)
-        rows = detector.daily_backfill(spark, graph, args.out, args.keyword, args.first, args.last, args.recompute)
-        print(f"{rows.count()} account-days in {args.out}")
+        table = f"{args.out.rstrip('/')}/scores"
+        rows = detector.daily_backfill(spark, graph, table, args.keyword, args.first, args.last, args.recompute)
+        print(f"{rows.count()} account-days in {table}")
     elif args.job == "keywords":
         scores = detector.multi_keyword_scores(read_graph(spark, args.graph), args.as_of, args.days)
-        scores.write.mode("overwrite").parquet(args.out)
-        print(f"keyword scores written to {args.out}")
+        table = f"{args.out.rstrip('/')}/scores"
+        replace_table(scores.write, table)
+        print(f"keyword scores written to {table}")
     elif args.job == "validate":
         jobs.validate_graph(spark, args.graph).orderBy("table_name", "check_name").show(100, truncate=False)
     elif args.job == "publish":

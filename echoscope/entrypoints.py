@@ -3,8 +3,9 @@
 These are the functions a scheduler or a notebook calls. Each reads the tables it needs
 from ``graph_dir`` (``<graph_dir>/<table>.parquet``) with declared schemas, runs one job with
 its documented defaults (keyword ``#lanternfest``, ``as_of`` 2026-12-01T00:00:00Z, one day)
-and returns a DataFrame. Jobs that write files take an output folder; without one they use
-a new folder under the session's checkpoint folder.
+and returns a DataFrame. Jobs that write files take an output folder and write named tables inside it (never
+replacing the folder itself); without one they use a new folder under the session's
+checkpoint folder.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from echoscope.operators import engagement, feed, merges, network, quality, reac
 from echoscope.plans import detector
 from echoscope.streaming import jobs as streams
 from echoscope.runs import DEFAULT_AS_OF, DEFAULT_KEYWORD, TopicWindow
-from echoscope.session import fresh_folder
+from echoscope.session import fresh_folder, replace_table
 from echoscope.sources import reports
 from echoscope.sources.graph import read_graph, read_table
 
@@ -37,18 +38,18 @@ def _graph(spark: SparkSession, graph_dir: str, with_captures: bool = False):
 # Typed loading and selection -------------------------------------------------------------
 
 
-def load_accounts(spark: SparkSession, graph_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write the typed accounts table and return it as written."""
-    path = out_path or fresh_folder(spark, "typed-accounts")
-    selection.load_accounts(read_table(spark, graph_dir, "accounts")).write.mode("overwrite").parquet(path)
+def load_accounts(spark: SparkSession, graph_dir: str, out_folder: str | None = None) -> DataFrame:
+    """Write the typed accounts table under ``out_folder`` and return it as written."""
+    path = f"{(out_folder or fresh_folder(spark, 'typed-accounts')).rstrip('/')}/accounts"
+    replace_table(selection.load_accounts(read_table(spark, graph_dir, "accounts")).write, path)
     return spark.read.parquet(path)
 
 
-def load_posts(spark: SparkSession, graph_dir: str, out_path: str | None = None) -> DataFrame:
-    """Write the typed posts table partitioned by post day and return it as written."""
-    path = out_path or fresh_folder(spark, "typed-posts")
+def load_posts(spark: SparkSession, graph_dir: str, out_folder: str | None = None) -> DataFrame:
+    """Write the typed posts table, partitioned by post day, under ``out_folder``."""
+    path = f"{(out_folder or fresh_folder(spark, 'typed-posts')).rstrip('/')}/posts"
     typed = selection.load_posts(read_table(spark, graph_dir, "posts"))
-    typed.write.mode("overwrite").partitionBy("created_day").parquet(path)
+    replace_table(typed.write.partitionBy("created_day"), path)
     return spark.read.schema(typed.schema).parquet(path).select(*typed.columns)
 
 
@@ -216,8 +217,8 @@ def country_class_summary(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAU
 def detail_report_roundtrip(
     spark, graph_dir, out_folder: str | None = None, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1
 ):
-    """Write the detail table as report files and read it back."""
-    path = out_folder or fresh_folder(spark, "detail-report")
+    """Write the detail table as report files under ``out_folder`` and read it back."""
+    path = f"{(out_folder or fresh_folder(spark, 'detail-report')).rstrip('/')}/detail"
     detail = scoring.classified_accounts(_graph(spark, graph_dir), _window(keyword, as_of, days))
     reports.write_detail_report(detail, path)
     return reports.read_detail_report(spark, path)
@@ -238,7 +239,7 @@ def json_feed_roundtrip(
     spark, graph_dir, out_folder: str | None = None, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1
 ):
     """Write the ranked feed as JSON records with explicit nulls and read it back."""
-    path = out_folder or fresh_folder(spark, "feed-json")
+    path = f"{(out_folder or fresh_folder(spark, 'feed-json')).rstrip('/')}/feed"
     reports.write_feed_json(
         feed.ranked_feed(_graph(spark, graph_dir), _window(keyword, as_of, days)), path
     )
@@ -257,11 +258,11 @@ def influencer_detection_run(
 
 
 def daily_scoring_backfill(
-    spark, graph_dir, out_path: str | None = None, keyword=DEFAULT_KEYWORD,
+    spark, graph_dir, out_folder: str | None = None, keyword=DEFAULT_KEYWORD,
     first: datetime = BACKFILL_FIRST, last: datetime = BACKFILL_LAST,
 ):
-    """Daily runs from ``first`` through ``last`` into a day-partitioned table."""
-    path = out_path or fresh_folder(spark, "daily-backfill")
+    """Daily runs from ``first`` through ``last`` into a day-partitioned table under ``out_folder``."""
+    path = f"{(out_folder or fresh_folder(spark, 'daily-backfill')).rstrip('/')}/scores"
     return detector.daily_backfill(spark, _graph(spark, graph_dir), path, keyword, first, last)
 
 
@@ -404,9 +405,7 @@ def profile_history_versions(spark, graph_dir, out_folder: str | None = None, cu
     folder = out_folder or fresh_folder(spark, "profile-history")
     accounts = read_table(spark, graph_dir, "accounts")
     updates = read_table(spark, graph_dir, "account_updates")
-    merges.profile_history_versions(accounts, updates, cutoff).write.mode("overwrite").parquet(
-        f"{folder}/history"
-    )
+    replace_table(merges.profile_history_versions(accounts, updates, cutoff).write, f"{folder}/history")
     return spark.read.parquet(f"{folder}/history")
 
 

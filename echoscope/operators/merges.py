@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from echoscope.functions.times import as_utc
+from echoscope.session import replace_table
 
 COUNTERS = ["reply_count", "retweet_count", "favorite_count"]
 PROFILE_FIELDS = [
@@ -106,10 +107,8 @@ def merge_post_counters(
     cutoff: datetime | None = None,
 ) -> None:
     """Write the merged posts table and the observations of absent posts."""
-    upsert_post_counters(posts, observations, cutoff).write.mode("overwrite").parquet(out_path)
-    orphan_observations(posts, _before(observations, "observed_at", cutoff)).write.mode(
-        "overwrite"
-    ).parquet(orphans_path)
+    replace_table(upsert_post_counters(posts, observations, cutoff).write, out_path)
+    replace_table(orphan_observations(posts, _before(observations, "observed_at", cutoff)).write, orphans_path)
 
 
 def upsert_account_profiles(
@@ -134,7 +133,7 @@ def upsert_account_profiles(
 def merge_account_profiles(
     accounts: DataFrame, updates: DataFrame, out_path: str, cutoff: datetime | None = None
 ) -> None:
-    upsert_account_profiles(accounts, updates, cutoff).write.mode("overwrite").parquet(out_path)
+    replace_table(upsert_account_profiles(accounts, updates, cutoff).write, out_path)
 
 
 def profile_history_versions(

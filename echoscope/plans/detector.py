@@ -112,7 +112,7 @@ def daily_backfill(
 
     Days already written are skipped unless ``recompute``; the missing days are computed
     together and written with dynamic partition overwrite, so rerunning a day replaces only
-    that day's partition.
+    that day's partition and nothing else in the folder is removed.
     """
     plan = daily_plan(keyword, first, last)
     wanted = list(plan.as_of)

@@ -100,3 +100,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
             return False
         raise
     return True
+
+
+def replace_guard(spark: SparkSession, path: str) -> None:
+    """Refuse to replace a path that is not a table written by a finished Spark job.
+
+    Output writers replace their earlier output, which deletes what is at the path. A path
+    that exists without Spark's ``_SUCCESS`` marker is something else (a user's folder, a
+    typo), and is left alone.
+    """
+    if path_exists(spark, path) and not path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+        raise FileExistsError(f"{path} exists and is not a table written by Spark; not replacing it")
+
+
+def replace_table(writer, path: str, fmt: str = "parquet") -> None:
+    """``writer.mode("overwrite").format(fmt).save(path)`` behind :func:`replace_guard`."""
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        replace_guard(spark, path)
+    writer.mode("overwrite").format(fmt).save(path)

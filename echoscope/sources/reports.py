@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from echoscope.session import replace_table
+
 DETAIL_SCHEMA = T.StructType(
     [
         T.StructField("account_id", T.LongType()),
@@ -91,7 +93,7 @@ def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 
 def write_detail_report(detail: DataFrame, path: str) -> None:
-    _conform(detail, DETAIL_SCHEMA).write.mode("overwrite").parquet(path)
+    replace_table(_conform(detail, DETAIL_SCHEMA).write, path)
 
 
 def read_detail_report(spark: SparkSession, path: str) -> DataFrame:
@@ -99,9 +101,7 @@ def read_detail_report(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_summary_csv(summary: DataFrame, path: str) -> None:
-    _conform(summary, SUMMARY_SCHEMA).write.mode("overwrite").options(
-        **CSV_OPTIONS, quoteAll="false"
-    ).csv(path)
+    replace_table(_conform(summary, SUMMARY_SCHEMA).write.options(**CSV_OPTIONS, quoteAll="false"), path, "csv")
 
 
 def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -110,7 +110,7 @@ def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_handoff(summary: DataFrame, path: str) -> None:
-    _conform(summary, SUMMARY_SCHEMA).write.mode("overwrite").parquet(path)
+    replace_table(_conform(summary, SUMMARY_SCHEMA).write, path)
 
 
 def read_handoff(spark: SparkSession, path: str) -> DataFrame:
@@ -118,7 +118,7 @@ def read_handoff(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_feed_json(feed: DataFrame, path: str) -> None:
-    _conform(feed, FEED_SCHEMA).write.mode("overwrite").option("ignoreNullFields", "false").json(path)
+    replace_table(_conform(feed, FEED_SCHEMA).write.option("ignoreNullFields", "false"), path, "json")
 
 
 def read_feed_json(spark: SparkSession, path: str, array_files: bool = False) -> DataFrame:

@@ -181,3 +181,16 @@ def test_views_answer_sql(spark):
     rows = ordered_edges(retweet_edges(graph, WINDOW), graph.accounts).collect()
     names = [(r.user_name, -r.original_id) for r in rows]
     assert names == sorted(names)
+
+
+def test_writers_refuse_to_replace_a_folder_they_did_not_write(spark, scratch):
+    os.makedirs(f"{scratch}/precious")
+    with open(f"{scratch}/precious/notes.txt", "w") as note:
+        note.write("not a table")  # made up for the test: a folder the library must not touch
+    df = spark.createDataFrame(TRICKY_SUMMARY, reports.SUMMARY_SCHEMA)
+    with pytest.raises(FileExistsError):
+        reports.write_summary_csv(df, f"{scratch}/precious")
+    assert os.path.exists(f"{scratch}/precious/notes.txt")
+    reports.write_summary_csv(df, f"{scratch}/summary")
+    reports.write_summary_csv(df, f"{scratch}/summary")  # an earlier table of ours is replaced
+    assert reports.read_summary_csv(spark, f"{scratch}/summary").count() == len(TRICKY_SUMMARY)
