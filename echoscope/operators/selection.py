@@ -93,9 +93,15 @@ def topic_links(graph: Graph, plan: RunPlan, keyword_type_only: bool = True) ->
 def windowed_posts(posts: DataFrame, plan: RunPlan, is_retweet: bool | None = None) -> DataFrame:
     """Posts with a valid time inside a run interval and a known retweet flag.
 
-    The raw-text prefilter reaches the Parquet scan; the exact parsed-time filter follows.
+    The raw-text prefilter reaches the Parquet scan, and on the typed posts table the day
+    filter prunes partitions; the exact parsed-time filter follows.
     """
     selected = posts.where(plan.prefilter("created_at") & F.col("is_retweet").isNotNull())
+    if "created_day" in posts.columns:
+        # the typed posts table is partitioned by post day: whole days outside the runs are
+        # pruned before any file is opened
+        first_day, last_day = plan.start.date(), plan.end.date()
+        selected = selected.where(F.col("created_day").between(F.lit(first_day), F.lit(last_day)))
     if is_retweet is not None:
         selected = selected.where(F.col("is_retweet") == F.lit(is_retweet))
     # The interval test in assign_runs also drops null times; a separate not-null filter would

@@ -290,18 +290,28 @@ def live_ranked_feed(
 ) -> StreamingQuery:
     """Keep ``feed_path`` equal to the ranked feed over every post received so far.
 
-    Each batch's posts are stored under their batch id (a replayed batch overwrites its own
-    partition), then the feed is recomputed from all received posts and the static tables and
-    written over the published one.
+    Each batch's posts are typed and stored partitioned by post day and batch id (a replayed
+    batch overwrites its own partitions); the feed is then recomputed from all received posts
+    and the static tables, with the run's days pruned from the store, and written over the
+    published one.
     """
     window = window or TopicWindow()
-    store = batch_writer(received_path)
+    typed_schema = load_posts(spark.createDataFrame([], POSTS_SCHEMA)).schema
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
-        store(batch, batch_id)
-        received = spark.read.schema(
-            T.StructType([*POSTS_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
-        ).parquet(received_path).drop("batch_id")
+        (
+            load_posts(batch)
+            .withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("created_day", "batch_id")
+            .parquet(received_path)
+        )
+        received = (
+            spark.read.schema(T.StructType([*typed_schema.fields, T.StructField("batch_id", T.LongType())]))
+            .parquet(received_path)
+            .drop("batch_id")
+        )
         feed = ranked_feed(static.with_tables(posts=received), window)
         reports.write_feed_json(feed, feed_path)
 

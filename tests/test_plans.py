@@ -41,3 +41,18 @@ def test_feed_positions_avoid_an_unpartitioned_window(spark, data_root):
     ranked = feed.ranked_feed(graph, TopicWindow(days=30))
     ranked.collect()
     assert "row_number()" not in _plan(ranked)
+
+
+def test_typed_posts_table_prunes_days(spark, data_root, scratch):
+    from echoscope.operators.selection import load_posts, windowed_posts
+    from echoscope.runs import as_plan
+
+    graph = read_graph(spark, os.path.join(data_root, "sf0.01"))
+    load_posts(graph.posts).write.partitionBy("created_day").parquet(f"{scratch}/posts")
+    typed = spark.read.parquet(f"{scratch}/posts")
+    window = TopicWindow(days=2)
+    rows = windowed_posts(typed, as_plan(window))
+    assert "PartitionFilters: [isnotnull(created_day" in _plan(rows)
+    on_typed = scoring.classified_accounts(graph.with_tables(posts=typed), window)
+    on_raw = scoring.classified_accounts(graph, window)
+    assert on_typed.exceptAll(on_raw).count() == 0 and on_raw.exceptAll(on_typed).count() == 0
