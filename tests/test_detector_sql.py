@@ -74,3 +74,14 @@ def test_matches_reference_sql(graphs, data_root, name, tables, keyword, days):
     window = TopicWindow(keyword=keyword, days=days)
     expected = sql.for_run(query, keyword=keyword, days=days)
     assert_same_rows(build(graphs[tables], window), expected, os.path.join(data_root, tables))
+
+
+FEED_QUERIES = ["classified_accounts", "score_summary", "influencer_ranking", "interactive_ranking", "ranked_feed", "ranked_feed_unswapped"]
+
+
+@pytest.mark.parametrize("name", FEED_QUERIES)
+def test_feed_of_the_default_run_on_the_larger_tables(spark, data_root, name):
+    # the default run's feed is empty on the small tables; on sf0.1 it holds both classes
+    folder = os.path.join(data_root, "sf0.1")
+    build, query = QUERIES[name]
+    assert assert_same_rows(build(read_graph(spark, folder), TopicWindow()), query, folder) > 0
