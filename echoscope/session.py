@@ -1,8 +1,9 @@
 """Session settings and shared folders.
 
 The settings below are the ones the jobs rely on: adaptive execution (runtime join strategy,
-partition coalescing and skew splitting), a UTC session time zone for the timestamp values
-the jobs print, and ANSI mode left on so that overflow and bad casts fail loudly.
+partition coalescing and skew splitting), runtime Bloom filters for selective joins, a UTC
+session time zone for the timestamp values the jobs print, and ANSI mode left on so that
+overflow and bad casts fail loudly.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Let a selective side of a join (a day's retweet links, say) build a Bloom filter that
+    # prunes the large side's scan (all posts) before the shuffle.
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256MB",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
