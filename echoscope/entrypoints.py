@@ -319,6 +319,13 @@ def cascade_sizes(spark, graph_dir):
     return network.cascade_sizes(network.retweet_cascade_roots(g.posts, g.post_retweets), g.posts)
 
 
+def cascade_reach(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """Audience of the keyword's originals from direct retweets and from retweets of retweets."""
+    g = _graph(spark, graph_dir)
+    roots = network.retweet_cascade_roots(g.posts, g.post_retweets)
+    return reach.cascade_reach(g, roots, _window(keyword, as_of, days))
+
+
 def retweet_pagerank(spark, graph_dir):
     g = _graph(spark, graph_dir)
     return network.retweet_pagerank(g.posts, g.post_retweets)

@@ -174,3 +174,37 @@ def ordered_edges(edges: DataFrame, accounts: DataFrame) -> DataFrame:
     return edges.join(names, "account_id", "left").orderBy(
         F.col("user_name").asc_nulls_last(), F.col("original_id").desc(), F.col("retweet_id").asc()
     )
+
+
+def cascade_reach(graph: Graph, roots: DataFrame, window: TopicWindow | None = None) -> DataFrame:
+    """Audience of each qualifying original, split by how the retweets reached it.
+
+    ``roots`` maps every retweet to the root of its chain and its depth (see
+    ``network.retweet_cascade_roots``). Direct retweets (depth 1) are the ones reach counts;
+    retweets of retweets (depth 2 and more) show how far second-hand sharing carried the post.
+    Each distinct retweet counts once per original, with its author's followers.
+    """
+    plan = as_plan(window)
+    originals = (
+        _qualifying_originals(graph, plan, strict_topic=False)
+        .select("original_id", "account_id", "author_followers")
+        .distinct()
+    )
+    retweeters = graph.posts.select(F.col("post_id").alias("retweet_id"), F.col("account_id").alias("retweeter_id"))
+    followers = graph.accounts.select(
+        F.col("account_id").alias("retweeter_id"), F.col("follower_count").alias("followers")
+    )
+    members = (
+        roots.where(F.col("root_id").isNotNull())
+        .join(originals.withColumnRenamed("original_id", "root_id"), "root_id")
+        .join(retweeters, "retweet_id")
+        .join(followers, "retweeter_id")
+    )
+    direct = F.col("depth") == 1
+    return members.groupBy(F.col("root_id").alias("original_id"), "account_id", "author_followers").agg(
+        F.count_if(direct).alias("n_direct"),
+        F.sum(F.when(direct, F.col("followers"))).alias("direct_audience"),
+        F.count_if(~direct).alias("n_indirect"),
+        F.sum(F.when(~direct, F.col("followers"))).alias("indirect_audience"),
+        F.max("depth").alias("max_depth"),
+    )

@@ -188,3 +188,17 @@ def test_positions_cover_many_partitions(spark):
     rows = ranked.collect()
     assert sorted(r.position for r in rows) == list(range(1, 2001))
     assert all(r.position == 2000 - r.k for r in rows)
+
+
+def test_cascade_reach_splits_direct_and_second_hand_retweets(spark):
+    from echoscope.operators import network
+
+    posts = post_rows() + [_post(2003, 5, retweet_of=202), _post(2004, 6, retweet_of=2003)]
+    graph = build_graph(spark, posts=posts)
+    extra = spark.createDataFrame([(2003, 202), (2004, 2003)], "retweet_id long, original_id long")
+    graph = graph.with_tables(post_retweets=graph.post_retweets.unionByName(extra))
+    roots = network.retweet_cascade_roots(graph.posts, graph.post_retweets)
+    rows = {r.original_id: r for r in reach.cascade_reach(graph, roots, WINDOW).collect()}
+    root = rows[101]  # retweeted directly by 202 (account 2) and 302 (account 3)
+    assert (root.n_direct, root.direct_audience) == (2, 600 + 800)
+    assert (root.n_indirect, root.indirect_audience, root.max_depth) == (2, 500 + 9000, 3)
