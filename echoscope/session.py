@@ -110,11 +110,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 def replace_guard(spark: SparkSession, path: str) -> None:
     """Refuse to replace a path that is not a table written by a finished Spark job.
 
-    Output writers replace their earlier output, which deletes what is at the path. A path
-    that exists without Spark's ``_SUCCESS`` marker is something else (a user's folder, a
-    typo), and is left alone.
+    Output writers replace their earlier output, which deletes what is at the path. An empty
+    folder may be replaced; a path holding files but no Spark ``_SUCCESS`` marker is something
+    else (a user's folder, a typo), and is left alone.
     """
-    if path_exists(spark, path) and not path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+    if not path_exists(spark, path) or path_exists(spark, f"{path.rstrip('/')}/_SUCCESS"):
+        return
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path")
+        .limit(1)
+        .count()
+    )
+    if files:
         raise FileExistsError(f"{path} exists and is not a table written by Spark; not replacing it")
 
 
