@@ -56,3 +56,20 @@ def test_typed_posts_table_prunes_days(spark, data_root, scratch):
     on_typed = scoring.classified_accounts(graph.with_tables(posts=typed), window)
     on_raw = scoring.classified_accounts(graph, window)
     assert on_typed.exceptAll(on_raw).count() == 0 and on_raw.exceptAll(on_typed).count() == 0
+
+
+def test_no_cartesian_or_nested_loop_joins(spark, data_root):
+    from echoscope.operators import network, quality
+
+    graph = read_graph(spark, os.path.join(data_root, "sf0.01"))
+    frames = {
+        "classified": scoring.classified_accounts(graph, TopicWindow(days=30)),
+        "feed": feed.ranked_feed(graph, TopicWindow(days=30)),
+        "validate": quality.validate_graph(graph),
+        "cooccurrence": network.keyword_cooccurrence(graph.post_definitions, graph.definitions),
+        "degree": network.account_degree_centrality(graph.posts, graph.post_retweets),
+    }
+    for name, df in frames.items():
+        df.collect()
+        plan = _plan(df)
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
