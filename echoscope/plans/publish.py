@@ -6,16 +6,20 @@ sent batch leaves a receipt (batch id, record count, reply and the ticket found
 in a receipts table. Before sending, batches whose receipt exists are removed with an
 anti-join, so a stopped job can be started again and only finishes the rest.
 
-A receipt is written when the job that sent its batch commits. A task retried inside one job
-may call ``send`` twice for the same batch, so a receiver should treat the batch id it can
-read from the records' positions as an idempotency key.
+A receipt is written when the job that sent its batch commits. Before that, each sent batch's
+reply is recorded in an outbox folder by the task that sent it, so a retried task or a
+restarted job does not send it again; only a crash between a send and the recording of its
+reply can repeat a batch, which a receiver can detect from the records' positions.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,12 +46,50 @@ _SENT_SCHEMA = T.StructType(
 )
 
 TICKET_PATH = "$.response.serviceTicket"
+# Hidden folder (ignored by table readers) inside the receipts table with one reply per sent batch.
+OUTBOX = "_sent"
 
 
-def _sender(send: Callable[[str], str]):
+def _outbox(folder: str):
+    """The file system and base path of the folder holding one reply per sent batch."""
+    filesystem, base = pafs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder}")
+    filesystem.create_dir(base, recursive=True)
+    return filesystem, base
+
+
+def _recorded_reply(filesystem, path: str) -> tuple[bool, str | None]:
+    if filesystem.get_file_info(path).type == pafs.FileType.NotFound:
+        return False, None
+    with filesystem.open_input_stream(path) as stream:
+        return True, json.loads(stream.read().decode("utf-8"))["reply"]
+
+
+def _record_reply(filesystem, path: str, reply: str | None) -> None:
+    staged = f"{path}.{uuid.uuid4().hex}.tmp"
+    with filesystem.open_output_stream(staged) as stream:
+        stream.write(json.dumps({"reply": reply}).encode("utf-8"))
+    filesystem.move(staged, path)
+
+
+def _sender(send: Callable[[str], str], outbox: str):
+    """Send each batch unless the outbox already holds its reply, then record the reply.
+
+    The outbox makes a retried task, or a job restarted after a failure, reuse the replies of
+    batches it already sent instead of sending them again; only a batch whose send finished
+    but whose reply was not yet recorded can go out twice.
+    """
+
     def deliver(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, base = _outbox(outbox)
         for frame in batches:
-            replies = [send(body) for body in frame["body"]]
+            replies = []
+            for batch_id, body in zip(frame["batch_id"], frame["body"]):
+                path = f"{base}/{int(batch_id)}.json"
+                sent, reply = _recorded_reply(filesystem, path)
+                if not sent:
+                    reply = send(body)
+                    _record_reply(filesystem, path, reply)
+                replies.append(reply)
             yield pd.DataFrame(
                 {
                     "batch_id": frame["batch_id"].astype("int64"),
@@ -73,7 +115,7 @@ def deliver_batches(
     sent = (
         pending.select("batch_id", "n_records", "body")
         .repartition("batch_id")
-        .mapInPandas(_sender(send), _SENT_SCHEMA)
+        .mapInPandas(_sender(send, f"{receipts_path.rstrip('/')}/{OUTBOX}"), _SENT_SCHEMA)
         .withColumn("ticket", F.get_json_object(F.col("reply"), TICKET_PATH))
     )
     sent.write.mode("append").parquet(receipts_path)

@@ -194,3 +194,28 @@ def test_writers_refuse_to_replace_a_folder_they_did_not_write(spark, scratch):
     reports.write_summary_csv(df, f"{scratch}/summary")
     reports.write_summary_csv(df, f"{scratch}/summary")  # an earlier table of ours is replaced
     assert reports.read_summary_csv(spark, f"{scratch}/summary").count() == len(TRICKY_SUMMARY)
+
+
+def test_a_failed_delivery_job_does_not_resend_what_it_sent(spark, scratch):
+    graph = build_graph(spark)
+    batches = feed.feed_batches(feed.ranked_feed(graph, WINDOW), batch_size=1)
+    sent = f"{scratch}/sent"
+    os.makedirs(sent)
+    record = _recording_sender(sent)
+
+    def failing_on_third(body: str) -> str:
+        # made up for the test: the receiving side breaks on the third batch
+        if json.loads(body)[0]["accountId"] == 2:
+            raise ConnectionError("receiver unavailable")
+        return record(body)
+
+    receipts = f"{scratch}/receipts"
+    with pytest.raises(Exception):
+        publish.deliver_batches(spark, batches, failing_on_third, receipts)
+    delivered_before = len(_sent_bodies(sent))
+    assert delivered_before < 3
+    publish.deliver_batches(spark, batches, record, receipts)
+    # across both attempts every batch was delivered exactly once
+    bodies = sorted(json.dumps(b) for b in _sent_bodies(sent))
+    assert bodies == sorted(json.dumps(json.loads(r.body)) for r in batches.collect())
+    assert sorted(r.batch_id for r in spark.read.parquet(receipts).collect()) == [1, 2, 3]
