@@ -54,6 +54,7 @@ def load_posts(spark: SparkSession, graph_dir: str, out_folder: str | None = Non
 
 
 def eligible_accounts(spark: SparkSession, graph_dir: str) -> DataFrame:
+    """Accounts allowed into scoring: not blacklisted, on the platform, with a valid creation time."""
     return selection.eligible_accounts(read_table(spark, graph_dir, "accounts"))
 
 
@@ -64,14 +65,17 @@ def topic_posts(
     as_of: datetime = DEFAULT_AS_OF,
     days: int = 1,
 ) -> DataFrame:
+    """The keyword's posts by eligible authors in the interval, one row per post and matching topic."""
     return selection.topic_posts(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def topic_originals(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """The keyword's selected originals with their authors' profiles."""
     return selection.topic_originals(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def topic_retweets(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """The keyword's selected retweets with the retweeting authors' profiles."""
     return selection.topic_retweets(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
@@ -79,50 +83,60 @@ def topic_retweets(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_O
 
 
 def engagement_by_kind(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """Reply, retweet and like totals per account and post kind."""
     return engagement.engagement_by_kind(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def retweet_pivot(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """Retweets each posting account's originals received and retweets it made."""
     return engagement.retweet_pivot(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def account_engagement(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """One engagement row per posting account, with its profile."""
     return engagement.account_engagement(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def account_engagement_sides_added(
     spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1
 ):
+    """Engagement with the likes of both post kinds always added."""
     return engagement.account_engagement_sides_added(
         _graph(spark, graph_dir), _window(keyword, as_of, days)
     )
 
 
 def retweet_edges(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """Retweet links into the keyword's originals, with follower counts of both ends."""
     return reach.retweet_edges(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def retweet_edges_strict_topic(
     spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1
 ):
+    """Retweet links into originals carrying the keyword as a Keyword definition, each once."""
     return reach.retweet_edges_strict_topic(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def post_reach(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """Audience of each retweeted original: author followers plus every retweeter's."""
     return reach.post_reach(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def account_reach(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """Mean audience per retweeted original, per author."""
     return reach.account_reach(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def account_reach_by_name(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """Reach grouped by exact user name, so namesakes merge."""
     return reach.account_reach_by_name(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def top_reach_posts(
     spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1, k: int = 100
 ):
+    """The originals with the largest reach in the interval."""
     return reach.top_reach_posts(_graph(spark, graph_dir), _window(keyword, as_of, days), k)
 
 
@@ -130,16 +144,19 @@ def top_reach_posts(
 
 
 def account_features(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """The scoring population: posting accounts with reach, their engagement and follow gap."""
     return scoring.account_features(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def account_activity(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """Activity rate of each population account against the run mean."""
     return scoring.account_activity(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def account_activity_keep_unreached(
     spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1
 ):
+    """Activity when accounts without retweeted originals stay in with reach 0."""
     return scoring.account_activity_keep_unreached(
         _graph(spark, graph_dir), _window(keyword, as_of, days)
     )
@@ -153,26 +170,31 @@ def population_stats(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS
 
 
 def active_scores(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """Interactivity and effectivity of each active account."""
     return scoring.active_scores(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def scaled_scores(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """Both scores scaled by their range over the active accounts."""
     return scoring.scaled_scores(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def scaled_scores_min_subtracted(
     spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1
 ):
+    """Min-max scaled scores (0..100) and the classes that result."""
     return scoring.scaled_scores_min_subtracted(
         _graph(spark, graph_dir), _window(keyword, as_of, days)
     )
 
 
 def classified_accounts(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """The detail table: active accounts with features, scores and class."""
     return scoring.classified_accounts(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def classified_fill_scaled(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """Classes when missing scaled scores count as 0."""
     return scoring.classified_fill_scaled(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
@@ -180,34 +202,41 @@ def classified_fill_scaled(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFA
 
 
 def score_summary(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """The published nine-column summary of the active accounts."""
     return feed.score_summary(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def influencer_ranking(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """Influencers ranked by their published score."""
     return feed.influencer_ranking(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def interactive_ranking(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """Interactive users ranked by their published score."""
     return feed.interactive_ranking(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def ranked_feed(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """The published feed: ranked influencers, then ranked interactive users."""
     return feed.ranked_feed(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def ranked_feed_unswapped(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """The ranked feed with each scaled score under its own name."""
     return feed.ranked_feed_unswapped(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
 def feed_json_batches(
     spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1, batch_size: int = 500
 ):
+    """The feed cut into numbered batches, each one JSON array payload."""
     return feed.feed_json_batches(
         _graph(spark, graph_dir), _window(keyword, as_of, days), batch_size
     )
 
 
 def country_class_summary(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """Influencers and interactive users per normalized country code."""
     return feed.country_class_summary(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
@@ -270,10 +299,12 @@ def class_changes_daily(
     spark, graph_dir, keyword=DEFAULT_KEYWORD, first: datetime = CHANGES_FIRST,
     last: datetime = BACKFILL_LAST,
 ):
+    """Accounts entering, leaving or switching class between consecutive days."""
     return detector.class_changes_daily(_graph(spark, graph_dir), keyword, first, last)
 
 
 def multi_keyword_scoring(spark, graph_dir, as_of=DEFAULT_AS_OF, days=1):
+    """Every tracked keyword scored on its own, in one job."""
     return detector.multi_keyword_scores(_graph(spark, graph_dir), as_of, days)
 
 
@@ -292,6 +323,7 @@ def class_stability(
 
 
 def scoring_on_refreshed_data(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """The detector on the graph refreshed with captures taken before as_of."""
     graph = _graph(spark, graph_dir, with_captures=True)
     return detector.scoring_on_refreshed_data(graph, _window(keyword, as_of, days))
 
@@ -300,21 +332,25 @@ def scoring_on_refreshed_data(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=D
 
 
 def account_degree_centrality(spark, graph_dir):
+    """In- and out-degree centrality in the account retweet graph."""
     g = _graph(spark, graph_dir)
     return network.account_degree_centrality(g.posts, g.post_retweets)
 
 
 def approx_distinct_retweeters(spark, graph_dir):
+    """Estimated distinct retweeters per account, from sketches."""
     g = _graph(spark, graph_dir)
     return network.approx_distinct_retweeters(g.posts, g.post_retweets)
 
 
 def retweet_cascade_roots(spark, graph_dir):
+    """Root post and depth of every retweet's chain."""
     g = _graph(spark, graph_dir)
     return network.retweet_cascade_roots(g.posts, g.post_retweets)
 
 
 def cascade_sizes(spark, graph_dir):
+    """Size, depth and participants of every retweet cascade."""
     g = _graph(spark, graph_dir)
     return network.cascade_sizes(network.retweet_cascade_roots(g.posts, g.post_retweets), g.posts)
 
@@ -327,35 +363,42 @@ def cascade_reach(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF
 
 
 def retweet_pagerank(spark, graph_dir):
+    """PageRank of accounts over the weighted retweet graph."""
     g = _graph(spark, graph_dir)
     return network.retweet_pagerank(g.posts, g.post_retweets)
 
 
 def retweet_communities(spark, graph_dir):
+    """Connected components of the undirected account retweet graph."""
     g = _graph(spark, graph_dir)
     return network.retweet_communities(g.posts, g.post_retweets)
 
 
 def daily_top_retweeted(spark, graph_dir, k: int = 10):
+    """Each day's most retweeted originals."""
     g = _graph(spark, graph_dir)
     return network.daily_top_retweeted(g.posts, g.post_retweets, k)
 
 
 def keyword_cooccurrence(spark, graph_dir):
+    """Posts shared by every co-occurring pair of topics, with the Jaccard index."""
     g = _graph(spark, graph_dir)
     return network.keyword_cooccurrence(g.post_definitions, g.definitions)
 
 
 def approx_keyword_audience(spark, graph_dir):
+    """Estimated distinct authors per topic, from sketches."""
     g = _graph(spark, graph_dir)
     return sketches.approx_keyword_audience(g.posts, g.post_definitions)
 
 
 def approx_top_keywords(spark, graph_dir):
+    """Topics holding a large share of all post-topic links."""
     return sketches.approx_top_keywords(read_table(spark, graph_dir, "post_definitions"))
 
 
 def approx_activity_quantiles(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """Approximate quantiles of activity over the scoring population."""
     return sketches.approx_activity_quantiles(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
@@ -363,6 +406,7 @@ def approx_activity_quantiles(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=D
 
 
 def validate_graph(spark, graph_dir):
+    """Rows failing each named data-quality check, per table."""
     return quality.validate_graph(_graph(spark, graph_dir))
 
 
@@ -375,14 +419,17 @@ def quarantine_bad_posts(spark, graph_dir, out_folder: str | None = None):
 
 
 def namesake_accounts(spark, graph_dir):
+    """Accounts whose names collide once surrounding spaces and case are ignored."""
     return quality.namesake_accounts(read_table(spark, graph_dir, "accounts"))
 
 
 def late_arrival_report(spark, graph_dir):
+    """Per post day: late and early arrivals and the largest lag."""
     return quality.late_arrival_report(read_table(spark, graph_dir, "posts"))
 
 
 def keyword_daily_volume(spark, graph_dir):
+    """Daily posts, originals, retweets and authors of every topic."""
     return quality.keyword_daily_volume(_graph(spark, graph_dir))
 
 
@@ -417,10 +464,12 @@ def profile_history_versions(spark, graph_dir, out_folder: str | None = None, cu
 
 
 def follower_growth(spark, graph_dir):
+    """Follower change between each account's first and last capture."""
     return merges.follower_growth(read_table(spark, graph_dir, "account_updates"))
 
 
 def counter_velocity(spark, graph_dir):
+    """Retweets gained per hour between each post's first and last observation."""
     return merges.counter_velocity(read_table(spark, graph_dir, "post_counters"))
 
 
