@@ -9,12 +9,11 @@ the codes of those it has seen, up to a bound. Decoding concatenates vocabulary
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
 
 import numpy as np
-import os
-
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +25,7 @@ PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-MAX_PIECES = 400_000
+MAX_STRINGS = 600_000  # a task keeps the codes of so many words, and of as many pieces
 
 
 def byte_letters() -> dict[str, int]:
@@ -39,33 +38,42 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
-class PieceCodes(dict):
-    """Number of each piece seen so far; the codes of piece ``k`` are ``codes(k)``."""
+class CodeStore:
+    """Codes of the strings seen so far, each under the number that ``numbers`` gives it."""
 
     def __init__(self, encode):
-        super().__init__()
         self.encode = encode
+        self.numbers: dict[str, int] = {}
         self.flat = np.zeros(1 << 20, np.int32)
         self.ends = np.zeros(1 << 18, np.int64)
-
-    def __missing__(self, piece: str) -> int:
-        number = len(self)
-        codes = self.encode(piece.encode())
+        self.open_sides = np.zeros(1 << 18, np.uint8)
+
+    def find(self, strings: list[str]) -> np.ndarray:
+        """The number of each string, after encoding those that are new."""
+        for string in set(strings).difference(self.numbers):
+            self._add(string)
+        return np.fromiter(map(self.numbers.__getitem__, strings), np.int64, len(strings))
+
+    def _add(self, string: str) -> None:
+        number = len(self.numbers)
+        self.numbers[string] = number
+        codes = self.encode(string)
         start = self.ends[number]
         end = start + len(codes)
         while end > len(self.flat):
             self.flat = np.concatenate((self.flat, np.zeros_like(self.flat)))
         if number + 2 > len(self.ends):
             self.ends = np.concatenate((self.ends, np.zeros_like(self.ends)))
+            self.open_sides = np.concatenate((self.open_sides, np.zeros_like(self.open_sides)))
         self.flat[start:end] = codes
         self.ends[number + 1] = end
-        self[piece] = number
-        return number
+        # Bit 0: white space or nothing after the leading space; bit 1: white space at the end.
+        self.open_sides[number] = (not string[1:2].strip()) + 2 * (not string[-1:].strip())
 
-    def codes(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The codes of the pieces one after the other, and how many each piece has."""
-        starts, ends = self.ends[numbers], self.ends[numbers + 1]
-        return self.flat[join_ranges(starts, ends - starts)], ends - starts
+    def codes(self, numbers: np.ndarray) -> np.ndarray:
+        """The codes of the numbered strings, one after the other."""
+        starts = self.ends[numbers]
+        return self.flat[join_ranges(starts, self.ends[numbers + 1] - starts)]
 
 
 class BytePairCodec:
@@ -90,7 +98,8 @@ class BytePairCodec:
         }
         longest_first = sorted(self.special, key=len, reverse=True)
         self.cuts = regex.compile("|".join(map(regex.escape, longest_first))) if self.special else None
-        self.pieces = PieceCodes(self.encode_piece)
+        self.words = CodeStore(self._encode_pieces)
+        self.pieces: dict[str, tuple[int, ...]] = {}
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Merge the piece's bytes, always the pair of lowest rank, leftmost first."""
@@ -120,8 +129,8 @@ class BytePairCodec:
 
     def encode(self, text: str) -> np.ndarray:
         """The codes of a whole text; special tokens written in it keep their own codes."""
-        if len(self.pieces) > MAX_PIECES:
-            self.pieces = PieceCodes(self.encode_piece)
+        if len(self.words.numbers) > MAX_STRINGS:
+            self.words = CodeStore(self._encode_pieces)
         codes, at = [], 0
         for cut in self.cuts.finditer(text) if self.cuts else ():
             codes += [self._encode_plain(text[at : cut.start()]), [self.special[cut[0]]]]
@@ -130,9 +139,29 @@ class BytePairCodec:
         return np.concatenate(codes).astype(np.int32) if len(codes) > 1 else codes[0]
 
     def _encode_plain(self, text: str) -> np.ndarray:
-        pieces = PIECES.findall(text)
-        numbers = np.fromiter(map(self.pieces.__getitem__, pieces), np.int64, len(pieces))
-        return self.pieces.codes(numbers)[0]
+        """Codes of a text without special tokens, word by word.
+
+        A piece never goes on past white space, so a text can be cut before each space and the
+        words, with their space, looked up whole. Only where white space stands on both sides of
+        a space does a piece span the cut; such a text is cut into pieces as one.
+        """
+        first, *words = text.split(" ")
+        numbers = self.words.find([" " + word for word in words])
+        sides = self.words.open_sides[numbers]
+        before = np.concatenate(([not first[-1:].strip()], sides[:-1] & 2))[: len(sides)]
+        if (before.astype(bool) & (sides & 1).astype(bool)).any():
+            return np.array(self._encode_pieces(text), np.int32)
+        return np.concatenate((np.array(self._encode_pieces(first), np.int32), self.words.codes(numbers)))
+
+    def _encode_pieces(self, text: str) -> list[int]:
+        codes = []
+        for piece in PIECES.findall(text):
+            if (found := self.pieces.get(piece)) is None:
+                if len(self.pieces) > MAX_STRINGS:
+                    self.pieces.clear()
+                found = self.pieces[piece] = tuple(self.encode_piece(piece.encode()))
+            codes += found
+        return codes
 
     def decode(self, codes: np.ndarray) -> str:
         """The text of the codes; bytes that are no valid UTF-8 become U+FFFD."""
