@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PART_BYTES = 2_000_000
+PART_TEXTS = 50_000
 
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[[32, 9, 10, 11, 12, 13]] = False
@@ -54,7 +55,7 @@ def text_parts(
         first = 0
         while first < len(texts):
             last = int(np.searchsorted(ends, ends[first] + part_bytes, side="right")) - 1
-            last = min(max(last, first + 1), len(texts))
+            last = min(max(last, first + 1), first + PART_TEXTS, len(texts))
             yield (
                 batch.slice(first, last - first),
                 data[ends[first] : ends[last]],
