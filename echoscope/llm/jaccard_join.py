@@ -43,7 +43,7 @@ def shingle_levels(texts: DataFrame, width: int) -> np.ndarray:
         for _, data, offsets in text_parts(batches):
             sets = shingle_sets(data, offsets, width)
             cells += np.bincount(np.concatenate(sets) & np.uint64(CELLS - 1), minlength=CELLS)
-        yield from table_slices(cells)
+        yield from table_slices(np.minimum(cells, 2**31 - 1).astype(np.int32))
 
     counts = sum_tables(texts.select("text").mapInArrow(count, TABLE_SCHEMA), (CELLS,))
     usual = counts.mean() + 4 * np.sqrt(counts.mean()) + 8

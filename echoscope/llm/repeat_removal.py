@@ -227,20 +227,24 @@ def _cut_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             kept.append(b"".join(pieces))
             removed.append(b - a - len(kept[-1]))
             spans.append(n_spans)
-        yield pa.RecordBatch.from_arrays(
-            [part.column("doc_id"), np.diff(offsets), pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(kept, pa.binary())],
-            ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"],
-        )
+        counts = [np.diff(offsets), pa.array(removed, pa.int64()), pa.array(spans, pa.int64())]
+        columns = [part.column("doc_id"), *counts, pa.array(kept, pa.binary())]
+        names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"]
+        if "other" in part.schema.names:
+            columns, names = [*columns, part.column("other")], [*names, "other"]
+        yield pa.RecordBatch.from_arrays(columns, names)
 
 
-def remove_repeats(texts: DataFrame, length: int = 50) -> DataFrame:
+def remove_repeats(texts: DataFrame, length: int = 50, keep: tuple[str, ...] = ()) -> DataFrame:
     """For each row ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the rest as bytes.
 
     A cut can fall inside a character, as strings are compared by byte. Ids are integers; a row
     with a null id is kept whole. Null texts count as empty. Rows that repeat an id and text are
-    no copies of each other. Nothing is judged on what is left after a removal.
+    no copies of each other. Nothing is judged on what is left after a removal. The columns in
+    ``keep`` come back unchanged in a struct named ``other``.
     """
-    texts = texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    other = [F.struct(*(F.col(f"`{c}`") for c in keep)).alias("other")] if keep else []
+    texts = texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *other)
     text_key = F.xxhash64("text").alias("text_key")
     keys = stored(
         texts.select("doc_id", text_key, F.sha2("text", 256).alias("digest"), F.octet_length("text").alias("n")),
@@ -266,10 +270,10 @@ def remove_repeats(texts: DataFrame, length: int = 50) -> DataFrame:
     # Both joins shuffle the same columns by the same key, so Spark moves the texts once.
     spans = repeated_spans(texts.join(anchors, "doc_id", "left"), n_anchor_slots, n_slots, length)
     rows = texts.join(spans, "doc_id", "left").join(copies, "doc_id", "left")
-    return rows.select("doc_id", "text", "is_copy", "starts", "ends").mapInArrow(
-        lambda batches: _cut_out(batches, length),
-        "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary",
-    )
+    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
+    if keep:
+        schema += f", other {texts.schema['other'].dataType.simpleString()}"
+    return rows.mapInArrow(lambda batches: _cut_out(batches, length), schema)
 
 
 def remove_document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,8 +64,8 @@ class Tally:
 
 
 def table_slices(table: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """One row for each slice of a task's table that is not all zero."""
-    cells = np.ascontiguousarray(table, np.int32).reshape(-1)
+    """One row for each slice of a task's table (of 32-bit cells) that is not all zero."""
+    cells = np.ascontiguousarray(table).reshape(-1)
     task = TaskContext.get().partitionId() // 64
     slices = [
         (k, cells[at : at + SLICE_CELLS])
@@ -82,28 +82,29 @@ def table_slices(table: np.ndarray) -> Iterator[pa.RecordBatch]:
     )
 
 
-def _add_slices(group: pa.Table) -> pa.Table:
-    total = np.zeros(SLICE_CELLS, np.int64)
-    for cells in group["cells"]:
-        found = np.frombuffer(cells.as_py(), np.int32)
-        total[: len(found)] += found
-    total = np.minimum(total, np.iinfo(np.int32).max).astype(np.int32)
-    return pa.table(
-        {"slice": group["slice"][:1], "tasks": group["tasks"][:1], "cells": [total.tobytes()]},
-        schema=group.schema,
-    )
-
-
-def sum_tables(slices: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+def sum_tables(slices: DataFrame, shape: tuple[int, ...], kind: type = np.int32) -> np.ndarray:
     """The sum of all tasks' tables, on the driver. Its size is that of one table.
 
     Slices are added for 64 tasks at a time first, so no group grows with the number of tasks
-    by more than a row for each 64. Sums stop at the largest 32-bit value.
+    by more than a row for each 64. Sums of integers stop at the largest 32-bit value.
     """
-    added = slices.groupBy("slice", "tasks").applyInArrow(_add_slices, TABLE_SCHEMA)
-    added = added.groupBy("slice").applyInArrow(_add_slices, TABLE_SCHEMA)
+
+    def add(group: pa.Table) -> pa.Table:
+        total = np.zeros(SLICE_CELLS, np.float64)
+        for cells in group["cells"]:
+            found = np.frombuffer(cells.as_py(), kind)
+            total[: len(found)] += found
+        if kind is np.int32:
+            total = np.minimum(total, np.iinfo(np.int32).max)
+        return pa.table(
+            {"slice": group["slice"][:1], "tasks": group["tasks"][:1], "cells": [total.astype(kind).tobytes()]},
+            schema=group.schema,
+        )
+
+    added = slices.groupBy("slice", "tasks").applyInArrow(add, TABLE_SCHEMA)
+    added = added.groupBy("slice").applyInArrow(add, TABLE_SCHEMA)
     size = int(np.prod(shape))
-    total = np.zeros(-(-size // SLICE_CELLS) * SLICE_CELLS, np.int32)
+    total = np.zeros(-(-size // SLICE_CELLS) * SLICE_CELLS, kind)
     for row in added.select("slice", "cells").collect():
-        total[row.slice * SLICE_CELLS :][:SLICE_CELLS] = np.frombuffer(row.cells, np.int32)
+        total[row.slice * SLICE_CELLS :][:SLICE_CELLS] = np.frombuffer(row.cells, kind)
     return total[:size].reshape(shape)
