@@ -18,50 +18,72 @@ from echoscope.llm.texts import join_ranges
 SEPARATOR = 255  # in no UTF-8 text
 
 
-def sort_suffixes(text: np.ndarray, length: int) -> np.ndarray:
-    """Starts of all suffixes, in the order of their first ``length`` bytes at least."""
-    padded = np.concatenate((text, np.full(8, SEPARATOR, np.uint8))).astype(np.uint64)
-    key = np.zeros(len(text), np.uint64)
-    for k in range(8):
-        key = key << np.uint64(8) | padded[k : k + len(text)]
-    reach = 8
-    while True:
-        order = np.argsort(key)
-        ranked = key[order]
-        steps = np.concatenate(([False], ranked[1:] != ranked[:-1]))
-        if reach >= length or steps[1:].all():
-            return order
-        rank = np.empty(len(text), np.uint64)
-        rank[order] = np.cumsum(steps)
-        key = rank << np.uint64(32)
-        key[:-reach] |= rank[reach:]
-        key[-reach:] |= np.uint64(2**32 - 1)
+START = 8  # bytes that fit one number; expansion starts from the strings of this length
+
+
+def sort_suffixes(text: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of all suffixes in the order of their first ``length`` bytes at least.
+
+    Also returns, for each place in the order, whether the first ``START`` bytes differ from the
+    suffix before. Only suffixes that are not told apart yet are sorted again.
+    """
+    n = len(text)
+    padded = np.concatenate((text, np.full(START, SEPARATOR, np.uint8))).astype(np.uint64)
+    key = np.zeros(n, np.uint64)
+    for k in range(START):
+        key = key << np.uint64(8) | padded[k : k + n]
+    order = np.argsort(key)
+    key = key[order]
+    new = np.concatenate(([True], key[1:] != key[:-1]))
+    parted = new.copy()
+    rank = np.full(n + length, n, np.uint64)
+    reach = START
+    while reach < length:
+        groups = np.flatnonzero(new)
+        rank[order] = np.repeat(groups, np.diff(np.append(groups, n)))
+        tied = np.flatnonzero(~(new & np.append(new[1:], True)))
+        if not len(tied):
+            break
+        own = order[tied]
+        key = rank[own] << np.uint64(32) | rank[own + reach]
+        by_key = np.argsort(key)
+        order[tied], key = own[by_key], key[by_key]
+        new[tied[1:]] |= key[1:] != key[:-1]
         reach *= 2
+    return order, parted
 
 
-def part_suffixes(text: np.ndarray, order: np.ndarray, length: int) -> np.ndarray:
-    """For each place in the order, whether less than ``length`` bytes are shared with the one before."""
+def part_suffixes(text: np.ndarray, order: np.ndarray, parted: np.ndarray, length: int) -> np.ndarray:
+    """For each place in the order, whether less than ``length`` bytes are shared with the one before.
+
+    ``parted`` tells the same for ``START`` bytes.
+    """
     n = len(text)
-    first = text[order]
+    first = text[order].astype(np.int64)
     place = np.empty(n, np.int64)
     place[order] = np.arange(n)
     in_front = place[order - 1]  # where the suffix one byte longer stands
-    parted = np.zeros(n + 1, bool)
-    parted[[0, n]] = True
-    family = np.full(n + 1, -1, np.int32)
-    starts, ends = np.zeros(1, np.int64), np.full(1, n)
-    for _ in range(length):
+    starts = np.flatnonzero(parted)
+    parted = np.append(parted, True)
+    ends = np.append(starts[1:], n)
+    # Strings across a separator are no common prefixes of interest.
+    separators = np.concatenate(([0], np.cumsum(text == SEPARATOR)))
+    inside = np.minimum(order[starts] + START, n)
+    whole = (separators[inside] == separators[order[starts]]) & (order[starts] + START <= n)
+    starts, ends = starts[whole], ends[whole]
+    # The string that brought each suffix in, as its number and the byte in front.
+    family = np.full(n + 2, -1, np.int64)
+    for _ in range(START, length):
         sizes = ends - starts
         found = in_front[join_ranges(starts, sizes)]
-        text_only = first[found] != SEPARATOR
-        found = found[text_only]
-        family[found] = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[text_only]
-        after, before = np.minimum(found + 1, n - 1), np.maximum(found - 1, 0)
-        own, byte = family[found], first[found]
-        last = (family[found + 1] != own) | (first[after] != byte)
-        opening = (found == 0) | (family[before] != own) | (first[before] != byte)
-        family[found] = -1
-        starts, ends = np.sort(found[opening]), np.sort(found[last]) + 1
+        byte = first[found]
+        own = np.repeat(np.arange(len(sizes)) << 8, sizes) | byte
+        text_only = byte != SEPARATOR
+        found, own = found[text_only], own[text_only]
+        family[found + 1] = own
+        starts = np.sort(found[family[found] != own])
+        ends = np.sort(found[family[found + 2] != own]) + 1
+        family[found + 1] = -1
         new = ~parted[ends]
         starts, ends = starts[new], ends[new]
         if not len(starts):
@@ -74,12 +96,12 @@ def first_owners(strings: list[bytes], owners: np.ndarray, length: int) -> tuple
     """The least owner of the ``length`` bytes at each place of the strings laid end to end.
 
     Returns the owners and where each string begins; a separator follows each string. Places with
-    fewer than ``length`` bytes left in their string mean nothing.
+    fewer than ``length`` bytes left in their string mean nothing. ``length`` is 8 or more.
     """
     text = np.frombuffer(bytes([SEPARATOR]).join([*strings, b""]), np.uint8)
     sizes = np.array([len(x) for x in strings]) + 1
-    order = sort_suffixes(text, length)
-    groups = np.flatnonzero(part_suffixes(text, order, length))
+    order, parted = sort_suffixes(text, length)
+    groups = np.flatnonzero(part_suffixes(text, order, parted, length))
     least = np.minimum.reduceat(np.repeat(owners, sizes)[order], groups)
     found = np.empty(len(text), owners.dtype)
     found[order] = np.repeat(least, np.diff(np.append(groups, len(text))))
