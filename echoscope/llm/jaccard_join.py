@@ -24,10 +24,11 @@ from pyspark.sql import functions as F
 
 from echoscope.llm.shingles import shingle_sets
 from echoscope.llm.tallies import TABLE_SCHEMA, sum_tables, table_slices
-from echoscope.llm.texts import read_documents, text_parts
+from echoscope.llm.texts import read_documents, scramble, text_parts
 from echoscope.operators.components import connected_components, stored
 
 CELLS = 1 << 20
+FILTER_CELLS = 1 << 22
 PROFILE_SCHEMA = "doc_id long, n_shingles long, set_key binary, group_key long, prefix array<long>"
 
 
@@ -81,17 +82,45 @@ def profile_texts(texts: DataFrame, levels: np.ndarray, width: int, percent: int
     return texts.select("doc_id", "text").mapInArrow(profile, PROFILE_SCHEMA)
 
 
+def _id_cells(ids: np.ndarray) -> np.ndarray:
+    return (scramble(ids.astype(np.int64).view(np.uint64)) & np.uint64(FILTER_CELLS - 1)).astype(np.int64)
+
+
+def wanted_cells(ids: DataFrame) -> np.ndarray:
+    """Which hash cells have an id: a filter of fixed size that lets every wanted id pass."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(FILTER_CELLS // 32, np.int32)
+        for batch in batches:
+            found = np.unique(_id_cells(batch.column(0).to_numpy()))
+            np.bitwise_or.at(cells.view(np.uint32), found >> 5, np.uint32(1) << (found & 31).astype(np.uint32))
+        # One cell for each byte, so that adding up tasks can't carry into the next.
+        yield from table_slices((cells.view(np.uint8) > 0).astype(np.int32))
+
+    return sum_tables(ids.mapInArrow(count, TABLE_SCHEMA), (FILTER_CELLS // 8,)) > 0
+
+
 def linked_pairs(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of ids whose whole shingle sets are similar enough."""
+    """The pairs (a, b) of ids whose whole shingle sets are similar enough.
+
+    Texts that no pair asks for are mostly left where they are by a filter of fixed size; the join
+    afterwards is exact.
+    """
     pairs = stored(pairs.select("a", "b").distinct(), "candidate-pairs")
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    passing = texts.sparkSession.sparkContext.broadcast(wanted_cells(wanted))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_parts(batches):
-            sets = [own.tobytes() for own in shingle_sets(data, offsets, width)]
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id").cast(pa.int64()), pa.array(sets, pa.binary())], ["doc_id", "shingles"]
-            )
+        for batch in batches:
+            ids = batch.column("doc_id").cast(pa.int64())
+            passed = passing.value[_id_cells(ids.fill_null(0).to_numpy(zero_copy_only=False)) >> 3]
+            batch = batch.filter(pa.array(passed & ids.is_valid().to_numpy(zero_copy_only=False)))
+            for part, data, offsets in text_parts([batch]):
+                sets = [own.tobytes() for own in shingle_sets(data, offsets, width)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("doc_id").cast(pa.int64()), pa.array(sets, pa.binary())],
+                    ["doc_id", "shingles"],
+                )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -103,11 +132,8 @@ def linked_pairs(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -
                 linked.append(100 * common >= percent * (len(one) + len(other) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    sets = stored(
-        texts.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-        .mapInArrow(read, "doc_id long, shingles binary"),
-        "shingle-sets",
-    )
+    sets = texts.select("doc_id", "text").mapInArrow(read, "doc_id long, shingles binary")
+    sets = stored(sets.join(wanted, "doc_id", "left_semi"), "shingle-sets")
     both = pairs.join(sets.toDF("a", "one"), "a").join(sets.toDF("b", "other"), "b")
     return both.select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
@@ -116,22 +142,28 @@ def _sizes_fit(a: str, b: str, percent: int):
     return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
 
 
-def leader_pairs(groups: DataFrame, percent: int) -> DataFrame:
+def shared_shingles(groups: DataFrame) -> DataFrame:
+    """(shingle, head, n_shingles, place) for prefix shingles that two or more groups have."""
+    rows = groups.select("head", "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
+    met = rows.groupBy("shingle").agg(F.min("head").alias("low"), F.max("head").alias("high"))
+    return rows.join(met.where("low < high").select("shingle"), "shingle")
+
+
+def leader_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """Each group's head with one leader that shares a prefix shingle and is about as large."""
     band = F.floor(F.log("n_shingles") / np.log(100 / percent)).cast("int")
-    rows = groups.select("head", band.alias("band"), F.explode("prefix").alias("shingle"))
-    leaders = rows.groupBy("shingle", "band").agg(F.min("head").alias("leader"), F.max("head").alias("last"))
-    met = rows.join(leaders.where("leader < last"), ["shingle", "band"]).where("leader < head")
+    rows = rows.select("head", band.alias("band"), "shingle")
+    leaders = rows.groupBy("shingle", "band").agg(F.min("head").alias("leader"))
+    met = rows.join(leaders, ["shingle", "band"]).where("leader < head")
     return met.groupBy("head").agg(F.min("leader").alias("leader")).toDF("a", "b")
 
 
-def open_pairs(blocks: DataFrame, percent: int) -> DataFrame:
+def open_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """Pairs of blocks in different components that may hold similar members.
 
     Every such pair has a block outside the largest component that meets at its shingle, so a family
     that is connected already is not paired with itself.
     """
-    rows = blocks.select("block", "component", "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
     mixed = (
         rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         .where("low < high").select("shingle")
@@ -162,22 +194,26 @@ def near_duplicates(texts: DataFrame, width: int = 5, percent: int = 80) -> Data
     profiles = stored(profile_texts(texts, shingle_levels(texts, width), width, percent), "text-profiles")
     full = profiles.where("n_shingles > 0 and doc_id is not null")
     classes = stored(full.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "set-classes")
-    members = full.join(classes, ["set_key", "doc_id"], "left_semi").dropDuplicates(["doc_id", "set_key"])
-
+    members = full.drop("prefix").join(classes, ["set_key", "doc_id"], "left_semi")
     heads = members.groupBy("group_key").agg(F.min("doc_id").alias("head"))
-    members = stored(members.join(heads, "group_key"), "group-members")
-    groups = members.where("doc_id = head").select("head", "n_shingles", "prefix")
-    within = members.where("doc_id > head").select("doc_id", "head").toDF("a", "b")
+    members = stored(members.join(heads, "group_key").select("doc_id", "head").distinct(), "group-members")
+    heads = members.where("doc_id = head").select("doc_id")
+    groups = full.join(heads, "doc_id", "left_semi").withColumnRenamed("doc_id", "head")
+    rows = stored(shared_shingles(groups), "shared-shingles")
+    within = members.where("doc_id > head").toDF("a", "b")
     links = stored(
-        linked_pairs(texts, leader_pairs(groups, percent).union(within), width, percent), "leader-links"
+        linked_pairs(texts, leader_pairs(rows, percent).union(within), width, percent), "leader-links"
     )
 
+    # A block is what one component holds of a group.
     found = connected_components(links).toDF("doc_id", "component")
     members = members.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    blocks = members.groupBy("group_key", "component").agg(F.min("doc_id").alias("block"))
-    members = stored(members.join(blocks, ["group_key", "component"]), "block-members")
-    heads = members.where("doc_id = block").select("block", "component", "n_shingles", "prefix")
-    across = open_pairs(heads, percent).toDF("block_a", "block_b")
+    blocks = members.groupBy("head", "component").agg(F.min("doc_id").alias("block"))
+    members = stored(members.join(blocks, ["head", "component"]), "block-members")
+    blocks = members.where("doc_id = block").select("head", "component", "block")
+    same_group = blocks.join(blocks.toDF("head", "component_b", "block_b"), "head").where("block < block_b")
+    across = open_pairs(rows.join(blocks, "head"), percent).union(same_group.select("block", "block_b"))
+    across = across.toDF("block_a", "block_b")
     inside = members.select("doc_id", "block")
     expanded = (
         across.join(inside.toDF("a", "block_a"), "block_a").join(inside.toDF("b", "block_b"), "block_b")
