@@ -133,6 +133,16 @@ def account_reach_by_name(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAU
     return reach.account_reach_by_name(_graph(spark, graph_dir), _window(keyword, as_of, days))
 
 
+def retweet_edge_listing(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """The retweet links for reading: by author name, newest post first, with both names."""
+    return reach.retweet_edge_listing(_graph(spark, graph_dir), _window(keyword, as_of, days))
+
+
+def post_reach_listing(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """The audience of each retweeted original for reading: by author name, newest post first."""
+    return reach.post_reach_listing(_graph(spark, graph_dir), _window(keyword, as_of, days))
+
+
 def top_reach_posts(
     spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1, k: int = 100
 ):
@@ -483,7 +493,7 @@ def _stream_folder(spark, out_folder, label):
 def stream_ingest_posts(spark, graph_dir, out_folder: str | None = None):
     """Stream the posts file(s) into the typed, day-partitioned table; return the table."""
     folder = _stream_folder(spark, out_folder, "stream-posts")
-    source = streams.StreamSource(graph_dir, "posts.parquet")
+    source = streams.StreamSource.for_table(spark, graph_dir, "posts")
     streams.ingest_posts(spark, source, f"{folder}/posts", f"{folder}/checkpoint")
     return streams.read_ingested_posts(spark, f"{folder}/posts")
 
@@ -491,7 +501,7 @@ def stream_ingest_posts(spark, graph_dir, out_folder: str | None = None):
 def stream_latest_counters(spark, graph_dir, out_folder: str | None = None):
     """Stream counter observations into per-post latest counters; return the current table."""
     folder = _stream_folder(spark, out_folder, "stream-counters")
-    source = streams.StreamSource(graph_dir, "post_counters.parquet")
+    source = streams.StreamSource.for_table(spark, graph_dir, "post_counters")
     streams.maintain_latest_counters(spark, source, f"{folder}/counters", f"{folder}/checkpoint")
     return streams.read_latest_counters(spark, f"{folder}/counters")
 
@@ -499,7 +509,7 @@ def stream_latest_counters(spark, graph_dir, out_folder: str | None = None):
 def stream_keyword_hourly_counts(spark, graph_dir, out_folder: str | None = None):
     """Stream posts into hourly per-topic counts; return the current counts."""
     folder = _stream_folder(spark, out_folder, "stream-hourly")
-    source = streams.StreamSource(graph_dir, "posts.parquet")
+    source = streams.StreamSource.for_table(spark, graph_dir, "posts")
     links = read_table(spark, graph_dir, "post_definitions")
     streams.hourly_topic_counts(spark, source, links, f"{folder}/hourly", f"{folder}/checkpoint")
     return streams.read_hourly_counts(spark, f"{folder}/hourly")
@@ -508,7 +518,7 @@ def stream_keyword_hourly_counts(spark, graph_dir, out_folder: str | None = None
 def stream_profile_upsert(spark, graph_dir, out_folder: str | None = None):
     """Stream profile captures into the accounts table; return the merged accounts."""
     folder = _stream_folder(spark, out_folder, "stream-profiles")
-    source = streams.StreamSource(graph_dir, "account_updates.parquet")
+    source = streams.StreamSource.for_table(spark, graph_dir, "account_updates")
     streams.maintain_profiles(spark, source, f"{folder}/profiles", f"{folder}/checkpoint")
     return streams.read_profiles(spark, f"{folder}/profiles", read_table(spark, graph_dir, "accounts"))
 
@@ -518,7 +528,7 @@ def stream_live_ranked_feed(
 ):
     """Stream posts, re-scoring and republishing the feed after each batch; return the feed."""
     folder = _stream_folder(spark, out_folder, "stream-feed")
-    source = streams.StreamSource(graph_dir, "posts.parquet")
+    source = streams.StreamSource.for_table(spark, graph_dir, "posts")
     streams.live_ranked_feed(
         spark,
         source,

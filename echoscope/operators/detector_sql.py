@@ -227,6 +227,19 @@ JOIN accounts ra ON ra.account_id = rp.account_id
 
 POST_REACH_SQL = PIPELINE_CTES + "SELECT * FROM post_reach"
 
+RETWEET_EDGE_LISTING_SQL = PIPELINE_CTES + """
+SELECT row_number() OVER (ORDER BY a.user_name ASC NULLS LAST, e.original_id DESC, e.retweet_id,
+                          e.definition_id) AS position,
+       e.account_id, a.user_name, e.original_id, e.retweet_id, e.definition_id,
+       r.user_name AS retweeter_name, e.retweeter_followers, e.author_followers
+FROM edges e LEFT JOIN accounts a ON a.account_id = e.account_id
+LEFT JOIN accounts r ON r.account_id = e.retweeter_id"""
+
+POST_REACH_LISTING_SQL = PIPELINE_CTES + """
+SELECT row_number() OVER (ORDER BY a.user_name ASC NULLS FIRST, p.original_id DESC) AS position,
+       p.account_id, a.user_name, p.original_id, p.audience, p.author_followers, p.post_reach
+FROM post_reach p LEFT JOIN accounts a ON a.account_id = p.account_id"""
+
 ACCOUNT_REACH_SQL = PIPELINE_CTES + "SELECT * FROM account_reach"
 
 ACCOUNT_REACH_BY_NAME_SQL = PIPELINE_CTES + """

@@ -13,10 +13,13 @@ reads one number per round from the cluster to decide whether to stop.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from echoscope.functions.times import utc_date, valid_time
+from echoscope.operators.components import connected_components, stored
 from echoscope.session import checkpoint_dir
 
 HLL_LG_K = 16
@@ -164,16 +167,18 @@ def retweet_pagerank(
     post_retweets: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    max_rounds: int = 500,
     check_every: int = 4,
 ) -> DataFrame:
     """PageRank over the weighted account graph, iterated to a fixed point.
 
     Each node passes its rank to its successors in proportion to arc weight; a node without
     successors spreads its rank evenly over all nodes. Every ``check_every`` rounds the largest
-    relative change of a rank is read; rounds stop once it is below ``tolerance``. The error
-    left is then about ``tolerance * damping / (1 - damping)``.
+    relative change of a rank is read; rounds go on until it is below ``tolerance``, which they
+    reach for any damping below 1, since each shrinks the error by that factor. The error left is
+    then about ``tolerance * damping / (1 - damping)``.
     """
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     spark = posts.sparkSession
     checkpoint_dir(spark)
     arcs = account_arcs(posts, post_retweets)
@@ -181,7 +186,6 @@ def retweet_pagerank(
     shares = (
         arcs.join(out_weight, "src")
         .select("src", "dst", (F.col("weight") / F.col("_out")).alias("share"))
-        .repartition("src")
         .checkpoint()
     )
     nodes = (
@@ -197,7 +201,7 @@ def retweet_pagerank(
     if n == 0:
         return nodes.select(F.col("id").alias("account_id"), F.lit(0.0).alias("rank"))
     ranks = nodes.select("id", "has_out", F.lit(1.0 / n).alias("rank")).checkpoint()
-    for round_number in range(1, max_rounds + 1):
+    for round_number in itertools.count(1):
         flow = (
             shares.join(ranks.select(F.col("id").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("id"))
@@ -231,52 +235,17 @@ def retweet_pagerank(
 # Components ------------------------------------------------------------------------------
 
 
-def retweet_communities(posts: DataFrame, post_retweets: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Connected components of the undirected account graph, labelled by their smallest id.
-
-    Each round every node takes the smallest label among itself and its neighbours, then
-    jumps to its label's label (pointer jumping), which shortens long paths geometrically.
-    Labels only decrease and always name a node of the same component, so the fixed point
-    labels every node with its component's minimum.
-    """
-    spark = posts.sparkSession
-    checkpoint_dir(spark)
-    arcs = account_arcs(posts, post_retweets).select("src", "dst")
-    edges = (
-        arcs.union(arcs.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
-        .repartition("src")
-        .checkpoint()
+def retweet_communities(posts: DataFrame, post_retweets: DataFrame) -> DataFrame:
+    """Connected components of the undirected account graph, labelled by their smallest id."""
+    labels = stored(
+        connected_components(account_arcs(posts, post_retweets).select("src", "dst")), "communities"
+    )
+    sizes = stored(
+        labels.groupBy("component").agg(F.count(F.lit(1)).alias("component_size")), "community-sizes"
+    )
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("account_id"), F.col("component").alias("component_id"), "component_size"
     )
-    labels = edges.select(F.col("src").alias("id")).distinct().select(
-        "id", F.col("id").alias("label")
-    ).checkpoint()
-    for _ in range(max_rounds):
-        smallest = (
-            edges.join(labels.withColumnRenamed("id", "src"), "src")
-            .groupBy(F.col("dst").alias("id"))
-            .agg(F.min("label").alias("_nbr"))
-        )
-        lowered = labels.join(smallest, "id").select(
-            "id", F.least("label", "_nbr").alias("label")
-        )
-        jumped = (
-            lowered.alias("a")
-            .join(lowered.alias("b"), F.col("a.label") == F.col("b.id"))
-            .select(F.col("a.id").alias("id"), F.least("a.label", "b.label").alias("label"))
-        )
-        settled = (
-            jumped.join(labels.withColumnRenamed("label", "_old"), "id")
-            .select("id", "label", (F.col("label") != F.col("_old")).alias("_moved"))
-            .checkpoint()
-        )
-        labels = settled.drop("_moved")
-        if settled.where(F.col("_moved")).isEmpty():
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select(
-        "id", "label", "component_size"
-    ).withColumnsRenamed({"id": "account_id", "label": "component_id"})
 
 
 # Topic co-occurrence ---------------------------------------------------------------------
@@ -303,13 +272,12 @@ def keyword_cooccurrence(post_definitions: DataFrame, definitions: DataFrame) ->
         .groupBy("topics")
         .agg(F.count(F.lit(1)).alias("n_posts"))
     )
-    pairs = F.expr(
-        "flatten(transform(sequence(0, size(topics) - 2), i -> "
-        "transform(slice(topics, i + 2, size(topics) - i - 1), b -> named_struct('a', topics[i], 'b', b))))"
-    )
+    # One topic first, then those after it: no row ever holds all pairs of a set.
     both = (
-        topic_sets.select(F.explode(pairs).alias("pair"), "n_posts")
-        .groupBy(F.col("pair.a").alias("definition_a"), F.col("pair.b").alias("definition_b"))
+        topic_sets.select("topics", "n_posts", F.posexplode("topics").alias("place", "definition_a"))
+        .select("n_posts", "definition_a", F.expr("slice(topics, place + 2, size(topics))").alias("after"))
+        .select("n_posts", "definition_a", F.explode("after").alias("definition_b"))
+        .groupBy("definition_a", "definition_b")
         .agg(F.sum("n_posts").alias("n_both"))
     )
     n_a = singles.withColumnsRenamed({"definition_id": "definition_a", "n": "n_a"})

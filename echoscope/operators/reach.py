@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from echoscope.functions.positions import with_positions
 from echoscope.operators.selection import eligible_accounts, topic_post_rows
 from echoscope.runs import RUN_COLS, RunPlan, TopicWindow, as_plan
 from echoscope.sources.graph import Graph
@@ -41,8 +42,8 @@ def retweet_edges_runs(
     originals = _qualifying_originals(graph, plan, strict_topic)
     if strict_topic:
         originals = originals.drop("definition_id").distinct()
-    # Repeated link rows are dropped after the join with the qualifying originals, so only
-    # the links into the run's originals are shuffled for the de-duplication.
+    # Repeated link rows are dropped after the links have met both ends. Right after the join on
+    # the original, the de-duplication would keep a viral original's partition from being split.
     links = graph.post_retweets.select("retweet_id", "original_id")
     retweets = graph.posts.select(
         F.col("post_id").alias("retweet_id"), F.col("account_id").alias("retweeter_id")
@@ -53,8 +54,8 @@ def retweet_edges_runs(
     )
     edges = (
         links.join(originals, "original_id")
-        .distinct()
         .join(retweets, "retweet_id")
+        .distinct()
         .join(retweeters, "retweeter_id")
     )
     topic_cols = [] if strict_topic else ["definition_id"]
@@ -165,14 +166,31 @@ def top_reach_posts(graph: Graph, window: TopicWindow | None = None, k: int = 10
     )
 
 
-def ordered_edges(edges: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Retweet edges listed by the author's user name, then original id descending.
+def retweet_edge_listing(graph: Graph, window: TopicWindow | None = None) -> DataFrame:
+    """Retweet links with both accounts' names, numbered by author name, then newest original.
 
-    For reading and export only: no aggregate depends on row order.
+    Names compare by code point; authors without a name come last.
     """
-    names = accounts.select("account_id", "user_name")
-    return edges.join(names, "account_id", "left").orderBy(
-        F.col("user_name").asc_nulls_last(), F.col("original_id").desc(), F.col("retweet_id").asc()
+    names = graph.accounts.select("account_id", "user_name")
+    edges = retweet_edges(graph, window).join(names, "account_id", "left")
+    edges = edges.join(names.toDF("retweeter_id", "retweeter_name"), "retweeter_id", "left")
+    order = [F.asc_nulls_last("user_name"), F.desc("original_id"), F.asc("retweet_id"), F.asc("definition_id")]
+    return with_positions(edges, order).select(
+        F.col("position").cast("long"), "account_id", "user_name", "original_id", "retweet_id",
+        "definition_id", "retweeter_name", "retweeter_followers", "author_followers",
+    )
+
+
+def post_reach_listing(graph: Graph, window: TopicWindow | None = None) -> DataFrame:
+    """Audience of each retweeted original, numbered by author name, then newest post.
+
+    Names compare by code point; authors without a name come first.
+    """
+    names = graph.accounts.select("account_id", "user_name")
+    posts = post_reach(graph, window).join(names, "account_id", "left")
+    return with_positions(posts, [F.asc_nulls_first("user_name"), F.desc("original_id")]).select(
+        F.col("position").cast("long"), "account_id", "user_name", "original_id", "audience",
+        "author_followers", "post_reach",
     )
 
 

@@ -75,12 +75,8 @@ DETAIL_COLS = [
 
 
 def with_run_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
-    """Attach per-run statistics to every row of the run.
-
-    ``stats`` holds one row per run, so its size is bounded by the number of runs requested
-    and broadcasting it is safe.
-    """
-    return df.join(F.broadcast(stats), RUN_COLS, "left")
+    """Attach per-run statistics, one row for each run, to every row of the run."""
+    return df.join(stats, RUN_COLS, "left")
 
 
 def account_features_runs(

@@ -36,19 +36,18 @@ def approx_keyword_audience(posts: DataFrame, post_definitions: DataFrame) -> Da
 
 
 def approx_top_keywords(post_definitions: DataFrame, min_share: float = 0.0075) -> DataFrame:
-    """Topics holding a large share of all distinct post-topic links.
+    """Topics holding a share of at least ``min_share`` of all distinct post-topic links.
 
-    The distinct links of a topic are its distinct posts, so one sketch per topic estimates
-    its link count without a global ``distinct``; the total is the sum over topics. Topics
-    at or above ``min_share`` are kept: with the sketch error well under 0.1% of the share, a
-    threshold of 0.75% keeps every topic with 1% and drops every topic under 0.5%.
+    Links are counted exactly: a share that is off by a sketch's error of a percent or two would be
+    far off for a topic that holds much of all links.
     """
-    per_topic = post_definitions.groupBy("definition_id").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("post_id", HLL_LG_K)).cast("double").alias("_est")
+    per_topic = (
+        post_definitions.select("post_id", "definition_id").distinct()
+        .groupBy("definition_id").agg(F.count(F.lit(1)).cast("double").alias("_links"))
     )
-    total = per_topic.select(F.sum("_est")).scalar()
+    total = per_topic.select(F.sum("_links")).scalar()
     return (
-        per_topic.select("definition_id", (F.col("_est") / total).alias("est_share"))
+        per_topic.select("definition_id", (F.col("_links") / total).alias("est_share"))
         .where(F.col("est_share") >= min_share)
     )
 

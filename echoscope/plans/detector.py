@@ -112,7 +112,8 @@ def daily_backfill(
 
     Days already written are skipped unless ``recompute``; the missing days are computed
     together and written with dynamic partition overwrite, so rerunning a day replaces only
-    that day's partition and nothing else in the folder is removed.
+    that day's partition and nothing else in the folder is removed. Each computed day also gets
+    a row without an account: it marks a day without scores as done, and replaces older rows.
     """
     plan = daily_plan(keyword, first, last)
     wanted = list(plan.as_of)
@@ -122,7 +123,9 @@ def daily_backfill(
         wanted = [t for t in wanted if t.date() not in done]
     if wanted:
         todo = RunPlan(keywords=(keyword,), as_of=tuple(wanted), days=plan.days)
-        scores = daily_scores(graph, todo).withColumn("run_day", utc_date("as_of"))
+        scores = daily_scores(graph, todo)
+        marks = spark.createDataFrame([(t,) for t in wanted], "as_of timestamp")
+        scores = scores.unionByName(marks, allowMissingColumns=True).withColumn("run_day", utc_date("as_of"))
         (
             scores.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -134,6 +137,7 @@ def daily_backfill(
         spark.read.schema(BACKFILL_SCHEMA)
         .parquet(out_path)
         .where(F.col("run_day").between(F.lit(first_day), F.lit(last_day)))
+        .where(F.col("account_id").isNotNull())
         .select(*BACKFILL_COLS)
     )
 

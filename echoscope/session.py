@@ -27,6 +27,7 @@ RECOMMENDED_CONF = {
     # prunes the large side's scan (all posts) before the shuffle.
     "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
     "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "256MB",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -129,8 +130,11 @@ def replace_guard(spark: SparkSession, path: str) -> None:
 
 
 def replace_table(writer, path: str, fmt: str = "parquet") -> None:
-    """``writer.mode("overwrite").format(fmt).save(path)`` behind :func:`replace_guard`."""
+    """``writer.mode("overwrite").format(fmt).save(path)`` behind :func:`replace_guard`.
+
+    The whole table is replaced, also one partitioned into folders.
+    """
     spark = SparkSession.getActiveSession()
     if spark is not None:
         replace_guard(spark, path)
-    writer.mode("overwrite").format(fmt).save(path)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt).save(path)

@@ -13,6 +13,7 @@ Every writer replaces its folder; every reader declares the schema instead of in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from echoscope.session import replace_table
@@ -100,13 +101,25 @@ def read_detail_report(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DETAIL_SCHEMA).parquet(path)
 
 
+def _map_text(df: DataFrame, change) -> DataFrame:
+    """Apply a column function to every text column."""
+    return df.withColumns({name: change(F.col(name)) for name, kind in df.dtypes if kind == "string"})
+
+
 def write_summary_csv(summary: DataFrame, path: str) -> None:
-    replace_table(_conform(summary, SUMMARY_SCHEMA).write.options(**CSV_OPTIONS, quoteAll="false"), path, "csv")
+    """Write delimited text. Text that starts with a backslash gets another, so that it can't be
+    taken for the mark of a null."""
+    rows = _map_text(
+        _conform(summary, SUMMARY_SCHEMA),
+        lambda c: F.when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c),
+    )
+    replace_table(rows.write.options(**CSV_OPTIONS, quoteAll="false"), path, "csv")
 
 
 def read_summary_csv(spark: SparkSession, path: str) -> DataFrame:
     options = {**CSV_OPTIONS, "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
-    return spark.read.schema(SUMMARY_SCHEMA).options(**options).csv(path)
+    rows = spark.read.schema(SUMMARY_SCHEMA).options(**options).csv(path)
+    return _map_text(rows, lambda c: F.when(c.startswith("\\"), F.substr(c, F.lit(2))).otherwise(c))
 
 
 def write_handoff(summary: DataFrame, path: str) -> None:

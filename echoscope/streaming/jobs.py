@@ -50,6 +50,15 @@ class StreamSource:
     file_glob: str | None = None
     max_files_per_batch: int | None = None
 
+    @classmethod
+    def for_table(cls, spark: SparkSession, folder: str, table: str) -> StreamSource:
+        """The files of a table that is stored either as one file or as a folder of part files."""
+        path = f"{folder.rstrip('/')}/{table}.parquet"
+        row = spark.read.parquet(path).select("_metadata.file_path").first()
+        if row and row.file_path.endswith(f"/{table}.parquet"):
+            return cls(folder, f"{table}.parquet")
+        return cls(path)
+
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         reader = spark.readStream.schema(schema)
         if self.file_glob:

@@ -27,6 +27,8 @@ QUERIES = {
     "retweet_edges": (reach.retweet_edges, sql.RETWEET_EDGES_SQL),
     "retweet_edges_strict_topic": (reach.retweet_edges_strict_topic, sql.RETWEET_EDGES_STRICT_TOPIC_SQL),
     "post_reach": (reach.post_reach, sql.POST_REACH_SQL),
+    "retweet_edge_listing": (reach.retweet_edge_listing, sql.RETWEET_EDGE_LISTING_SQL),
+    "post_reach_listing": (reach.post_reach_listing, sql.POST_REACH_LISTING_SQL),
     "account_reach": (reach.account_reach, sql.ACCOUNT_REACH_SQL),
     "account_reach_by_name": (reach.account_reach_by_name, sql.ACCOUNT_REACH_BY_NAME_SQL),
     "top_reach_posts": (reach.top_reach_posts, sql.TOP_REACH_POSTS_SQL),

@@ -93,12 +93,11 @@ def test_feed_order_follows_published_score_names(graph):
     assert [r.accountId for r in unswapped] == [1, 3, 2]
 
 
-def test_single_active_account_is_unclassified(spark):
-    # Only account 1 keeps posting; it is then the whole active set and its range is zero.
+def test_single_account_is_not_above_its_own_mean(spark):
+    # Only account 1 keeps posting; its activity is the mean, so nobody is active.
     overrides = {a: {"is_blacklisted": True} for a in range(2, 11)}
     graph = build_graph(spark, accounts=account_rows(overrides))
-    classified = scoring.classified_accounts(graph, WINDOW).collect()
-    assert classified == [] or all(r.active_type in ("", "1", "2") for r in classified)
-    filled = scoring.classified_fill_scaled(graph, WINDOW).collect()
-    assert all(r.active_type in ("1", "2") for r in filled)
+    assert [r.account_id for r in scoring.account_features(graph, WINDOW).collect()] == [1]
+    assert scoring.classified_accounts(graph, WINDOW).collect() == []
+    assert scoring.classified_fill_scaled(graph, WINDOW).collect() == []
     assert feed.ranked_feed(graph, WINDOW).columns[-1] == "position"

@@ -172,13 +172,13 @@ def test_payload_bodies_read_back_as_feed_records(spark, scratch):
 
 def test_views_answer_sql(spark):
     from echoscope.operators import views
-    from echoscope.operators.reach import ordered_edges, retweet_edges
+    from echoscope.operators.reach import retweet_edge_listing
 
     graph = build_graph(spark)
     stats = views.population_stats_sql(spark, graph, WINDOW).collect()[0]
     assert stats.population == 5 and stats.active == 3
     assert spark.sql("SELECT count(*) AS n FROM classified_accounts").collect()[0].n == 3
-    rows = ordered_edges(retweet_edges(graph, WINDOW), graph.accounts).collect()
+    rows = retweet_edge_listing(graph, WINDOW).orderBy("position").collect()
     names = [(r.user_name, -r.original_id) for r in rows]
     assert names == sorted(names)
 
