@@ -29,7 +29,8 @@ from echoscope.operators.components import connected_components, stored
 
 CELLS = 1 << 20
 FILTER_CELLS = 1 << 22
-PROFILE_SCHEMA = "doc_id long, n_shingles long, set_key binary, group_key long, prefix array<long>"
+SPREAD = 256  # parts that a set is counted in
+PROFILE_SCHEMA = "doc_id long, n_shingles long, set_key binary, group_key long, prefix array<long>, spread binary"
 
 
 def shingle_levels(texts: DataFrame, width: int) -> np.ndarray:
@@ -51,13 +52,44 @@ def shingle_levels(texts: DataFrame, width: int) -> np.ndarray:
     return np.minimum(4 * np.log2(np.maximum(counts / usual, 1)), 255).astype(np.uint8)
 
 
+def _spread(shingles: np.ndarray) -> bytes:
+    parts = np.bincount((shingles & np.uint64(SPREAD - 1)).astype(np.int64), minlength=SPREAD)
+    return parts.astype(np.uint16 if len(shingles) < 65536 else np.uint32).tobytes()
+
+
+def _spread_counts(spread: pa.Scalar) -> np.ndarray:
+    raw = spread.as_buffer()
+    return np.frombuffer(raw, np.uint16 if raw.size == 2 * SPREAD else np.uint32).astype(np.int64)
+
+
+def possible_pairs(profiles: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs that can be similar enough: no part has more in common than its smaller count.
+
+    This drops nearly all unrelated texts at a small part of the cost of whole sets, and no others.
+    """
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            possible = []
+            for one, other in zip(batch.column("one"), batch.column("other"), strict=True):
+                one, other = _spread_counts(one), _spread_counts(other)
+                common = int(np.minimum(one, other).sum())
+                possible.append(100 * common >= percent * (int(one.sum() + other.sum()) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(possible, pa.bool_()))
+
+    spreads = profiles.where("n_shingles > 0").select("doc_id", "spread")
+    both = pairs.select("a", "b").distinct().join(spreads.toDF("a", "one"), "a")
+    both = both.join(spreads.toDF("b", "other"), "b").select("a", "b", "one", "other")
+    return both.mapInArrow(bound, "a long, b long")
+
+
 def profile_texts(texts: DataFrame, levels: np.ndarray, width: int, percent: int) -> DataFrame:
-    """Size, digest and prefix of each text's shingle set."""
+    """Size, digest and prefix of each text's shingle set, and how many shingles fall in each part."""
     shared = texts.sparkSession.sparkContext.broadcast(levels)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in text_parts(batches):
-            keys, groups, prefixes = [], [], []
+            keys, groups, prefixes, spreads = [], [], [], []
             sets = shingle_sets(data, offsets, width)
             for own in sets:
                 order = np.argsort(shared.value[own & np.uint64(CELLS - 1)], kind="stable")
@@ -67,6 +99,7 @@ def profile_texts(texts: DataFrame, levels: np.ndarray, width: int, percent: int
                 group = hashlib.blake2b(prefix.tobytes(), digest_size=8, key=str(len(own)).encode())
                 groups.append(int.from_bytes(group.digest(), "little", signed=True))
                 prefixes.append(prefix)
+                spreads.append(_spread(own))
             ends = np.concatenate(([0], np.cumsum([len(x) for x in prefixes]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -75,8 +108,9 @@ def profile_texts(texts: DataFrame, levels: np.ndarray, width: int, percent: int
                     pa.array(keys, pa.binary()),
                     np.array(groups, np.int64),
                     pa.ListArray.from_arrays(ends, np.concatenate(prefixes)),
+                    pa.array(spreads, pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "set_key", "group_key", "prefix"],
+                ["doc_id", "n_shingles", "set_key", "group_key", "prefix", "spread"],
             )
 
     return texts.select("doc_id", "text").mapInArrow(profile, PROFILE_SCHEMA)
@@ -100,13 +134,15 @@ def wanted_cells(ids: DataFrame) -> np.ndarray:
     return sum_tables(ids.mapInArrow(count, TABLE_SCHEMA), (FILTER_CELLS // 8,)) > 0
 
 
-def linked_pairs(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
+def linked_pairs(
+    texts: DataFrame, profiles: DataFrame, pairs: DataFrame, width: int, percent: int
+) -> DataFrame:
     """The pairs (a, b) of ids whose whole shingle sets are similar enough.
 
     Texts that no pair asks for are mostly left where they are by a filter of fixed size; the join
     afterwards is exact.
     """
-    pairs = stored(pairs.select("a", "b").distinct(), "candidate-pairs")
+    pairs = stored(possible_pairs(profiles, pairs, percent), "candidate-pairs").distinct()
     wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     passing = texts.sparkSession.sparkContext.broadcast(wanted_cells(wanted))
 
@@ -138,8 +174,15 @@ def linked_pairs(texts: DataFrame, pairs: DataFrame, width: int, percent: int) -
     return both.select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
 
-def _sizes_fit(a: str, b: str, percent: int):
-    return (F.col(a) * 100 >= F.col(b) * percent) & (F.col(b) * 100 >= F.col(a) * percent)
+def _may_link(percent: int):
+    """Whether two sets can be similar enough, by size and by the places of their first common shingle.
+
+    What both have from that shingle on must reach the least overlap.
+    """
+    n, n_a = F.col("n_shingles"), F.col("n_shingles_a")
+    rest = F.least(n_a - F.col("place_a"), n - F.col("place"))
+    sizes_fit = (n * 100 >= n_a * percent) & (n_a * 100 >= n * percent)
+    return sizes_fit & (rest * (100 + percent) >= (n_a + n) * percent)
 
 
 def shared_shingles(groups: DataFrame) -> DataFrame:
@@ -150,12 +193,13 @@ def shared_shingles(groups: DataFrame) -> DataFrame:
 
 
 def leader_pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Each group's head with one leader that shares a prefix shingle and is about as large."""
+    """Each group's head with one leader that shares a prefix shingle and may be similar."""
     band = F.floor(F.log("n_shingles") / np.log(100 / percent)).cast("int")
-    rows = rows.select("head", band.alias("band"), "shingle")
-    leaders = rows.groupBy("shingle", "band").agg(F.min("head").alias("leader"))
-    met = rows.join(leaders, ["shingle", "band"]).where("leader < head")
-    return met.groupBy("head").agg(F.min("leader").alias("leader")).toDF("a", "b")
+    rows = rows.withColumn("band", band)
+    leaders = rows.groupBy("shingle", "band").agg(F.min(F.struct("head", "n_shingles", "place")).alias("leader"))
+    leaders = leaders.select("shingle", "band", "leader.*").toDF("shingle", "band", "head_a", "n_shingles_a", "place_a")
+    met = rows.join(leaders, ["shingle", "band"]).where("head_a < head").where(_may_link(percent))
+    return met.groupBy("head").agg(F.min("head_a").alias("leader")).toDF("a", "b")
 
 
 def open_pairs(rows: DataFrame, percent: int) -> DataFrame:
@@ -175,13 +219,8 @@ def open_pairs(rows: DataFrame, percent: int) -> DataFrame:
     )
     small = rows.join(most, "shingle").where("component != largest")
     small = small.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("block", "component", "n_shingles", "place")))
-    pairs = small.join(rows, "shingle").where(
-        (F.col("component_a") != F.col("component")) & _sizes_fit("n_shingles_a", "n_shingles", percent)
-    )
-    # What can still be common from the shared shingle on must reach the least overlap.
-    rest = F.least(F.col("n_shingles_a") - F.col("place_a"), F.col("n_shingles") - F.col("place"))
-    needed = F.ceil(percent * (F.col("n_shingles_a") + F.col("n_shingles")) / (100 + percent))
-    return pairs.where(rest >= needed).select("block_a", "block").distinct()
+    pairs = small.join(rows, "shingle").where(F.col("component_a") != F.col("component"))
+    return pairs.where(_may_link(percent)).select("block_a", "block").distinct()
 
 
 def near_duplicates(texts: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -192,7 +231,7 @@ def near_duplicates(texts: DataFrame, width: int = 5, percent: int = 80) -> Data
     even each other. Repeated rows give repeated results.
     """
     profiles = stored(profile_texts(texts, shingle_levels(texts, width), width, percent), "text-profiles")
-    full = profiles.where("n_shingles > 0 and doc_id is not null")
+    full = profiles.where("n_shingles > 0 and doc_id is not null").drop("spread")
     classes = stored(full.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "set-classes")
     members = full.drop("prefix").join(classes, ["set_key", "doc_id"], "left_semi")
     heads = members.groupBy("group_key").agg(F.min("doc_id").alias("head"))
@@ -202,7 +241,8 @@ def near_duplicates(texts: DataFrame, width: int = 5, percent: int = 80) -> Data
     rows = stored(shared_shingles(groups), "shared-shingles")
     within = members.where("doc_id > head").toDF("a", "b")
     links = stored(
-        linked_pairs(texts, leader_pairs(rows, percent).union(within), width, percent), "leader-links"
+        linked_pairs(texts, profiles, leader_pairs(rows, percent).union(within), width, percent),
+        "leader-links",
     )
 
     # A block is what one component holds of a group.
@@ -219,13 +259,14 @@ def near_duplicates(texts: DataFrame, width: int = 5, percent: int = 80) -> Data
         across.join(inside.toDF("a", "block_a"), "block_a").join(inside.toDF("b", "block_b"), "block_b")
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     )
-    more = linked_pairs(texts, expanded, width, percent)
+    more = linked_pairs(texts, profiles, expanded, width, percent)
     # Members that one component holds already stay linked through it.
     joined = reduce(DataFrame.union, [found.toDF("a", "b"), more, members.select("doc_id", "doc_id")])
     components = connected_components(joined).toDF("class_id", "component_id")
 
     classes = classes.toDF("set_key", "class_id").join(components, "class_id")
-    return profiles.join(classes, "set_key", "left").select(
+    found = profiles.select("doc_id", "n_shingles", "set_key").join(classes, "set_key", "left")
+    return found.select(
         "doc_id",
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
