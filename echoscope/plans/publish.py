@@ -6,6 +6,9 @@ sent batch leaves a receipt (batch id, record count, reply and the ticket found
 in a receipts table. Before sending, batches whose receipt exists are removed with an
 anti-join, so a stopped job can be started again and only finishes the rest.
 
+Feed, batches and receipts are kept apart for each hand-off, which is known by its content. A
+restarted job takes the batches that the first attempt cut, whatever batch size it asks for.
+
 A receipt is written when the job that sent its batch commits. Before that, each sent batch's
 reply is recorded in an outbox folder by the task that sent it, so a retried task or a
 restarted job does not send it again; only a crash between a send and the recording of its
@@ -15,6 +18,7 @@ reply can repeat a batch, which a receiver can detect from the records' position
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterator
 
@@ -25,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from echoscope.operators.feed import feed_batches, rank_feed
-from echoscope.session import path_exists, read_parquet_if_exists
+from echoscope.session import path_exists, read_parquet_if_exists, replace_table
 from echoscope.sources import reports
 
 RECEIPT_SCHEMA = T.StructType(
@@ -50,9 +54,21 @@ TICKET_PATH = "$.response.serviceTicket"
 OUTBOX = "_sent"
 
 
+def shared_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme that Spark gives it, so that executors open the same storage."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return filesystem.makeQualified(hadoop_path).toString()
+
+
+def arrow_uri(uri: str) -> str:
+    """The same place in Arrow's spelling, which has one scheme for S3 and slashes for files."""
+    return re.sub("^file:/+", "file:///", re.sub("^s3[an]://", "s3://", uri))
+
+
 def _outbox(folder: str):
     """The file system and base path of the folder holding one reply per sent batch."""
-    filesystem, base = pafs.FileSystem.from_uri(folder if "://" in folder else f"file://{folder}")
+    filesystem, base = pafs.FileSystem.from_uri(arrow_uri(folder))
     filesystem.create_dir(base, recursive=True)
     return filesystem, base
 
@@ -112,16 +128,26 @@ def deliver_batches(
     pending = batches
     if existing is not None:
         pending = batches.join(existing.select("batch_id"), "batch_id", "left_anti")
+    outbox = shared_uri(spark, f"{receipts_path.rstrip('/')}/{OUTBOX}")
     sent = (
         pending.select("batch_id", "n_records", "body")
         .repartition("batch_id")
-        .mapInPandas(_sender(send, f"{receipts_path.rstrip('/')}/{OUTBOX}"), _SENT_SCHEMA)
+        .mapInPandas(_sender(send, outbox), _SENT_SCHEMA)
         .withColumn("ticket", F.get_json_object(F.col("reply"), TICKET_PATH))
     )
     sent.write.mode("append").parquet(receipts_path)
     return spark.read.schema(RECEIPT_SCHEMA).parquet(receipts_path)
 
 
+def handoff_key(summary: DataFrame) -> str:
+    """A name for a hand-off that depends on its rows alone, in any order."""
+    row_hash = F.xxhash64(*(F.struct(F.col(c).isNull(), F.col(c)) for c in summary.columns))
+    found = summary.agg(
+        F.count(F.lit(1)).alias("n"), F.sum(row_hash.cast("decimal(20,0)")).alias("total")
+    ).first()
+    return f"rows{found.n}-{int(found.total or 0) % 2**64:016x}"
+
+
 def publish_feed(
     spark: SparkSession,
     handoff_path: str,
@@ -131,24 +157,23 @@ def publish_feed(
 ) -> DataFrame:
     """Read the hand-off, rank it, write the JSON feed, deliver it, return rows with batch ids.
 
-    The JSON feed written by a first attempt is reused by later attempts, so batch numbers
-    stay attached to the same records across restarts.
+    ``feed``, ``batches`` and ``receipts`` in the output folder have one ``handoff=<key>`` folder
+    for each hand-off. What a first attempt wrote there is reused by later ones, so each record
+    stays in its batch across restarts; ``batch_size`` counts for the first attempt only.
+    Publishing a hand-off with the same rows again sends nothing.
     """
-    out_folder = out_folder.rstrip("/")
-    feed_path = f"{out_folder}/feed"
-    feed = _read_json_if_exists(spark, feed_path)
-    if feed is None:
-        summary = reports.read_handoff(spark, handoff_path)
-        reports.write_feed_json(rank_feed(summary), feed_path)
-        feed = reports.read_feed_json(spark, feed_path)
-    deliver_batches(spark, feed_batches(feed, batch_size), send, f"{out_folder}/receipts")
-    return feed.withColumn(
-        "batch_id", (F.floor((F.col("position") - 1) / batch_size) + 1).cast("long")
+    summary = reports.read_handoff(spark, handoff_path)
+    own = f"handoff={handoff_key(summary)}"
+    feed_path, batches_path, receipts_path = (
+        f"{out_folder.rstrip('/')}/{table}/{own}" for table in ("feed", "batches", "receipts")
     )
-
-
-def _read_json_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """The feed of an earlier attempt, if that attempt's write job committed."""
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        return None
-    return reports.read_feed_json(spark, path)
+    if not path_exists(spark, f"{feed_path}/_SUCCESS"):
+        reports.write_feed_json(rank_feed(summary), feed_path)
+    feed = reports.read_feed_json(spark, feed_path)
+    if not path_exists(spark, f"{batches_path}/_SUCCESS"):
+        replace_table(feed_batches(feed, batch_size).write, batches_path)
+    batches = spark.read.parquet(batches_path)
+    deliver_batches(spark, batches, send, receipts_path)
+    # All batches but the last are full.
+    size = batches.agg(F.max("n_records")).first()[0] or batch_size
+    return feed.withColumn("batch_id", (F.floor((F.col("position") - 1) / size) + 1).cast("long"))

@@ -219,3 +219,45 @@ def test_a_failed_delivery_job_does_not_resend_what_it_sent(spark, scratch):
     bodies = sorted(json.dumps(b) for b in _sent_bodies(sent))
     assert bodies == sorted(json.dumps(json.loads(r.body)) for r in batches.collect())
     assert sorted(r.batch_id for r in spark.read.parquet(receipts).collect()) == [1, 2, 3]
+
+
+def test_a_restart_with_another_batch_size_sends_every_record_once(spark, scratch):
+    graph = build_graph(spark)
+    detector.run_detection(spark, graph, f"{scratch}/run", WINDOW)
+    handoff = detector.DetectionOutputs.under(f"{scratch}/run").handoff
+    sent = f"{scratch}/sent"
+    os.makedirs(sent)
+    record = _recording_sender(sent)
+
+    def failing_on_third(body: str) -> str:
+        # made up for the test: the receiving side breaks on one account
+        if json.loads(body)[0]["accountId"] == 2:
+            raise ConnectionError("receiver unavailable")
+        return record(body)
+
+    with pytest.raises(Exception):
+        publish.publish_feed(spark, handoff, f"{scratch}/publish", failing_on_third, batch_size=1)
+    rows = publish.publish_feed(spark, handoff, f"{scratch}/publish", record, batch_size=3).collect()
+    assert sorted((r.position, r.batch_id) for r in rows) == [(1, 1), (2, 2), (3, 3)]
+    assert sorted(r["accountId"] for body in _sent_bodies(sent) for r in body) == [1, 2, 3]
+    receipts = spark.read.parquet(f"{scratch}/publish/receipts").collect()
+    assert sorted((r.batch_id, r.n_records) for r in receipts) == [(1, 1), (2, 1), (3, 1)]
+
+
+def test_a_second_handoff_into_the_same_folder_is_sent(spark, scratch):
+    sent = f"{scratch}/sent"
+    os.makedirs(sent)
+    for day, account in enumerate((11, 12)):
+        # made up for the test: one account a day
+        row = ("name", None, account, "1", 1, "de", "", 0.5, 0.25)
+        reports.write_handoff(spark.createDataFrame([row], reports.SUMMARY_SCHEMA), f"{scratch}/handoff")
+        rows = publish.publish_feed(spark, f"{scratch}/handoff", f"{scratch}/publish", _recording_sender(sent))
+        assert [r.accountId for r in rows.collect()] == [account]
+        assert len(_sent_bodies(sent)) == day + 1
+    assert spark.read.parquet(f"{scratch}/publish/receipts").count() == 2
+
+
+def test_places_are_spelled_for_the_storage_that_spark_uses(spark):
+    assert publish.arrow_uri(publish.shared_uri(spark, "/data/x")) == "file:///data/x"
+    assert publish.arrow_uri("s3a://bucket/x") == "s3://bucket/x"
+    assert publish.arrow_uri("hdfs://names/x") == "hdfs://names/x"
