@@ -22,6 +22,7 @@ from echoscope.llm.texts import count_sorted, held_out_rows, scramble, text_part
 
 PROFILE_SIZE = 300
 UNKNOWN = "und"
+PART_BYTES = 250_000  # a letter becomes four n-grams, of 8 bytes each in several arrays
 _GRAM_BITS = np.uint64(40)
 _GRAM_MASK = np.uint64(2**40 - 1)
 
@@ -81,7 +82,7 @@ def learn_profiles(texts: DataFrame, size: int = PROFILE_SIZE) -> Profiles:
                 ["lang", "gram", "n"],
             )
 
-        for part, data, offsets in text_parts(batches):
+        for part, data, offsets in text_parts(batches, part_bytes=PART_BYTES):
             langs = part.column("lang").dictionary_encode()
             grams, _ = _grams(data, offsets)
             of = langs.indices.to_numpy(zero_copy_only=False)[grams >> _GRAM_BITS]
@@ -143,7 +144,7 @@ def predict_languages(
     names = [*profiles, UNKNOWN]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_parts(batches):
+        for part, data, offsets in text_parts(batches, part_bytes=PART_BYTES):
             best = np.full(part.num_rows, len(profiles))
             score = np.zeros(part.num_rows)
             if profiles:
