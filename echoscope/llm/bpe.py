@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from echoscope.llm.texts import join_ranges, read_documents, text_parts
+from echoscope.llm.texts import join_ranges, kept_for_stage, read_documents, text_parts
 
 PIECES = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
@@ -169,16 +169,12 @@ class BytePairCodec:
         return self.string_bytes[places].tobytes().decode("utf-8", "replace")
 
 
-_codecs: dict[int, BytePairCodec] = {}
-
-
 def codec_for(tokenizer: str) -> BytePairCodec:
-    """The codec of a tokenizer, kept for the next task of the same worker."""
-    key = hash(tokenizer)
-    if key not in _codecs:
-        _codecs.clear()
-        _codecs[key] = BytePairCodec(tokenizer)
-    return _codecs[key]
+    """The codec of a tokenizer, kept for the stage's next task in the same worker."""
+    kept, key = kept_for_stage(), ("codec", hash(tokenizer))
+    if key not in kept:
+        kept[key] = BytePairCodec(tokenizer)
+    return kept[key]
 
 
 def tokenizer_file(path: str | None = None, name: str = "byte_bpe_50k.json") -> str:

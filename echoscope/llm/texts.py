@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, np.uint64)
 _LOWERED_VALUES = _BYTE_VALUES[_LOWER]
 _powers: dict[str, np.ndarray] = {}
+_kept: dict[int, dict] = {}
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,6 +42,20 @@ def held_out_rows(column: str, folds: int, fold: int):
     return F.crc32(F.col(column).cast("string")) % folds == fold
 
 
+def kept_for_stage() -> dict:
+    """What the tasks of one stage keep for each other in a worker.
+
+    Workers outlive stages; the first task of another stage drops it, so that it takes no memory from
+    later work.
+    """
+    context = TaskContext.get()
+    stage = context.stageId() if context else -1
+    if stage not in _kept:
+        _kept.clear()
+        _kept[stage] = {}
+    return _kept[stage]
+
+
 def text_parts(
     batches: Iterator[pa.RecordBatch], column: str = "text", part_bytes: int = PART_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -47,6 +63,7 @@ def text_parts(
 
     A null text counts as empty. A batch without rows yields nothing.
     """
+    kept_for_stage()
     for batch in batches:
         texts = pc.fill_null(batch.column(column), "").cast(pa.large_string())
         raw = texts.buffers()
