@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from echoscope.operators import engagement, feed, merges, network, quality, reach, scoring, selection, sketches
+from echoscope.operators import amplification, engagement, feed, merges, network, quality, reach, scoring, selection, sketches
 from echoscope.plans import detector
 from echoscope.streaming import jobs as streams
 from echoscope.runs import DEFAULT_AS_OF, DEFAULT_KEYWORD, TopicWindow
@@ -396,6 +396,26 @@ def keyword_cooccurrence(spark, graph_dir):
     return network.keyword_cooccurrence(g.post_definitions, g.definitions)
 
 
+def coordinated_retweeters(spark, graph_dir, window_minutes: int = 10, min_shared: int = 2):
+    """Pairs of accounts that repeatedly retweet the same originals within minutes of each other."""
+    g = _graph(spark, graph_dir)
+    return amplification.coordinated_retweeters(g.posts, g.post_retweets, window_minutes, min_shared)
+
+
+def keyword_burst_detection(spark, graph_dir, z: float = 3.0):
+    """Hourly posts of every topic, and whether they stand out from the topic's week before."""
+    g = _graph(spark, graph_dir)
+    return amplification.keyword_bursts(g.posts, g.post_definitions, g.definitions, z)
+
+
+def distinct_audience_reach(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """Different followers of the author and retweeters of each retweeted keyword original."""
+    follows = read_table(spark, graph_dir, "account_follows")
+    return amplification.distinct_audience_reach(
+        _graph(spark, graph_dir), follows, _window(keyword, as_of, days)
+    )
+
+
 def approx_keyword_audience(spark, graph_dir):
     """Estimated distinct authors per topic, from sketches."""
     g = _graph(spark, graph_dir)

@@ -298,3 +298,33 @@ SELECT l.definition_id, date_trunc('hour', c.ts) AS window_start, count(*) AS n_
 FROM counted c JOIN (SELECT DISTINCT post_id, definition_id FROM post_definitions) l USING (post_id)
 GROUP BY 1, 2
 """
+
+COORDINATED_RETWEETERS_SQL = f"""
+WITH p AS (SELECT post_id, account_id, {valid_time_sql('created_at')} AS ts FROM posts WHERE account_id IS NOT NULL),
+s AS (SELECT DISTINCT l.original_id, p.account_id, p.ts FROM post_retweets l JOIN p ON p.post_id = l.retweet_id
+      WHERE p.ts IS NOT NULL)
+SELECT a.account_id AS account_a, b.account_id AS account_b, count(DISTINCT a.original_id) AS n_shared
+FROM s a JOIN s b ON a.original_id = b.original_id AND a.account_id < b.account_id
+WHERE abs(epoch_us(a.ts) - epoch_us(b.ts)) <= 600000000
+GROUP BY 1, 2 HAVING count(DISTINCT a.original_id) >= 2
+"""
+
+KEYWORD_BURSTS_SQL = f"""
+WITH p AS (SELECT post_id, date_trunc('hour', {valid_time_sql('created_at')}) AS hour_start FROM posts),
+c AS (
+  SELECT d.definition_id, p.hour_start, d.value, count(DISTINCT p.post_id) AS n_posts
+  FROM p JOIN post_definitions l USING (post_id) JOIN definitions d USING (definition_id)
+  WHERE p.hour_start IS NOT NULL GROUP BY ALL
+), b AS (
+  SELECT c.*, c.hour_start >= (SELECT min(hour_start) FROM p) + INTERVAL 168 HOUR AS full_week,
+         coalesce(sum(n_posts) OVER w, 0) / 168 AS mean, coalesce(sum(n_posts * n_posts) OVER w, 0) / 168 AS mean_square
+  FROM c WINDOW w AS (PARTITION BY definition_id ORDER BY hour_start
+                      RANGE BETWEEN INTERVAL 168 HOUR PRECEDING AND INTERVAL 1 HOUR PRECEDING)
+), s AS (
+  SELECT *, sqrt(greatest(mean_square - mean * mean, 0)) AS spread FROM b
+)
+SELECT definition_id, hour_start, value, n_posts, CASE WHEN full_week THEN mean END AS mean_posts,
+       CASE WHEN full_week THEN spread END AS deviation,
+       full_week AND n_posts > mean + 3 * greatest(spread, 1) AS is_burst
+FROM s
+"""

@@ -225,6 +225,17 @@ JOIN posts rp ON rp.post_id = k.retweet_id
 JOIN accounts ra ON ra.account_id = rp.account_id
 """
 
+DISTINCT_AUDIENCE_REACH_SQL = PIPELINE_CTES + """
+, spreaders AS (
+  SELECT original_id, account_id, account_id AS followed_id FROM edges
+  UNION SELECT original_id, account_id, retweeter_id FROM edges
+)
+SELECT s.original_id, s.account_id, count(DISTINCT s.followed_id) AS n_spreaders,
+       count(DISTINCT (f.follower_id, f.followed_id)) FILTER (WHERE f.follower_id IS NOT NULL) AS n_follows,
+       count(DISTINCT f.follower_id) AS distinct_audience
+FROM spreaders s LEFT JOIN account_follows f USING (followed_id) GROUP BY 1, 2
+"""
+
 POST_REACH_SQL = PIPELINE_CTES + "SELECT * FROM post_reach"
 
 RETWEET_EDGE_LISTING_SQL = PIPELINE_CTES + """

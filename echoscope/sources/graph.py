@@ -76,6 +76,13 @@ POST_RETWEETS_SCHEMA = T.StructType(
     ]
 )
 
+ACCOUNT_FOLLOWS_SCHEMA = T.StructType(
+    [
+        T.StructField("follower_id", T.LongType()),
+        T.StructField("followed_id", T.LongType()),
+    ]
+)
+
 ACCOUNT_UPDATES_SCHEMA = T.StructType(
     [
         T.StructField("account_id", T.LongType()),
@@ -108,6 +115,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "definitions": DEFINITIONS_SCHEMA,
     "post_definitions": POST_DEFINITIONS_SCHEMA,
     "post_retweets": POST_RETWEETS_SCHEMA,
+    "account_follows": ACCOUNT_FOLLOWS_SCHEMA,
     "account_updates": ACCOUNT_UPDATES_SCHEMA,
     "post_counters": POST_COUNTERS_SCHEMA,
 }

@@ -15,6 +15,7 @@ TABLES = [
     "definitions",
     "post_definitions",
     "post_retweets",
+    "account_follows",
     "account_updates",
     "post_counters",
 ]

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from echoscope.operators import analysis_sql as sql
-from echoscope.operators import merges, network, quality, selection
+from echoscope.operators import amplification, merges, network, quality, selection
 from echoscope.sources.graph import read_graph
 from sqlcheck import assert_same_rows
 
@@ -35,6 +35,14 @@ QUERIES = {
         lambda g: network.keyword_cooccurrence(g.post_definitions, g.definitions),
         sql.KEYWORD_COOCCURRENCE_SQL,
     ),
+    "coordinated_retweeters": (
+        lambda g: amplification.coordinated_retweeters(g.posts, g.post_retweets),
+        sql.COORDINATED_RETWEETERS_SQL,
+    ),
+    "keyword_bursts": (
+        lambda g: amplification.keyword_bursts(g.posts, g.post_definitions, g.definitions),
+        sql.KEYWORD_BURSTS_SQL,
+    ),
     "daily_top_retweeted": (
         lambda g: network.daily_top_retweeted(g.posts, g.post_retweets),
         sql.DAILY_TOP_RETWEETED_SQL,

@@ -7,9 +7,9 @@ import os
 import pytest
 
 from echoscope.operators import detector_sql as sql
-from echoscope.operators import engagement, feed, reach, scoring, selection
+from echoscope.operators import amplification, engagement, feed, reach, scoring, selection
 from echoscope.runs import TopicWindow
-from echoscope.sources.graph import read_graph
+from echoscope.sources.graph import read_graph, read_table
 from sqlcheck import assert_same_rows
 
 QUERIES = {
@@ -78,6 +78,15 @@ def test_matches_reference_sql(graphs, data_root, name, tables, keyword, days):
     assert_same_rows(build(graphs[tables], window), expected, os.path.join(data_root, tables))
 
 
+@pytest.mark.parametrize("tables,keyword,days", RUNS)
+def test_distinct_audience_matches_reference_sql(spark, graphs, data_root, tables, keyword, days):
+    folder = os.path.join(data_root, tables)
+    follows = read_table(spark, folder, "account_follows")
+    found = amplification.distinct_audience_reach(graphs[tables], follows, TopicWindow(keyword=keyword, days=days))
+    expected = sql.for_run(sql.DISTINCT_AUDIENCE_REACH_SQL, keyword=keyword, days=days)
+    assert_same_rows(found, expected, folder)
+
+
 FEED_QUERIES = ["classified_accounts", "score_summary", "influencer_ranking", "interactive_ranking", "ranked_feed", "ranked_feed_unswapped"]
 
 
