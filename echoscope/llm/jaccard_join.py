@@ -27,6 +27,7 @@ from echoscope.llm.tallies import TABLE_SCHEMA, sum_tables, table_slices
 from echoscope.llm.texts import read_documents, scramble, text_parts
 from echoscope.operators.components import connected_components, stored
 
+PART_BYTES = 500_000  # of text at once: a word becomes several 8-byte numbers
 CELLS = 1 << 20
 FILTER_CELLS = 1 << 22
 SPREAD = 256  # parts that a set is counted in
@@ -42,7 +43,7 @@ def shingle_levels(texts: DataFrame, width: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(CELLS, np.int64)
-        for _, data, offsets in text_parts(batches):
+        for _, data, offsets in text_parts(batches, part_bytes=PART_BYTES):
             sets = shingle_sets(data, offsets, width)
             cells += np.bincount(np.concatenate(sets) & np.uint64(CELLS - 1), minlength=CELLS)
         yield from table_slices(np.minimum(cells, 2**31 - 1).astype(np.int32))
@@ -88,7 +89,7 @@ def profile_texts(texts: DataFrame, levels: np.ndarray, width: int, percent: int
     shared = texts.sparkSession.sparkContext.broadcast(levels)
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_parts(batches):
+        for part, data, offsets in text_parts(batches, part_bytes=PART_BYTES):
             keys, groups, prefixes, spreads = [], [], [], []
             sets = shingle_sets(data, offsets, width)
             for own in sets:
@@ -151,7 +152,7 @@ def linked_pairs(
             ids = batch.column("doc_id").cast(pa.int64())
             passed = passing.value[_id_cells(ids.fill_null(0).to_numpy(zero_copy_only=False)) >> 3]
             batch = batch.filter(pa.array(passed & ids.is_valid().to_numpy(zero_copy_only=False)))
-            for part, data, offsets in text_parts([batch]):
+            for part, data, offsets in text_parts([batch], part_bytes=PART_BYTES):
                 sets = [own.tobytes() for own in shingle_sets(data, offsets, width)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").cast(pa.int64()), pa.array(sets, pa.binary())],
