@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -119,6 +120,19 @@ def test_benchmark_items_are_found_word_for_word_and_reworded(spark, texts, no_t
     assert find_leaks(texts, benchmark.limit(0)).count() == 0
 
 
+def test_every_copied_item_of_a_large_benchmark_is_found(spark):
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(20000)]
+    items = [(k, " ".join(rng.choices(vocabulary, k=40))) for k in range(3000)]
+    around = [" ".join(rng.choices(vocabulary, k=60)) for _ in range(100)]
+    docs = [(k, f"{text} {items[30 * k][1]} {text}") for k, text in enumerate(around)]
+    found = find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string"),
+    )
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, 30 * k) for k in range(100)}
+
+
 def test_common_subsequence():
     assert common_subsequence([1, 2, 3, 2, 4], [2, 9, 3, 4, 2]) == 3
     assert common_subsequence([1, 1, 1], [1, 1]) == 2
