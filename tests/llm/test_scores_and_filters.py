@@ -133,6 +133,22 @@ def test_every_copied_item_of_a_large_benchmark_is_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, 30 * k) for k in range(100)}
 
 
+@pytest.mark.parametrize("every", [1, 3])
+def test_an_item_in_many_documents_is_found_in_all_of_them(spark, every):
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(5000)]
+    items = [(k, " ".join(rng.choices(vocabulary, k=24))) for k in range(100)]
+    docs = [
+        (k, " ".join([*rng.choices(vocabulary, k=60), items[7][1] if k % every == 0 else "", *rng.choices(vocabulary, k=60)]))
+        for k in range(300)
+    ]
+    found = find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string"),
+    )
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, 7) for k in range(0, 300, every)}
+
+
 def test_common_subsequence():
     assert common_subsequence([1, 2, 3, 2, 4], [2, 9, 3, 4, 2]) == 3
     assert common_subsequence([1, 1, 1], [1, 1]) == 2
