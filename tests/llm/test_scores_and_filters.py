@@ -149,6 +149,19 @@ def test_an_item_in_many_documents_is_found_in_all_of_them(spark, every):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(k, 7) for k in range(0, 300, every)}
 
 
+def test_items_longer_than_any_window_are_found(spark):
+    rng = random.Random(7)
+    vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(5000)]
+    items = [(n, " ".join(rng.choices(vocabulary, k=n))) for n in (128, 129, 800, 3000)]
+    docs = [(n, " ".join([*rng.choices(vocabulary, k=200), text, *rng.choices(vocabulary, k=200)])) for n, text in items]
+    docs += [(k, " ".join(rng.choices(vocabulary, k=500))) for k in range(20)]
+    found = find_leaks(
+        spark.createDataFrame(docs, "doc_id long, text string"),
+        spark.createDataFrame(items, "item_id long, text string"),
+    )
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(n, n) for n, _ in items}
+
+
 def test_common_subsequence():
     assert common_subsequence([1, 2, 3, 2, 4], [2, 9, 3, 4, 2]) == 3
     assert common_subsequence([1, 1, 1], [1, 1]) == 2
