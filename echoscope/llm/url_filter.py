@@ -2,7 +2,7 @@
 
 A rule is ``host/path``, with the verdict for that host, its subdomains and all paths that start
 with the rule's path; the longest rule that fits decides. An address without a rule is judged by
-its words: one automaton (Aho-Corasick) finds every strict and soft term in a single pass, a hit
+its words, those after ``?`` and ``#`` too: one automaton (Aho-Corasick) finds every strict and soft term in a single pass, a hit
 counts only where no letter or digit touches it, and the address is blocked on one strict term
 or on several distinct soft ones.
 """
@@ -10,6 +10,7 @@ or on several distinct soft ones.
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import unquote
 
 import ahocorasick
 import pyarrow as pa
@@ -28,7 +29,7 @@ RULES = {
 STRICT_TERMS = ("porn", "xxx", "hentai", "casino", "escort", "escorts", "viagra", "cialis", "warez")
 SOFT_TERMS = (
     "adult", "bet", "bonus", "cam", "cams", "cheap", "dating", "free", "hot", "jackpot", "loan",
-    "pills", "poker", "sex", "slots", "torrent", "win", "x",
+    "pills", "poker", "sex", "slots", "torrent", "win", "x-rated",
 )
 
 SCHEMA = "host string, path string, rule string, verdict string, strict_hits int, soft_hits int"
@@ -65,8 +66,8 @@ def build_vocabulary(strict: Sequence[str], soft: Sequence[str]) -> ahocorasick.
 
 
 def vocabulary_hits(url: str, automaton: ahocorasick.Automaton) -> tuple[int, int]:
-    """Numbers of distinct strict and soft terms that stand alone in the address."""
-    text = url.lower()
+    """Numbers of distinct strict and soft terms that stand alone in the address, %-codes decoded."""
+    text = unquote(url).lower()
     found = set()
     for end, (term, is_strict) in automaton.iter(text):
         start = end - len(term) + 1
@@ -88,8 +89,7 @@ def judge_urls(
     """One verdict per row: the key, host, path, deciding rule and verdict, with term counts.
 
     Only the key and the address are read, so other columns may have any name. A null address or
-    one without ``://`` has an empty host and path and no rule; the words of all of it are judged,
-    else those of the host and path. A null or empty address is allowed. Repeated rows are judged one by one. Rules must end in a slash.
+    one without ``://`` has an empty host and path and no rule; its words are judged all the same. A null or empty address is allowed. Repeated rows are judged one by one. Rules must end in a slash.
     """
     for rule in rules:
         if not rule.endswith("/"):
@@ -103,7 +103,7 @@ def judge_urls(
             for address in batch.column(1).to_pylist():
                 host, path = split_url(address)
                 rule = matching_rule(host, path, rules)
-                n_strict, n_soft = vocabulary_hits(host + path or address or "", automaton)
+                n_strict, n_soft = vocabulary_hits(address or "", automaton)
                 by_words = BLOCK if n_strict or n_soft >= soft_limit else ALLOW
                 rows.append((host, path, rule, rules.get(rule, by_words), n_strict, n_soft))
             columns = zip(*rows, strict=True) if rows else [[]] * 6

@@ -31,6 +31,10 @@ def test_urls_follow_the_longest_rule_and_then_the_vocabulary(spark):
         "https://casinos.org/": ("casinos.org", "/", None, "allow"),
         "https://cheap.org/a": ("cheap.org", "/a", None, "allow"),
         "https://cheap-pills.org/a": ("cheap-pills.org", "/a", None, "block"),
+        "http://site.org/search?q=porn": ("site.org", "/search", None, "block"),
+        "http://site.org/search?q=free%20porn": ("site.org", "/search", None, "block"),
+        "http://site.org/#casino": ("site.org", "/", None, "block"),
+        "http://free.org/a?page=2&ref=x": ("free.org", "/a", None, "allow"),
         "x.com#frag": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
