@@ -3,7 +3,8 @@
 Each text is described by a few counts. Texts of one language and source form a group, and their
 typical counts are estimated by the minimum covariance determinant: the mean and covariance of
 the three quarters of the group that lie closest together, found by concentration steps. A text
-far from its group by Mahalanobis distance is rejected. Extreme texts can't hide by inflating the
+far from its group by Mahalanobis distance is rejected. A group of few texts tells too little: its
+texts are judged among all of their language, or among all texts if those are few too. Extreme texts can't hide by inflating the
 estimates, because they are not in the subset that makes them.
 
 Everything is a DataFrame expression.
@@ -149,6 +150,21 @@ def _join_groups(rows: DataFrame, groups: DataFrame, group: list[str]) -> DataFr
     return rows.join(right, same, "left").drop(*(f"of_{c}" for c in group))
 
 
+def _with_wider_groups(rows: DataFrame, group: list[str], *others: str) -> DataFrame:
+    """Each row once for its group and once for each wider one, which has fewer of the columns.
+
+    ``n_named`` is the number of columns that make the group; the others are null.
+    """
+    levels = [
+        F.struct(
+            F.lit(n).alias("n_named"),
+            *((F.col(c) if i < n else F.lit(None).cast(rows.schema[c].dataType)).alias(c) for i, c in enumerate(group)),
+        )
+        for n in range(len(group) + 1)
+    ]
+    return rows.select(F.explode(F.array(*levels)).alias("wider"), *others).select("wider.*", *others)
+
+
 def _kept(spark: SparkSession, rows: DataFrame, label: str) -> DataFrame:
     folder = fresh_folder(spark, label)
     rows.write.parquet(folder)
@@ -160,15 +176,16 @@ def judge_texts(
 ) -> DataFrame:
     """Add ``base_failed``, ``distance`` (squared) and ``kept`` to rows of :func:`text_statistics`.
 
-    Texts that fail the base rules don't take part in the estimates and are not kept. Groups with
-    fewer than ``MIN_GROUP`` other texts tell too little: those texts are kept, with a null
-    distance. Only texts with more symbols or repetition than usual, or with unusual word lengths,
+    Texts that fail the base rules don't take part in the estimates and are not kept. Texts of
+    groups with fewer than ``MIN_GROUP`` others are judged by the group without its last column, and
+    so on up to all texts; ``distance`` is null only if every text fails the base rules. Only texts with more symbols or repetition than usual, or with unusual word lengths,
     can be far out; a text of any length can be close.
     """
     spark, group = statistics.sparkSession, list(group)
     rows = _with_features(statistics.withColumn("base_failed", base_rules()))
     rows = _kept(spark, rows, "text-statistics")
-    judged = rows.where(~F.col("base_failed")).select(*group, *FEATURES)
+    own, group = group, ["n_named", *group]
+    judged = _with_wider_groups(rows.where(~F.col("base_failed")), own, *FEATURES)
 
     estimates = _kept(spark, _estimate(judged, group), "estimates")
     for _ in range(STEPS):
@@ -184,9 +201,17 @@ def judge_texts(
         F.count("*").alias("n_group"),
     )
     estimates = _kept(spark, _join_groups(estimates, widths, group), "estimates")
-    found = _join_groups(rows, estimates, group).withColumn(
-        "distance", F.when(F.col("n_group") >= MIN_GROUP, _squared_distance() / F.col("width"))
+    # Each group takes the estimate of the narrowest one around it that is large enough.
+    names = {f"own_{c}": F.col(c) for c in own}
+    groups = _with_wider_groups(rows.select(*own).distinct().withColumns(names), own, *names)
+    large = estimates.where((F.col("n_group") >= MIN_GROUP) | (F.col("n_named") == 0))
+    values = [c for c in estimates.columns if c not in group]
+    chosen = _join_groups(groups, large, group).where("n_group is not null").groupBy(*names).agg(
+        F.max_by(F.struct(*values), "n_named").alias("estimate")
     )
+    chosen = chosen.select(*(F.col(f"own_{c}").alias(c) for c in own), "estimate.*")
+    found = _join_groups(rows, _kept(spark, chosen, "estimates"), own)
+    found = found.withColumn("distance", _squared_distance() / F.col("width"))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)
     return found.select(*statistics.columns, "base_failed", "distance", kept.alias("kept"))
 

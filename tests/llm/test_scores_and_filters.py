@@ -72,6 +72,17 @@ def test_outliers_are_rejected_within_their_group(spark):
     assert all(r.kept == (r.doc_id < 1000) for r in found)
 
 
+def test_texts_of_small_groups_are_judged_among_wider_ones(spark):
+    # Made-up counts: 100 sources of two usual texts each, and three texts full of symbols: one in a
+    # small source, one in a language of its own, one without either.
+    usual = [(k, "en", f"s{k // 2}", 100 + k, 500 + 5 * k + k % 40, 0, 0, k % 4) for k in range(200)]
+    odd = [(1000 + k, lang, source, 100, 500, 300, 0, 0) for k, (lang, source) in enumerate([("en", "s1"), ("fr", "s1"), (None, None)])]
+    columns = ["doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    found = judge_texts(spark.createDataFrame(usual + odd, columns)).collect()
+    assert len(found) == 203
+    assert all(r.distance is not None and r.kept == (r.doc_id < 1000) for r in found)
+
+
 def test_languages_of_held_out_documents(spark, data_root, texts, no_texts, rows):
     folder = os.path.join(data_root, "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
