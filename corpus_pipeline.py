@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from echoscope.llm.bpe import encode_texts, tokenizer_file
 from echoscope.llm.decontamination import find_leaks
 from echoscope.llm.jaccard_join import near_duplicates
-from echoscope.llm.language_id import UNKNOWN, identify
+from echoscope.llm.language_id import learn_profiles, predict_languages
 from echoscope.llm.repeat_removal import remove_repeats
 from echoscope.operators.components import stored
 
@@ -29,9 +29,14 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text in any language that the documents teach."""
-    found = identify(docs.select("doc_id", "text", "lang"), F.lit(False))
-    return _without(docs, found.where(F.col("lang_pred") == UNKNOWN))
+    """Drop documents that have nothing in common with any language that the documents teach.
+
+    If they teach none, all documents are kept.
+    """
+    profiles = learn_profiles(docs.select("text", "lang"))
+    if not profiles:
+        return docs
+    return _without(docs, predict_languages(docs, profiles).where("score = 0"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -48,6 +48,15 @@ def test_piece_counts_match_greedy_search(texts, no_texts, rows):
     assert count_text_pieces(no_texts, tokenizer_file()).count() == 0
 
 
+def test_texts_in_unknown_scripts_are_dropped(spark, scratch):
+    rows = [(1, "plain words in a known language", "en"), (2, "Привет мир", None), (3, "12 34", None), (4, "known words", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, scratch)
+    assert {r.doc_id for r in kept.collect()} == {1, 4}
+    unnamed = docs.where("lang is null")
+    assert corpus_pipeline.keep_known_languages(spark, unnamed, scratch).count() == 3
+
+
 def test_pipeline_stages_keep_columns_and_handle_odd_rows(spark, texts, no_texts, scratch):
     item = "an item that no document has with enough words to count as one"
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
