@@ -110,34 +110,41 @@ def daily_backfill(
 ) -> DataFrame:
     """Score every UTC midnight from ``first`` through ``last`` into a day-partitioned table.
 
-    Days already written are skipped unless ``recompute``; the missing days are computed
+    Days already finished are skipped unless ``recompute``; the missing days are computed
     together and written with dynamic partition overwrite, so rerunning a day replaces only
-    that day's partition and nothing else in the folder is removed. Each computed day also gets
-    a row without an account: it marks a day without scores as done, and replaces older rows.
+    that day's partition and nothing else in the folder is removed. A day without scores gets an
+    empty partition. Finished days are listed in a table beside the scores (``<out_path>-days``),
+    written after them, so a stopped job computes again what it had not listed.
     """
     plan = daily_plan(keyword, first, last)
     wanted = list(plan.as_of)
-    existing = read_parquet_if_exists(spark, out_path, BACKFILL_SCHEMA)
-    if existing is not None and not recompute:
-        done = {row.run_day for row in existing.select("run_day").distinct().collect()}
+    out_path = out_path.rstrip("/")
+    finished = read_parquet_if_exists(spark, f"{out_path}-days", "run_day date")
+    if finished is not None and not recompute:
+        done = {row.run_day for row in finished.distinct().collect()}
         wanted = [t for t in wanted if t.date() not in done]
     if wanted:
         todo = RunPlan(keywords=(keyword,), as_of=tuple(wanted), days=plan.days)
-        scores = daily_scores(graph, todo)
-        marks = spark.createDataFrame([(t,) for t in wanted], "as_of timestamp")
-        scores = scores.unionByName(marks, allowMissingColumns=True).withColumn("run_day", utc_date("as_of"))
+        scores = daily_scores(graph, todo).withColumn("run_day", utc_date("as_of")).checkpoint()
         (
             scores.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("run_day")
             .parquet(out_path)
         )
+        scored = {row.run_day for row in scores.select("run_day").distinct().collect()}
+        days = [t.date() for t in wanted]
+        for day in days:
+            if day not in scored:
+                scores.where("false").drop("run_day").write.mode("overwrite").parquet(f"{out_path}/run_day={day}")
+        spark.createDataFrame([(d,) for d in days], "run_day date").coalesce(1).write.mode("append").parquet(
+            f"{out_path}-days"
+        )
     first_day, last_day = as_utc(first).date(), as_utc(last).date()
     return (
         spark.read.schema(BACKFILL_SCHEMA)
         .parquet(out_path)
         .where(F.col("run_day").between(F.lit(first_day), F.lit(last_day)))
-        .where(F.col("account_id").isNotNull())
         .select(*BACKFILL_COLS)
     )
 
