@@ -14,16 +14,22 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from echoscope.operators import amplification, engagement, feed, merges, network, quality, reach, scoring, selection, sketches
-from echoscope.plans import detector
+from echoscope.operators import (
+    amplification, campaign, circles, cores, engagement, feed, merges, network, quality, reach,
+    scoring, selection, sketches, spread,
+)
+from echoscope.plans import backtest, detector
+from echoscope.streaming import alerts
 from echoscope.streaming import jobs as streams
-from echoscope.runs import DEFAULT_AS_OF, DEFAULT_KEYWORD, TopicWindow
+from echoscope.streaming import post_reach as live_reach
+from echoscope.runs import DEFAULT_AS_OF, DEFAULT_KEYWORD, TopicWindow, daily_plan
 from echoscope.session import fresh_folder, replace_table
 from echoscope.sources import reports
 from echoscope.sources.graph import read_graph, read_table
 
 BACKFILL_FIRST = datetime(2026, 11, 2, tzinfo=timezone.utc)
 BACKFILL_LAST = datetime(2026, 12, 1, tzinfo=timezone.utc)
+BACKTEST_LAST = datetime(2026, 11, 30, tzinfo=timezone.utc)
 CHANGES_FIRST = datetime(2026, 11, 3, tzinfo=timezone.utc)
 
 
@@ -332,6 +338,14 @@ def class_stability(
     return detector.class_stability(daily)
 
 
+def classification_backtest(
+    spark, graph_dir, keyword=DEFAULT_KEYWORD, first: datetime = BACKFILL_FIRST, last: datetime = BACKTEST_LAST
+):
+    """Retweets that the accounts of each class drew in the day after each daily run."""
+    found = backtest.classification_backtest(_graph(spark, graph_dir), daily_plan(keyword, first, last))
+    return found.drop("keyword")
+
+
 def scoring_on_refreshed_data(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
     """The detector on the graph refreshed with captures taken before as_of."""
     graph = _graph(spark, graph_dir, with_captures=True)
@@ -384,6 +398,36 @@ def retweet_communities(spark, graph_dir):
     return network.retweet_communities(g.posts, g.post_retweets)
 
 
+def modularity_communities(spark, graph_dir):
+    """Circles of accounts that mostly retweet each other, inside the connected groups."""
+    g = _graph(spark, graph_dir)
+    return circles.modularity_communities(circles.weighted_pairs(g.posts, g.post_retweets))
+
+
+def retweet_core_numbers(spark, graph_dir):
+    """How deep each account sits in the core of the retweet graph."""
+    g = _graph(spark, graph_dir)
+    return cores.core_numbers(cores.neighbour_pairs(g.posts, g.post_retweets))
+
+
+def retweet_clustering(spark, graph_dir):
+    """How far the accounts around each account also retweet one another."""
+    g = _graph(spark, graph_dir)
+    return cores.triangle_counts(cores.neighbour_pairs(g.posts, g.post_retweets))
+
+
+def retweet_step_audience(spark, graph_dir, steps: int = 3):
+    """Estimated accounts that each account influences within one, two and more steps of retweeting."""
+    g = _graph(spark, graph_dir)
+    return spread.step_audience(g.posts, g.post_retweets, steps)
+
+
+def cascade_virality(spark, graph_dir):
+    """Mean distance between a cascade's posts: low for broadcasts, high for chains."""
+    g = _graph(spark, graph_dir)
+    return spread.cascade_virality(network.retweet_cascade_roots(g.posts, g.post_retweets), g.post_retweets)
+
+
 def daily_top_retweeted(spark, graph_dir, k: int = 10):
     """Each day's most retweeted originals."""
     g = _graph(spark, graph_dir)
@@ -416,6 +460,16 @@ def distinct_audience_reach(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEF
     )
 
 
+def campaign_account_selection(
+    spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=30, budget: int = 20
+):
+    """Accounts whose followers together cover the most people, each picked for the new ones it adds."""
+    follows = read_table(spark, graph_dir, "account_follows")
+    return campaign.campaign_accounts(
+        _graph(spark, graph_dir), follows, _window(keyword, as_of, days), budget
+    )
+
+
 def approx_keyword_audience(spark, graph_dir):
     """Estimated distinct authors per topic, from sketches."""
     g = _graph(spark, graph_dir)
@@ -561,6 +615,30 @@ def stream_live_ranked_feed(
     return streams.read_live_feed(spark, f"{folder}/feed")
 
 
+def stream_post_reach(
+    spark, graph_dir, out_folder: str | None = None, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1
+):
+    """Stream posts into running audiences of the keyword's originals; return the current ones."""
+    folder = _stream_folder(spark, out_folder, "stream-reach")
+    source = streams.StreamSource.for_table(spark, graph_dir, "posts")
+    live_reach.maintain_post_reach(
+        spark, source, _graph(spark, graph_dir), f"{folder}/reach", f"{folder}/checkpoint", _window(keyword, as_of, days)
+    )
+    return live_reach.read_post_reach(spark, f"{folder}/reach")
+
+
+def feed_change_alerts(
+    spark, graph_dir, out_folder: str | None = None, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1
+):
+    """Stream posts and log which accounts each hour's arrivals moved in the feed; return the alerts."""
+    folder = _stream_folder(spark, out_folder, "feed-alerts")
+    source = streams.StreamSource.for_table(spark, graph_dir, "posts")
+    alerts.feed_change_alerts(
+        spark, source, _graph(spark, graph_dir), folder, f"{folder}/checkpoint", _window(keyword, as_of, days)
+    )
+    return alerts.read_alerts(spark, folder)
+
+
 # Learned models --------------------------------------------------------------------------
 
 

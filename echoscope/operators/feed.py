@@ -81,16 +81,22 @@ def interactive_ranking(graph: Graph, window: TopicWindow | None = None) -> Data
     return rank_class(score_summary(graph, window), INTERACTIVE)
 
 
-def rank_feed(summary: DataFrame) -> DataFrame:
-    """Influencers then interactive users, each by its class score; ``position`` last."""
-    rows = summary.where(F.col("activeType").isin(INFLUENCER, INTERACTIVE))
+def feed_rows(summary: DataFrame) -> DataFrame:
+    """The summary's classified accounts."""
+    return summary.where(F.col("activeType").isin(INFLUENCER, INTERACTIVE))
+
+
+def feed_order() -> list:
+    """The order of a feed: influencers then interactive users, each by its class score."""
     class_score = F.when(
         F.col("activeType") == INFLUENCER, F.col("rangeEffective")
     ).otherwise(F.col("rangeInteractive"))
-    ranked = with_positions(
-        rows, [F.col("activeType").asc(), class_score.desc(), F.col("accountId").asc()]
-    )
-    return ranked.select(*FEED_COLS, "position")
+    return [F.col("activeType").asc(), class_score.desc(), F.col("accountId").asc()]
+
+
+def rank_feed(summary: DataFrame) -> DataFrame:
+    """Influencers then interactive users, each by its class score; ``position`` last."""
+    return with_positions(feed_rows(summary), feed_order()).select(*FEED_COLS, "position")
 
 
 def ranked_feed(graph: Graph, window: TopicWindow | None = None, swap_scores: bool = True) -> DataFrame:

@@ -40,6 +40,7 @@ from echoscope.sources.graph import (
     Graph,
 )
 from echoscope.streaming.changelog import batch_writer, latest_rows
+from echoscope.streaming.received import read_received, store_received
 
 
 @dataclass(frozen=True)
@@ -68,7 +69,8 @@ class StreamSource:
         return reader.parquet(self.folder)
 
 
-def _finish(writer, trigger_once: bool) -> StreamingQuery:
+def finish(writer, trigger_once: bool) -> StreamingQuery:
+    """Start a stream; with ``trigger_once``, process what is there and return when it has ended."""
     if trigger_once:
         writer = writer.trigger(availableNow=True)
     query = writer.start()
@@ -91,7 +93,7 @@ def ingest_posts(
         .outputMode("append")
         .option("path", table_path)
     )
-    return _finish(writer, trigger_once)
+    return finish(writer, trigger_once)
 
 
 def read_ingested_posts(spark: SparkSession, table_path: str) -> DataFrame:
@@ -130,7 +132,7 @@ def maintain_latest_counters(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(batch_writer(table_path))
     )
-    return _finish(writer, trigger_once)
+    return finish(writer, trigger_once)
 
 
 def read_latest_counters(spark: SparkSession, table_path: str) -> DataFrame:
@@ -228,7 +230,7 @@ def hourly_topic_counts(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(_hourly_writer(spark, folder, max_lateness_hours))
     )
-    return _finish(writer, trigger_once)
+    return finish(writer, trigger_once)
 
 
 def read_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -264,7 +266,7 @@ def maintain_profiles(
         .option("checkpointLocation", checkpoint)
         .foreachBatch(batch_writer(table_path))
     )
-    return _finish(writer, trigger_once)
+    return finish(writer, trigger_once)
 
 
 def read_profiles(spark: SparkSession, table_path: str, accounts: DataFrame) -> DataFrame:
@@ -305,22 +307,10 @@ def live_ranked_feed(
     published one.
     """
     window = window or TopicWindow()
-    typed_schema = load_posts(spark.createDataFrame([], POSTS_SCHEMA)).schema
 
     def rescore(batch: DataFrame, batch_id: int) -> None:
-        (
-            load_posts(batch)
-            .withColumn("batch_id", F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("created_day", "batch_id")
-            .parquet(received_path)
-        )
-        received = (
-            spark.read.schema(T.StructType([*typed_schema.fields, T.StructField("batch_id", T.LongType())]))
-            .parquet(received_path)
-            .drop("batch_id")
-        )
+        store_received(batch, batch_id, received_path)
+        received = read_received(spark, received_path).drop("batch_id")
         feed = ranked_feed(static.with_tables(posts=received), window)
         reports.write_feed_json(feed, feed_path)
 
@@ -329,7 +319,7 @@ def live_ranked_feed(
         .writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(rescore)
     )
-    return _finish(writer, trigger_once)
+    return finish(writer, trigger_once)
 
 
 def read_live_feed(spark: SparkSession, feed_path: str) -> DataFrame:
