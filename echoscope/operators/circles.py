@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from echoscope.operators.components import connected_components, stored
 from echoscope.operators.network import account_arcs
 
-LEAST_RISE = 1e-4  # of modularity, for another round
+LEAST_RISE = 0.01  # of modularity, as a share of it, for more rounds or another contraction
 MOST_PARTS = 8
 
 
@@ -87,7 +87,7 @@ def _settled(edges: DataFrame, turn: int) -> tuple[DataFrame, float, int]:
             groups, reached = moved, value
         else:
             parts *= 2
-        idle = idle + 1 if rise < LEAST_RISE else 0
+        idle = idle + 1 if rise < LEAST_RISE * abs(reached) else 0
         if idle == parts:
             break
     return groups, reached, turn
@@ -104,13 +104,15 @@ def modularity_communities(edges: DataFrame) -> DataFrame:
     members = stored(edges.select("a").union(edges.select("b")).distinct().select(F.col("a").alias("account_id"), F.col("a").alias("node")), "circle-members")
     while True:
         groups, value, turn = _settled(level, turn)
-        if value <= reached + LEAST_RISE:
+        if value <= reached:
             break
-        reached = value
+        last, reached = value < reached + LEAST_RISE * abs(reached), value
         members = stored(members.join(groups, "node").select("account_id", F.col("community").alias("node")), "circle-members")
         ends = level.join(groups.toDF("a", "x"), "a").join(groups.toDF("b", "y"), "b")
         level = ends.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.sum("weight").alias("weight"))
         level = stored(level, "circle-edges")
+        if last:
+            break
     inside = edges.join(members.toDF("a", "x"), "a").join(members.toDF("b", "y"), "b").where("x = y").select("a", "b")
     found = connected_components(inside.union(members.select("account_id", "account_id"))).toDF("account_id", "community_id")
     sizes = found.groupBy("community_id").agg(F.count(F.lit(1)).alias("community_size"))

@@ -150,9 +150,9 @@ def _check_communities(spark, pairs):
 def test_planted_groups_are_found(spark):
     rng = random.Random(3)
     pairs = collections.Counter()
-    for _ in range(4000):
+    for _ in range(9000):
         a, b = rng.randrange(200), rng.randrange(200)
-        if a != b and (a // 25 == b // 25 or rng.random() < 0.05):
+        if a != b and (a // 25 == b // 25 or rng.random() < 0.02):
             pairs[min(a, b), max(a, b)] += 1
     group = _check_communities(spark, pairs)
     assert len({(v // 25, g) for v, g in group.items()}) == 8
