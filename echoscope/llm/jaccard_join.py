@@ -1,10 +1,15 @@
 """Near-duplicate texts by the Jaccard similarity of their word shingles, exactly.
 
 Two sets that are similar enough share a member of their prefixes: the first few shingles of each,
-in one order for all texts that puts frequent shingles last. The join works on groups. Copies (equal
-sets) are one class; classes with the same prefix and size are one group. Group pairs that share a
-prefix shingle are filtered by size and by where the shingle stands, then expanded into members, whose
-whole sets are compared.
+in one order for all texts. Shingles that fewer distinct sets have come first, so most of a prefix meets
+nothing, and unrelated texts rarely meet at all. Only a share of all shingles, chosen by hash and a
+half larger than a prefix, is counted for this; the others follow in the order of their hashes. Those that
+stand out in a rough count of all texts, as in a family of thousands of near copies, come last, so that
+members with too many changes of their own don't meet in what they share.
+
+The join works on groups. Copies (equal sets) are one class; classes with the same prefix and size are
+one group. Group pairs that share a prefix shingle are filtered by size and by where the shingle
+stands, then expanded into members, whose whole sets are compared.
 
 What is asked for is which texts hang together, so the join first links every group to one leader
 among those it meets. In a family of thousands of near copies this connects nearly all of them
@@ -19,7 +24,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from echoscope.llm.shingles import shingle_sets
@@ -31,14 +36,15 @@ PART_BYTES = 500_000  # of text at once: a word becomes several 8-byte numbers
 CELLS = 1 << 20
 FILTER_CELLS = 1 << 22
 SPREAD = 256  # parts that a set is counted in
-PROFILE_SCHEMA = "doc_id long, n_shingles long, set_key binary, group_key long, prefix array<long>, spread binary"
+COUNTED_SHARE = 1.5  # of a prefix's share of all shingles
+PROFILE_SCHEMA = "doc_id long, n_shingles long, set_key binary, n_counted long, shingles array<long>, spread binary"
 
 
 def shingle_levels(texts: DataFrame, width: int) -> np.ndarray:
-    """How frequent the shingles of each hash cell are, in steps; 0 for usual cells.
+    """How far the shingles of each hash cell stand out by their number of texts, in steps; 0 if they don't.
 
-    A cell counts the texts with a shingle in it. The table has a fixed size, and only the order of
-    shingles depends on it, so a rare shingle in a busy cell costs time but loses no pair.
+    The table has a fixed size, and only the order of shingles depends on it, so a rare shingle in a
+    busy cell costs time but loses no pair.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,38 +91,73 @@ def possible_pairs(profiles: DataFrame, pairs: DataFrame, percent: int) -> DataF
 
 
 def profile_texts(texts: DataFrame, levels: np.ndarray, width: int, percent: int) -> DataFrame:
-    """Size, digest and prefix of each text's shingle set, and how many shingles fall in each part."""
+    """Size and digest of each text's shingle set, the shingles that can be in its prefix, and its spread.
+
+    These are the ``n_counted`` shingles below a limit that is the same for all texts, and those that
+    follow if the prefix is longer.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(levels)
+    limit = np.uint64(min(COUNTED_SHARE * (1 - percent / 100), 1) * (2**64 - 2**12))
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, data, offsets in text_parts(batches, part_bytes=PART_BYTES):
-            keys, groups, prefixes, spreads = [], [], [], []
             sets = shingle_sets(data, offsets, width)
+            counted, found = [], []
             for own in sets:
-                order = np.argsort(shared.value[own & np.uint64(CELLS - 1)], kind="stable")
-                size = len(own) - -(-percent * len(own) // 100) + 1 if len(own) else 0
-                prefix = own[order[:size]].view(np.int64)
-                keys.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
-                group = hashlib.blake2b(prefix.tobytes(), digest_size=8, key=str(len(own)).encode())
-                groups.append(int.from_bytes(group.digest(), "little", signed=True))
-                prefixes.append(prefix)
-                spreads.append(_spread(own))
-            ends = np.concatenate(([0], np.cumsum([len(x) for x in prefixes]))).astype(np.int32)
+                level = shared.value[own & np.uint64(CELLS - 1)].astype(np.int16)
+                level += (level > 0) | (own > limit)
+                counted.append(int(np.count_nonzero(level == 0)))
+                first = np.argsort(level, kind="stable")
+                found.append(own[first[: max(counted[-1], prefix_size(len(own), percent))]])
+            ends = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id").cast(pa.int64()),
                     np.array([len(x) for x in sets], np.int64),
-                    pa.array(keys, pa.binary()),
-                    np.array(groups, np.int64),
-                    pa.ListArray.from_arrays(ends, np.concatenate(prefixes)),
-                    pa.array(spreads, pa.binary()),
+                    pa.array([hashlib.blake2b(own.tobytes(), digest_size=16).digest() for own in sets], pa.binary()),
+                    np.array(counted, np.int64),
+                    pa.ListArray.from_arrays(ends, np.concatenate(found).view(np.int64)),
+                    pa.array([_spread(own) for own in sets], pa.binary()),
                 ],
-                ["doc_id", "n_shingles", "set_key", "group_key", "prefix", "spread"],
+                ["doc_id", "n_shingles", "set_key", "n_counted", "shingles", "spread"],
             )
 
     return texts.select("doc_id", "text").mapInArrow(profile, PROFILE_SCHEMA)
 
 
+def prefix_size(size: int, percent: int) -> int:
+    """How many first shingles two similar sets can't both have without a common one."""
+    return size - -(-percent * size // 100) + 1 if size else 0
+
+
+def prefix_rows(sets: DataFrame, percent: int) -> DataFrame:
+    """``(shingle, doc_id, n_shingles, place)`` for prefix shingles that several sets have.
+
+    ``place`` counts from 0 in the order of all texts. Shingles of a single set come before the others;
+    they need no rows.
+    """
+    rows = sets.select("doc_id", F.posexplode("shingles").alias("at", "shingle"))
+    counts = rows.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
+    met = rows.join(counts, "shingle").join(sets.select("doc_id", "n_shingles", "n_counted"), "doc_id")
+    # Shingles that were not counted keep their place among the hashes.
+    counted = F.col("at") < F.col("n_counted")
+    own = Window.partitionBy("doc_id", "n_shingles", "n_counted", counted)
+    rank = F.row_number().over(own.orderBy("n_sets", "at"))
+    alone = F.col("n_counted") - F.count("*").over(own)
+    place = F.when(counted, alone + rank - 1).otherwise(F.col("at"))
+    size = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
+    return met.select("shingle", "doc_id", "n_shingles", place.alias("place")).where(F.col("place") < size)
+
+
+def group_heads(rows: DataFrame, percent: int) -> DataFrame:
+    """``(doc_id, head)`` for sets whose whole prefix is in ``rows``: the first set with the same one."""
+    size = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100) + 1
+    prefixes = rows.groupBy("doc_id", "n_shingles").agg(F.array_sort(F.collect_list("shingle")).alias("prefix"))
+    keyed = prefixes.where(F.size("prefix") == size).select("doc_id", F.md5(F.to_json(F.struct("n_shingles", "prefix"))).alias("key"))
+    heads = keyed.groupBy("key").agg(F.min("doc_id").alias("head"))
+    return keyed.join(heads, "key").select("doc_id", "head")
+
+
 def _id_cells(ids: np.ndarray) -> np.ndarray:
     return (scramble(ids.astype(np.int64).view(np.uint64)) & np.uint64(FILTER_CELLS - 1)).astype(np.int64)
 
@@ -186,9 +227,8 @@ def _may_link(percent: int):
     return sizes_fit & (rest * (100 + percent) >= (n_a + n) * percent)
 
 
-def shared_shingles(groups: DataFrame) -> DataFrame:
-    """(shingle, head, n_shingles, place) for prefix shingles that two or more groups have."""
-    rows = groups.select("head", "n_shingles", F.posexplode("prefix").alias("place", "shingle"))
+def shared_shingles(rows: DataFrame) -> DataFrame:
+    """The rows ``(shingle, head, n_shingles, place)`` of shingles that two or more groups have."""
     met = rows.groupBy("shingle").agg(F.min("head").alias("low"), F.max("head").alias("high"))
     return rows.join(met.where("low < high").select("shingle"), "shingle")
 
@@ -234,12 +274,13 @@ def near_duplicates(texts: DataFrame, width: int = 5, percent: int = 80) -> Data
     profiles = stored(profile_texts(texts, shingle_levels(texts, width), width, percent), "text-profiles")
     full = profiles.where("n_shingles > 0 and doc_id is not null").drop("spread")
     classes = stored(full.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "set-classes")
-    members = full.drop("prefix").join(classes, ["set_key", "doc_id"], "left_semi")
-    heads = members.groupBy("group_key").agg(F.min("doc_id").alias("head"))
-    members = stored(members.join(heads, "group_key").select("doc_id", "head").distinct(), "group-members")
-    heads = members.where("doc_id = head").select("doc_id")
-    groups = full.join(heads, "doc_id", "left_semi").withColumnRenamed("doc_id", "head")
-    rows = stored(shared_shingles(groups), "shared-shingles")
+    sets = full.join(classes, ["set_key", "doc_id"], "left_semi").dropDuplicates(["doc_id", "set_key"])
+    rows = stored(prefix_rows(sets, percent), "prefix-shingles")
+    members = classes.select("doc_id").distinct().join(group_heads(rows, percent), "doc_id", "left")
+    members = stored(members.select("doc_id", F.coalesce("head", "doc_id").alias("head")), "group-members")
+    heads = members.where("doc_id = head").select("head")
+    rows = rows.withColumnRenamed("doc_id", "head").join(heads, "head", "left_semi")
+    rows = stored(shared_shingles(rows), "shared-shingles")
     within = members.where("doc_id > head").toDF("a", "b")
     links = stored(
         linked_pairs(texts, profiles, leader_pairs(rows, percent).union(within), width, percent),

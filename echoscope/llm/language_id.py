@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from echoscope.llm.tallies import Tally
-from echoscope.llm.texts import count_sorted, held_out_rows, scramble, text_parts
+from echoscope.llm.texts import count_sorted, held_out_rows, kept_for_stage, scramble, text_parts
 
 PROFILE_SIZE = 300
 UNKNOWN = "und"
@@ -29,14 +28,17 @@ _GRAM_MASK = np.uint64(2**40 - 1)
 Profiles = dict[str, tuple[np.ndarray, np.ndarray]]
 
 
-@cache
 def _letters() -> np.ndarray:
     """For each code point its lower-case letter, or 0 where it is no letter."""
+    kept = kept_for_stage()
+    if "letters" in kept:
+        return kept["letters"]
     table = np.zeros(0x110000, np.uint64)
     for code in range(0x110000):
         if (letter := chr(code)).isalpha():
             low = letter.lower()
             table[code] = ord(low) if len(low) == 1 else code
+    kept["letters"] = table
     return table
 
 

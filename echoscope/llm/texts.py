@@ -65,9 +65,12 @@ def text_parts(
     """
     kept_for_stage()
     for batch in batches:
-        texts = pc.fill_null(batch.column(column), "").cast(pa.large_string())
+        texts = batch.column(column)
+        if texts.null_count:
+            texts = pc.fill_null(texts, "")
         raw = texts.buffers()
-        ends = np.frombuffer(raw[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        ends = np.frombuffer(raw[1], np.int64 if pa.types.is_large_string(texts.type) else np.int32)
+        ends = ends[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
         data = np.frombuffer(raw[2], np.uint8) if raw[2] else np.zeros(0, np.uint8)
         first = 0
         while first < len(texts):
@@ -85,7 +88,7 @@ def powers(name: str, base: int, n: int) -> np.ndarray:
     """``base ** 0 .. base ** (n - 1)`` modulo 2**64, kept for the next part."""
     found = _powers.get(name)
     if found is None or len(found) < n:
-        size = 1 << max(21, int(n).bit_length())
+        size = 1 << max(16, int(n).bit_length())
         found = np.full(size, base % 2**64, np.uint64)
         found[0] = 1
         found = _powers[name] = np.cumprod(found, dtype=np.uint64)
