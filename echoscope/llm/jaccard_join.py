@@ -37,7 +37,7 @@ CELLS = 1 << 20
 FILTER_CELLS = 1 << 22
 SPREAD = 256  # parts that a set is counted in
 COUNTED_SHARE = 1.5  # of a prefix's share of all shingles
-PROFILE_SCHEMA = "doc_id long, n_shingles long, set_key binary, n_counted long, shingles array<long>, spread binary"
+PROFILE_SCHEMA = "doc_id long, n_shingles long, set_key binary, n_counted long, shingles array<long>, spread binary, parity array<long>"
 
 
 def shingle_levels(texts: DataFrame, width: int) -> np.ndarray:
@@ -69,6 +69,12 @@ def _spread_counts(spread: pa.Scalar) -> np.ndarray:
     return np.frombuffer(raw, np.uint16 if raw.size == 2 * SPREAD else np.uint32).astype(np.int64)
 
 
+def _parity(spread: bytes) -> np.ndarray:
+    """Which parts hold an odd number of shingles, as ``SPREAD`` bits."""
+    counts = np.frombuffer(spread, np.uint16 if len(spread) == 2 * SPREAD else np.uint32)
+    return np.packbits(counts & 1).view(np.int64)
+
+
 def possible_pairs(profiles: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs that can be similar enough: no part has more in common than its smaller count.
 
@@ -110,6 +116,8 @@ def profile_texts(texts: DataFrame, levels: np.ndarray, width: int, percent: int
                 first = np.argsort(level, kind="stable")
                 found.append(own[first[: max(counted[-1], prefix_size(len(own), percent))]])
             ends = np.concatenate(([0], np.cumsum([len(x) for x in found]))).astype(np.int32)
+            spreads = [_spread(own) for own in sets]
+            parity = np.concatenate([_parity(spread) for spread in spreads])
             yield pa.RecordBatch.from_arrays(
                 [
                     part.column("doc_id").cast(pa.int64()),
@@ -117,9 +125,10 @@ def profile_texts(texts: DataFrame, levels: np.ndarray, width: int, percent: int
                     pa.array([hashlib.blake2b(own.tobytes(), digest_size=16).digest() for own in sets], pa.binary()),
                     np.array(counted, np.int64),
                     pa.ListArray.from_arrays(ends, np.concatenate(found).view(np.int64)),
-                    pa.array([_spread(own) for own in sets], pa.binary()),
+                    pa.array(spreads, pa.binary()),
+                    pa.ListArray.from_arrays(np.arange(0, len(parity) + 1, SPREAD // 64, dtype=np.int32), parity),
                 ],
-                ["doc_id", "n_shingles", "set_key", "n_counted", "shingles", "spread"],
+                ["doc_id", "n_shingles", "set_key", "n_counted", "shingles", "spread", "parity"],
             )
 
     return texts.select("doc_id", "text").mapInArrow(profile, PROFILE_SCHEMA)
@@ -227,6 +236,17 @@ def _may_link(percent: int):
     return sizes_fit & (rest * (100 + percent) >= (n_a + n) * percent)
 
 
+def _few_differences(percent: int):
+    """Whether two sets can be similar enough, by the parts of which one has an odd number and the other not.
+
+    Each stands for a shingle that only one of them has. Blocks of several sets have no parity and pass.
+    """
+    parts = (F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("parity_a")[k])) for k in range(SPREAD // 64))
+    differences = sum(parts, F.lit(0))
+    allowed = (F.col("n_shingles") + F.col("n_shingles_a")) * (100 - percent)
+    return F.coalesce(differences * (100 + percent) <= allowed, F.lit(True))
+
+
 def shared_shingles(rows: DataFrame) -> DataFrame:
     """The rows ``(shingle, head, n_shingles, place)`` of shingles that two or more groups have."""
     met = rows.groupBy("shingle").agg(F.min("head").alias("low"), F.max("head").alias("high"))
@@ -259,9 +279,9 @@ def open_pairs(rows: DataFrame, percent: int) -> DataFrame:
         .groupBy("shingle").agg(F.max_by("component", F.struct("n", "component")).alias("largest"))
     )
     small = rows.join(most, "shingle").where("component != largest")
-    small = small.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("block", "component", "n_shingles", "place")))
+    small = small.select("shingle", *(F.col(c).alias(f"{c}_a") for c in ("block", "component", "n_shingles", "place", "parity")))
     pairs = small.join(rows, "shingle").where(F.col("component_a") != F.col("component"))
-    return pairs.where(_may_link(percent)).select("block_a", "block").distinct()
+    return pairs.where(_may_link(percent) & _few_differences(percent)).select("block_a", "block").distinct()
 
 
 def near_duplicates(texts: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -272,7 +292,7 @@ def near_duplicates(texts: DataFrame, width: int = 5, percent: int = 80) -> Data
     even each other. Repeated rows give repeated results.
     """
     profiles = stored(profile_texts(texts, shingle_levels(texts, width), width, percent), "text-profiles")
-    full = profiles.where("n_shingles > 0 and doc_id is not null").drop("spread")
+    full = profiles.where("n_shingles > 0 and doc_id is not null").drop("spread", "parity")
     classes = stored(full.groupBy("set_key").agg(F.min("doc_id").alias("doc_id")), "set-classes")
     sets = full.join(classes, ["set_key", "doc_id"], "left_semi").dropDuplicates(["doc_id", "set_key"])
     rows = stored(prefix_rows(sets, percent), "prefix-shingles")
@@ -290,11 +310,14 @@ def near_duplicates(texts: DataFrame, width: int = 5, percent: int = 80) -> Data
     # A block is what one component holds of a group.
     found = connected_components(links).toDF("doc_id", "component")
     members = members.join(found, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    blocks = members.groupBy("head", "component").agg(F.min("doc_id").alias("block"))
+    blocks = members.groupBy("head", "component").agg(F.min("doc_id").alias("block"), F.count("*").alias("n_sets"))
     members = stored(members.join(blocks, ["head", "component"]), "block-members")
+    single = members.where("doc_id = block and n_sets = 1").select("doc_id")
+    parity = profiles.join(single, "doc_id", "left_semi").groupBy("doc_id").agg(F.any_value("parity").alias("parity"))
     blocks = members.where("doc_id = block").select("head", "component", "block")
     same_group = blocks.join(blocks.toDF("head", "component_b", "block_b"), "head").where("block < block_b")
-    across = open_pairs(rows.join(blocks, "head"), percent).union(same_group.select("block", "block_b"))
+    signed = blocks.join(parity.withColumnRenamed("doc_id", "block"), "block", "left")
+    across = open_pairs(rows.join(signed, "head"), percent).union(same_group.select("block", "block_b"))
     across = across.toDF("block_a", "block_b")
     inside = members.select("doc_id", "block")
     expanded = (
