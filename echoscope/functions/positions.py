@@ -22,7 +22,7 @@ _ROW_BITS = 33
 
 
 def with_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
-    """Add an ``int`` column numbering the rows 1, 2, 3, ... in ``order``.
+    """Add a ``long`` column numbering the rows 1, 2, 3, ... in ``order``.
 
     ``order`` must be a total order (end it with a unique key) for the numbering to be
     deterministic.
@@ -42,6 +42,6 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
     )
     return (
         staged.join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + local + 1).cast("int"))
+        .withColumn(name, (F.col("_offset") + local + 1).cast("long"))
         .drop("_part", "_seq", "_offset")
     )

@@ -70,7 +70,7 @@ def rank_class(summary: DataFrame, active_type: str) -> DataFrame:
     score = "rangeEffective" if active_type == INFLUENCER else "rangeInteractive"
     rows = summary.where(F.col("activeType") == active_type)
     ranked = with_positions(rows, [F.col(score).desc(), F.col("accountId").asc()])
-    return ranked.select("position", *FEED_COLS)
+    return ranked.select(F.col("position").cast("int"), *FEED_COLS)
 
 
 def influencer_ranking(graph: Graph, window: TopicWindow | None = None) -> DataFrame:
@@ -96,7 +96,7 @@ def feed_order() -> list:
 
 def rank_feed(summary: DataFrame) -> DataFrame:
     """Influencers then interactive users, each by its class score; ``position`` last."""
-    return with_positions(feed_rows(summary), feed_order()).select(*FEED_COLS, "position")
+    return with_positions(feed_rows(summary), feed_order()).select(*FEED_COLS, F.col("position").cast("int"))
 
 
 def ranked_feed(graph: Graph, window: TopicWindow | None = None, swap_scores: bool = True) -> DataFrame:

@@ -73,7 +73,7 @@ def feeds_by_hour(graph: Graph, window: TopicWindow, hours: list[datetime]) -> D
     first = ranked.groupBy("hour").agg(F.min("position").alias("first"))
     return ranked.join(first, "hour").select(
         "hour", F.col("accountId").alias("account_id"), F.col("activeType").alias("type"),
-        (F.col("position") - F.col("first") + 1).alias("position"),
+        (F.col("position") - F.col("first") + 1).cast("int").alias("position"),
     )
 
 
