@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import random
 
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -57,6 +59,15 @@ def test_texts_in_unknown_scripts_are_dropped(spark, scratch):
     assert corpus_pipeline.keep_known_languages(spark, unnamed, scratch).count() == 3
 
 
+def test_texts_in_an_unknown_language_with_known_letters_are_dropped(spark, data_root, scratch):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).where("length(text) > 0")
+    unnamed = docs.withColumn("lang", F.when(F.col("lang") != "de", F.col("lang")))
+    kept = corpus_pipeline.keep_known_languages(spark, unnamed, scratch)
+    known, unknown = docs.where("lang != 'de'").count(), docs.where("lang = 'de'").count()
+    assert kept.where("lang is not null").count() == known
+    assert kept.where("lang is null").count() <= 0.1 * unknown
+
+
 def test_pipeline_stages_keep_columns_and_handle_odd_rows(spark, texts, no_texts, scratch):
     item = "an item that no document has with enough words to count as one"
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
