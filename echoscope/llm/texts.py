@@ -9,6 +9,7 @@ carriage return, with A-Z lower-cased.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 PART_BYTES = 2_000_000
 PART_TEXTS = 50_000
+POWER_TABLES = ("up", "down")
 
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[[32, 9, 10, 11, 12, 13]] = False
@@ -28,7 +30,6 @@ _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, np.uint64)
 _LOWERED_VALUES = _BYTE_VALUES[_LOWER]
-_powers: dict[str, np.ndarray] = {}
 _kept: dict[int, dict] = {}
 
 
@@ -56,6 +57,19 @@ def kept_for_stage() -> dict:
     return _kept[stage]
 
 
+def _free_memory() -> None:
+    """Drop the power tables and give freed memory back to the system.
+
+    A worker stays for a while after its task, next to those of later stages.
+    """
+    kept = kept_for_stage()
+    for name in POWER_TABLES:
+        kept.pop(name, None)
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def text_parts(
     batches: Iterator[pa.RecordBatch], column: str = "text", part_bytes: int = PART_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -82,16 +96,23 @@ def text_parts(
                 ends[first : last + 1] - ends[first],
             )
             first = last
+    _free_memory()
 
 
 def powers(name: str, base: int, n: int) -> np.ndarray:
-    """``base ** 0 .. base ** (n - 1)`` modulo 2**64, kept for the next part."""
-    found = _powers.get(name)
+    """``base ** 0 .. base ** (n - 1)`` modulo 2**64, kept for the next part.
+
+    The long table of a text beyond ``PART_BYTES`` is not kept.
+    """
+    kept = kept_for_stage()
+    found = kept.get(name)
     if found is None or len(found) < n:
-        size = 1 << max(16, int(n).bit_length())
+        size = n if n > PART_BYTES + 1 else 1 << max(16, int(n).bit_length())
         found = np.full(size, base % 2**64, np.uint64)
-        found[0] = 1
-        found = _powers[name] = np.cumprod(found, dtype=np.uint64)
+        found[:1] = 1
+        np.cumprod(found, out=found)
+        if n <= PART_BYTES + 1:
+            kept[name] = found
     return found[:n]
 
 
