@@ -9,7 +9,8 @@ or on several distinct soft ones.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from urllib.parse import unquote
 
 import ahocorasick
@@ -45,12 +46,20 @@ def split_url(url: str | None) -> tuple[str, str]:
     return host.encode().lower().decode(), slash + path
 
 
-def matching_rule(host: str, path: str, rules: Mapping[str, str]) -> str | None:
+def rule_paths(rules: Iterable[str]) -> dict[str, list[str]]:
+    """The paths of the rules by their host."""
+    paths = defaultdict(list)
+    for rule in rules:
+        host, slash, path = rule.partition("/")
+        paths[host].append(slash + path)
+    return dict(paths)
+
+
+def matching_rule(host: str, path: str, paths: Mapping[str, Sequence[str]]) -> str | None:
     """The longest rule that fits; between rules of one length, the one with the longer host."""
     fitting = []
     while host:
-        folders = [path[: k + 1] for k, c in enumerate(path) if c == "/"]
-        fitting += [host + folder for folder in folders if host + folder in rules]
+        fitting += [host + start for start in paths.get(host, ()) if path.startswith(start)]
         host = host.partition(".")[2]
     return max(fitting, key=len, default=None)
 
@@ -67,6 +76,8 @@ def build_vocabulary(strict: Sequence[str], soft: Sequence[str]) -> ahocorasick.
 
 def vocabulary_hits(url: str, automaton: ahocorasick.Automaton) -> tuple[int, int]:
     """Numbers of distinct strict and soft terms that stand alone in the address, %-codes decoded."""
+    if not len(automaton):
+        return 0, 0
     text = unquote(url).lower()
     found = set()
     for end, (term, is_strict) in automaton.iter(text):
@@ -94,7 +105,7 @@ def judge_urls(
     for rule in rules:
         if not rule.endswith("/"):
             raise ValueError(f"rule {rule!r} must end in a slash")
-    rules = dict(rules)
+    rules, paths = dict(rules), rule_paths(rules)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = build_vocabulary(strict, soft)
@@ -102,7 +113,7 @@ def judge_urls(
             rows = []
             for address in batch.column(1).to_pylist():
                 host, path = split_url(address)
-                rule = matching_rule(host, path, rules)
+                rule = matching_rule(host, path, paths)
                 n_strict, n_soft = vocabulary_hits(address or "", automaton)
                 by_words = BLOCK if n_strict or n_soft >= soft_limit else ALLOW
                 rows.append((host, path, rule, rules.get(rule, by_words), n_strict, n_soft))
