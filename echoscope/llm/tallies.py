@@ -82,29 +82,36 @@ def table_slices(table: np.ndarray) -> Iterator[pa.RecordBatch]:
     )
 
 
-def sum_tables(slices: DataFrame, shape: tuple[int, ...], kind: type = np.int32) -> np.ndarray:
+def sum_tables(
+    slices: DataFrame, shape: tuple[int, ...], kind: type = np.int32, summed: type | None = None
+) -> np.ndarray:
     """The sum of all tasks' tables, on the driver. Its size is that of one table.
 
     Slices are added for 64 tasks at a time first, so no group grows with the number of tasks
-    by more than a row for each 64. Sums of integers stop at the largest 32-bit value.
+    by more than a row for each 64. Cells of ``kind`` are summed to cells of type ``summed``, by default
+    the same. Sums of 32-bit integers stop at the largest value.
     """
-
-    def add(group: pa.Table) -> pa.Table:
-        total = np.zeros(SLICE_CELLS, np.float64)
-        for cells in group["cells"]:
-            found = np.frombuffer(cells.as_py(), kind)
-            total[: len(found)] += found
-        if kind is np.int32:
-            total = np.minimum(total, np.iinfo(np.int32).max)
-        return pa.table(
-            {"slice": group["slice"][:1], "tasks": group["tasks"][:1], "cells": [total.astype(kind).tobytes()]},
-            schema=group.schema,
-        )
-
-    added = slices.groupBy("slice", "tasks").applyInArrow(add, TABLE_SCHEMA)
-    added = added.groupBy("slice").applyInArrow(add, TABLE_SCHEMA)
+    summed = summed or kind
+
+    def adding(given: type):
+        def add(group: pa.Table) -> pa.Table:
+            total = np.zeros(SLICE_CELLS, np.float64)
+            for cells in group["cells"]:
+                found = np.frombuffer(cells.as_py(), given)
+                total[: len(found)] += found
+            if summed is np.int32:
+                total = np.minimum(total, np.iinfo(np.int32).max)
+            return pa.table(
+                {"slice": group["slice"][:1], "tasks": group["tasks"][:1], "cells": [total.astype(summed).tobytes()]},
+                schema=group.schema,
+            )
+
+        return add
+
+    added = slices.groupBy("slice", "tasks").applyInArrow(adding(kind), TABLE_SCHEMA)
+    added = added.groupBy("slice").applyInArrow(adding(summed), TABLE_SCHEMA)
     size = int(np.prod(shape))
-    total = np.zeros(-(-size // SLICE_CELLS) * SLICE_CELLS, kind)
+    total = np.zeros(-(-size // SLICE_CELLS) * SLICE_CELLS, summed)
     for row in added.select("slice", "cells").collect():
-        total[row.slice * SLICE_CELLS :][:SLICE_CELLS] = np.frombuffer(row.cells, kind)
+        total[row.slice * SLICE_CELLS :][:SLICE_CELLS] = np.frombuffer(row.cells, summed)
     return total[:size].reshape(shape)
