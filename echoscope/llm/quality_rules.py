@@ -2,7 +2,8 @@
 
 Each text is described by a few counts. Texts of one language and source form a group, and their
 typical counts are estimated by the minimum covariance determinant: the mean and covariance of
-the three quarters of the group that lie closest together, found by concentration steps. A text
+the half of the group that lies closest together. Concentration steps look for it from several
+starts, and the half whose covariance has the smallest determinant is taken. A text
 far from its group by Mahalanobis distance is rejected. A group of few texts tells too little: its
 texts are judged among all of their language, or among all texts if those are few too. Extreme texts can't hide by inflating the
 estimates, because they are not in the subset that makes them.
@@ -26,7 +27,7 @@ SYMBOLS = "#*$%&|<>"
 #: have: most texts have no symbol and no repeated line, so the measured one can be zero.
 FEATURES = {"word_length": 0.05, "symbols": 0.05, "dup_lines": 0.15, "repeats": 0.15}
 
-SUBSET = 0.75
+SUBSET = 0.5
 STEPS = 4
 MIN_GROUP = 30
 #: Squared distances above this are outliers; of a normal group, about 5 texts in a million.
@@ -143,6 +144,32 @@ def _estimate(rows: DataFrame, group: list[str]) -> DataFrame:
     return found.select(*group, *(c for c in found.columns if c[:5] in ("mean_", "root_")))
 
 
+def _starts(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Estimates to begin with, numbered by ``start``: from all rows of a group, from the half with
+    the fewest symbols and repeats, and from the medians with the least deviations."""
+    total = sum((F.col(name) / least for name, least in FEATURES.items()), F.lit(0.0))
+    medians = rows.withColumn("total", total).groupBy(*group).agg(
+        *(F.percentile_approx(name, F.lit(0.5), F.lit(1000)).alias(f"mean_{i}") for i, name in enumerate(FEATURES)),
+        F.percentile_approx("total", F.lit(0.5), F.lit(1000)).alias("half"),
+    )
+    lower = _join_groups(rows, medians.select(*group, "half"), group).where(total <= F.col("half"))
+    roots = [
+        F.lit(least if i == j else 0.0).alias(f"root_{i}{j}")
+        for i, least in enumerate(FEATURES.values()) for j in range(i + 1)
+    ]
+    found = [_estimate(rows, group), _estimate(lower, group), medians.drop("half").select("*", *roots)]
+    found = [estimates.withColumn("start", F.lit(k)) for k, estimates in enumerate(found)]
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
+def _smallest(estimates: DataFrame, group: list[str]) -> DataFrame:
+    """The estimate of each group whose covariance has the smallest determinant."""
+    size = sum((F.log(f"root_{i}{i}") for i in range(len(FEATURES))), F.lit(0.0))
+    values = [c for c in estimates.columns if c not in (*group, "start")]
+    best = F.min_by(F.struct(*values), F.struct(size, "start")).alias("best")
+    return estimates.groupBy(*group).agg(best).select(*group, "best.*")
+
+
 def _join_groups(rows: DataFrame, groups: DataFrame, group: list[str]) -> DataFrame:
     """Add each row's group columns; a null language or source is a value like any other."""
     right = groups.withColumnsRenamed({c: f"of_{c}" for c in group})
@@ -187,12 +214,13 @@ def judge_texts(
     own, group = group, ["n_named", *group]
     judged = _with_wider_groups(rows.where(~F.col("base_failed")), own, *FEATURES)
 
-    estimates = _kept(spark, _estimate(judged, group), "estimates")
+    estimates, tried = _kept(spark, _starts(judged, group), "estimates"), [*group, "start"]
     for _ in range(STEPS):
         near = _join_groups(judged, estimates, group).withColumn("d", _squared_distance())
-        limits = near.groupBy(*group).agg(F.percentile_approx("d", F.lit(SUBSET), F.lit(1000)).alias("most"))
-        closest = _join_groups(near.select(*group, *FEATURES, "d"), limits, group).where("d <= most")
-        estimates = _kept(spark, _estimate(closest, group), "estimates")
+        limits = near.groupBy(*tried).agg(F.percentile_approx("d", F.lit(SUBSET), F.lit(1000)).alias("most"))
+        closest = _join_groups(near.select(*tried, *FEATURES, "d"), limits, tried).where("d <= most")
+        estimates = _kept(spark, _estimate(closest, tried), "estimates")
+    estimates = _kept(spark, _smallest(estimates, group), "estimates")
     # The subset is narrower than the group: widen it until half of a normal group lies within
     # the median distance.
     near = _join_groups(judged, estimates, group).withColumn("d", _squared_distance())

@@ -45,6 +45,38 @@ def test_urls_follow_the_longest_rule_and_then_the_vocabulary(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def test_urls_agree_with_a_plain_search(spark):
+    rng = random.Random(8)
+    rules = {"com/": "block", "b.com/": "allow", "a.b.com/x/": "block", "b.com/x/y/": "block", "org/y/": "allow"}
+    strict, soft = ("xx", "a-b"), ("x", "yy", "b")
+    urls = [
+        "http://" + ".".join(rng.choices(["a", "b", "com", "org"], k=3)) + "".join(rng.choices(["/", "x", "y", "x/", "y/", "-", "?", "yy"], k=7))
+        for _ in range(500)
+    ]
+
+    def judged(url):
+        host, _, rest = url[7:].partition("/") if "/" in re.split("[?#]", url[7:])[0] else (re.split("[?#]", url[7:])[0], "", None)
+        path = "" if rest is None else "/" + re.split("[?#]", rest)[0]
+        fits = [r for r in rules if f".{host}".endswith("." + r.split("/")[0]) and path.startswith(r[r.index("/") :])]
+        hits = [
+            sum(bool(re.search(f"(?<![a-z0-9]){re.escape(t)}(?![a-z0-9])", url)) for t in terms)
+            for terms in (strict, soft)
+        ]
+        by_words = "block" if hits[0] or hits[1] >= 2 else "allow"
+        rule = max(fits, key=len, default=None)
+        return host, path, rule, rules.get(rule, by_words), *hits
+
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = judge_urls(pages, rules=rules, strict=strict, soft=soft).orderBy("page_id").drop("page_id").collect()
+    assert [tuple(r) for r in found] == [judged(url) for url in urls]
+
+
+def test_urls_without_a_vocabulary_and_of_great_length(spark):
+    pages = spark.createDataFrame([(1, "http://porn.org/"), (2, "http://a.net/es" + "/" * 100_000)], "page_id long, url string")
+    found = judge_urls(pages, strict=(), soft=()).orderBy("page_id").collect()
+    assert [(r.rule, r.verdict) for r in found] == [(None, "allow"), ("net/es/", "block")]
+
+
 def test_text_statistics_match_plain_counts(texts, rows, no_texts):
     found = {r.doc_id: r for r in text_statistics(texts).collect()}
     assert len(found) == len(rows)
@@ -72,6 +104,15 @@ def test_outliers_are_rejected_within_their_group(spark):
     assert all(r.kept == (r.doc_id < 1000) for r in found)
 
 
+def test_outliers_that_make_up_two_fifths_of_a_group_are_rejected(spark):
+    # Made-up counts: 180 usual texts of one source, and 120 that are full of symbols.
+    usual = [(k, "en", "s", 100 + k, 500 + 5 * k + k % 40, 0, 0, k % 4) for k in range(180)]
+    odd = [(1000 + k, "en", "s", 100 + k, 500 + 5 * k, 300 + k, 0, 0) for k in range(120)]
+    columns = ["doc_id", "lang", "source", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    found = judge_texts(spark.createDataFrame(usual + odd, columns)).collect()
+    assert all(r.kept == (r.doc_id < 1000) for r in found)
+
+
 def test_texts_of_small_groups_are_judged_among_wider_ones(spark):
     # Made-up counts: 100 sources of two usual texts each, and three texts full of symbols: one in a
     # small source, one in a language of its own, one without either.
