@@ -15,7 +15,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from echoscope.operators import (
-    amplification, campaign, circles, cores, engagement, feed, merges, network, quality, reach,
+    amplification, attribution, audiences, campaign, circles, cores, engagement, feed, merges, network, quality, reach,
     scoring, selection, sketches, spread,
 )
 from echoscope.plans import backtest, detector
@@ -324,6 +324,12 @@ def multi_keyword_scoring(spark, graph_dir, as_of=DEFAULT_AS_OF, days=1):
     return detector.multi_keyword_scores(_graph(spark, graph_dir), as_of, days)
 
 
+def language_community_scoring(spark, graph_dir, keyword=DEFAULT_KEYWORD, as_of=DEFAULT_AS_OF, days=1):
+    """The keyword's accounts, each measured against others who write in the same language."""
+    languages = read_table(spark, graph_dir, "post_languages")
+    return detector.language_scores(_graph(spark, graph_dir), languages, _window(keyword, as_of, days))
+
+
 def cross_topic_influencers(spark, graph_dir, as_of=DEFAULT_AS_OF, days=1, min_keywords: int = 2):
     """Accounts that are influencers for several tracked keywords in the same interval."""
     scores = detector.multi_keyword_scores(_graph(spark, graph_dir), as_of, days)
@@ -428,6 +434,18 @@ def cascade_virality(spark, graph_dir):
     return spread.cascade_virality(network.retweet_cascade_roots(g.posts, g.post_retweets), g.post_retweets)
 
 
+def retweet_attribution(spark, graph_dir):
+    """The followed account that last showed each retweeter the post, and what followed from the retweet."""
+    g = _graph(spark, graph_dir)
+    roots = network.retweet_cascade_roots(g.posts, g.post_retweets)
+    return attribution.retweet_attribution(roots, g.posts, read_table(spark, graph_dir, "account_follows"))
+
+
+def shared_audience_accounts(spark, graph_dir, similarity: float = 0.2, min_shared: int = 3):
+    """Pairs of accounts followed by largely the same people, to find a stand-in for a campaign."""
+    return audiences.shared_audience_accounts(read_table(spark, graph_dir, "account_follows"), similarity, min_shared)
+
+
 def daily_top_retweeted(spark, graph_dir, k: int = 10):
     """Each day's most retweeted originals."""
     g = _graph(spark, graph_dir)

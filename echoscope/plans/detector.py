@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from echoscope.functions.times import SECONDS_PER_DAY, as_utc, utc_date
+from echoscope.operators.components import stored
 from echoscope.operators.feed import summarize
 from echoscope.operators.scoring import DETAIL_COLS, classified_from_features, population
 from echoscope.runs import RUN_COLS, RunPlan, TopicWindow, daily_plan
@@ -202,6 +203,39 @@ def multi_keyword_scores(graph: Graph, as_of: datetime, days: int = 1) -> DataFr
     )
 
 
+def language_scores(graph: Graph, post_languages: DataFrame, window: TopicWindow | None = None) -> DataFrame:
+    """One keyword's detector run within each language, as one job.
+
+    Each language has its own population, mean and score bounds, and a retweet counts only in the language
+    of its original. ``post_languages`` holds one row for each post; posts without a language are left out.
+    The matching definitions are split by language and the language takes the keyword's place, so
+    languages are scored together just as keywords are.
+    """
+    window = window or TopicWindow()
+    languages = post_languages.where("lang is not null").select("post_id", "lang").distinct()
+    topics = graph.definitions.where(F.col("value") == window.keyword)
+    links = stored(
+        graph.post_definitions.join(topics, "definition_id")
+        .join(languages, "post_id")
+        .select("post_id", F.struct("definition_id", "lang").alias("definition_id"), "lang", "definition_type"),
+        "topic-languages",
+    )
+    retweets = (
+        graph.post_retweets.join(languages.toDF("retweet_id", "lang"), "retweet_id")
+        .join(languages.toDF("original_id", "lang"), ["original_id", "lang"])
+        .select("retweet_id", "original_id")
+    )
+    by_language = graph.with_tables(
+        definitions=links.select("definition_id", F.col("lang").alias("value"), "definition_type").distinct(),
+        post_definitions=links.select("post_id", "definition_id"),
+        post_retweets=retweets,
+    )
+    plan = RunPlan(keywords=None, as_of=(as_utc(window.as_of),), days=window.days, platform=window.platform)
+    return classified_runs(by_language, plan).select(
+        F.col("keyword").alias("lang"), "account_id", "active_type", "activity", "scaled_interactivity", "scaled_effectivity"
+    )
+
+
 __all__ = [
     "DetectionOutputs",
     "RUN_COLS",
@@ -210,6 +244,7 @@ __all__ = [
     "classified_runs",
     "daily_backfill",
     "daily_backfill_scores",
+    "language_scores",
     "multi_keyword_scores",
     "run_detection",
 ]

@@ -109,6 +109,13 @@ POST_COUNTERS_SCHEMA = T.StructType(
     ]
 )
 
+POST_LANGUAGES_SCHEMA = T.StructType(
+    [
+        T.StructField("post_id", T.LongType()),
+        T.StructField("lang", T.StringType()),
+    ]
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "accounts": ACCOUNTS_SCHEMA,
     "posts": POSTS_SCHEMA,
@@ -118,6 +125,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "account_follows": ACCOUNT_FOLLOWS_SCHEMA,
     "account_updates": ACCOUNT_UPDATES_SCHEMA,
     "post_counters": POST_COUNTERS_SCHEMA,
+    "post_languages": POST_LANGUAGES_SCHEMA,
 }
 
 GRAPH_TABLES = ("accounts", "posts", "definitions", "post_definitions", "post_retweets")
