@@ -13,6 +13,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from echoscope.operators import (
     amplification, attribution, audiences, campaign, circles, cores, engagement, feed, merges, network, quality, reach,
@@ -30,6 +31,7 @@ from echoscope.sources.graph import read_graph, read_table
 BACKFILL_FIRST = datetime(2026, 11, 2, tzinfo=timezone.utc)
 BACKFILL_LAST = datetime(2026, 12, 1, tzinfo=timezone.utc)
 BACKTEST_LAST = datetime(2026, 11, 30, tzinfo=timezone.utc)
+FORECAST_CUTOFF = datetime(2026, 11, 24, tzinfo=timezone.utc)
 CHANGES_FIRST = datetime(2026, 11, 3, tzinfo=timezone.utc)
 
 
@@ -667,7 +669,7 @@ def blacklist_classifier(spark, graph_dir, model_path: str | None = None):
     path = model_path or fresh_folder(spark, "blacklist-model")
     accounts = read_table(spark, graph_dir, "accounts")
     model = learning.fit_blacklist_model(accounts)
-    model.write().overwrite().save(path)
+    model.save(path)
     from pyspark.ml import PipelineModel
 
     return learning.blacklist_scores(PipelineModel.load(path), accounts)
@@ -682,5 +684,25 @@ def retweet_count_forecast(spark, graph_dir, model_path: str | None = None):
     path = model_path or fresh_folder(spark, "forecast-model")
     g = _graph(spark, graph_dir, with_captures=True)
     frame = learning.forecast_frame(g.posts, g.accounts, g.post_counters)
-    learning.fit_forecast_model(frame).write().overwrite().save(path)
+    learning.fit_forecast_model(frame).save(path)
     return learning.retweet_forecasts(PipelineModel.load(path), frame)
+
+
+def influencer_forecast(
+    spark, graph_dir, keyword=DEFAULT_KEYWORD, cutoff: datetime = FORECAST_CUTOFF, model_path: str | None = None
+):
+    """How likely each account is to be an influencer in the week after the cut-off.
+
+    The model is saved to ``model_path``, which must not exist yet. Without eligible accounts there is no
+    model and no row.
+    """
+    from pyspark.ml import PipelineModel
+
+    from echoscope.operators import forecasts
+
+    frame = forecasts.influencer_frame(_graph(spark, graph_dir), keyword, cutoff)
+    if frame.isEmpty():
+        return frame.select("account_id", F.lit(0.0).alias("score"))
+    path = model_path or fresh_folder(spark, "influencer-model")
+    forecasts.fit_influencer_model(frame).save(path)
+    return forecasts.influencer_scores(PipelineModel.load(path), frame)
