@@ -90,47 +90,37 @@ def retweet_cascade_roots(posts: DataFrame, post_retweets: DataFrame) -> DataFra
 
     Every retweet points at its original. In each round a retweet whose pointer is still a
     retweet jumps to that retweet's pointer and adds its depth, so chains of any length
-    resolve in about log2(length) rounds. A chain that revisits a post can never reach a root;
-    once a depth exceeds the number of retweets the chain must have looped, and it gets a null
-    root and depth.
+    resolve in about log2(length) rounds. A chain that revisits a post can never reach a root
+    and gets a null root and depth. As long as any other chain is open, the retweet just beyond the
+    resolved depth ends in the next round; so once a round ends none, all that is left runs in circles.
     """
-    spark = posts.sparkSession
-    checkpoint_dir(spark)
     links = distinct_links(post_retweets).select(
         F.col("retweet_id").alias("node"), F.col("original_id").alias("ptr")
     )
     children = links.select(F.col("node").alias("ptr"), F.lit(False).alias("_ptr_is_root"))
-    state = (
-        links.join(children, "ptr", "left")
-        .select(
+    first = stored(
+        links.join(children, "ptr", "left").select(
             "node",
             "ptr",
-            F.lit(1).alias("depth"),
+            F.lit(1).cast("long").alias("depth"),
             F.coalesce(F.col("_ptr_is_root"), F.lit(True)).alias("done"),
-            F.lit(False).alias("looped"),
-        )
-        .repartition("node")
-        .checkpoint()
+        ),
+        "chain-steps",
     )
-    n_nodes = state.count()
-    while not state.where(~F.col("done")).isEmpty():
-        pending = state.where(~F.col("done")).alias("a")
-        lookup = state.select(
-            F.col("node").alias("b_node"),
-            F.col("ptr").alias("b_ptr"),
-            F.col("depth").alias("b_depth"),
-            F.col("done").alias("b_done"),
-            F.col("looped").alias("b_looped"),
-        )
-        depth = F.col("depth") + F.col("b_depth")
-        stepped = pending.join(lookup, F.col("ptr") == F.col("b_node")).select(
-            "node",
-            F.col("b_ptr").alias("ptr"),
-            depth.alias("depth"),
-            (F.col("b_done") | (depth > n_nodes)).alias("done"),
-            (F.col("b_looped") | (depth > n_nodes)).alias("looped"),
+    finished, pending = first.where("done"), first.where("not done")
+    while not pending.isEmpty():
+        lookup = finished.union(pending).toDF("ptr", "next", "more", "ended")
+        stepped = stored(
+            pending.join(lookup, "ptr").select(
+                "node", F.col("next").alias("ptr"), (F.col("depth") + F.col("more")).alias("depth"), F.col("ended").alias("done")
+            ),
+            "chain-steps",
         )
-        state = state.where(F.col("done")).unionByName(stepped).repartition("node").checkpoint()
+        ended, pending = stepped.where("done"), stepped.where("not done")
+        if ended.isEmpty():
+            break
+        finished = finished.union(ended)
+    state = finished.union(pending).withColumn("looped", ~F.col("done"))
     known = posts.select(F.col("post_id").alias("ptr"), F.lit(True).alias("_exists"))
     return state.join(known, "ptr", "left").select(
         F.col("node").alias("retweet_id"),

@@ -82,6 +82,15 @@ def test_components_match_union_find(spark, data_root):
     assert got == expected
 
 
+def test_long_chains_end_next_to_a_loop(spark):
+    # Made-up links: a chain down to post 0, which isn't stored, a loop, and a tail into the loop.
+    links = [(k, k - 1) for k in range(1, 150)] + [(1000, 1001), (1001, 1000)] + [(k, k - 1) for k in range(1002, 1040)]
+    posts = spark.createDataFrame([(k,) for k, _ in links], "post_id long")
+    found = network.retweet_cascade_roots(posts, spark.createDataFrame(links, "retweet_id long, original_id long")).collect()
+    expected = {(k, 0, k, False) if k < 1000 else (k, None, None, False) for k, _ in links}
+    assert {tuple(r) for r in found} == expected and len(found) == len(links)
+
+
 def test_cascade_roots_on_chains_and_loops(spark):
     # Made-up posts and links: a chain 4 -> 3 -> 2 -> 1, a loop 10 -> 11 -> 12 -> 10 with a
     # tail 13 -> 10, a retweet of a deleted post 21 -> 99, and a repeated link.
