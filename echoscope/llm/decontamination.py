@@ -5,8 +5,8 @@
    compared with; longer items are cut into pieces that fit the longest window.
 2. A randomised singular value decomposition gives a space of few dimensions for the items' words.
    Each task multiplies its passages with a random matrix and Spark adds the products up; one
-   pass is enough (Nystrom's method). It learns from about ``FIT_TEXTS`` texts, chosen by their hash,
-   and from the items themselves, which have a higher weight.
+   pass is enough (Nystrom's method). It learns from the passages of all texts and from the items
+   themselves, which have a higher weight.
 3. Passages close to an item or piece in that space are candidates. Where the passage weighs more than the
    item, the item's own weight is the measure: rare words around a widespread item don't hide it.
    A passage that has too little weight on the items' words can't be one and is skipped before.
@@ -37,11 +37,10 @@ MIN_COSINE = 0.4  # or, for a passage that weighs more than the item, the share
 MIN_SHARE = 0.75  # of an item's words, in order
 MIN_SHARE_WITH_ANSWER = 0.5
 ANSWER_WORDS = 5
-FIT_TEXTS = 10_000  # expected number of texts whose passages take part in the decomposition
 
 
-def word_weights(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """The weight of each hash cell of words, log(1 + documents / documents with it), and the number of documents."""
+def word_weights(texts: DataFrame) -> np.ndarray:
+    """The weight of each hash cell of words, log(1 + documents / documents with it)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros((1 << CELL_BITS) + 1, np.int32)
@@ -57,7 +56,7 @@ def word_weights(texts: DataFrame) -> tuple[np.ndarray, int]:
 
     counts = sum_tables(texts.select("text").mapInArrow(count, TABLE_SCHEMA), ((1 << CELL_BITS) + 1,))
     total = max(int(counts[-1]), 1)
-    return np.log1p(total / (counts[:-1] + 1)).astype(np.float32), total
+    return np.log1p(total / (counts[:-1] + 1)).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -153,10 +152,20 @@ def _find_terms(words: np.ndarray, terms: np.ndarray) -> np.ndarray:
 
 def _products(terms: np.ndarray, weights: np.ndarray, sizes: np.ndarray, random: np.ndarray) -> np.ndarray:
     """The passages' matrix, transposed, times the passages times the random matrix."""
-    found = np.zeros(random.shape, np.float32)
-    by_passage = np.repeat(_project(terms, weights, sizes, random), sizes, axis=0) * weights[:, None]
-    np.add.at(found, terms[terms >= 0], by_passage[terms >= 0])
-    return found
+    total = np.zeros(random.shape)
+    own = terms >= 0
+    passage = np.repeat(np.arange(len(sizes)), sizes)[own]
+    terms, weights = terms[own], weights[own]
+    firsts = np.searchsorted(passage, np.arange(0, len(sizes) + 64, 64))
+    for a, b in zip(firsts[:-1], firsts[1:], strict=True):  # few enough passages to stay in a processor's cache
+        if a == b:
+            continue
+        words, term = np.unique(terms[a:b], return_inverse=True)
+        row = passage[a:b] - passage[a] // 64 * 64
+        matrix = np.bincount(row * len(words) + term, weights[a:b], 64 * len(words))
+        matrix = matrix.astype(np.float32).reshape(64, len(words))
+        total[words] += matrix.T @ (matrix @ random[words])
+    return total
 
 
 def latent_space(texts: DataFrame, items: Items, dimensions: int = DIMENSIONS) -> np.ndarray:
@@ -168,7 +177,7 @@ def latent_space(texts: DataFrame, items: Items, dimensions: int = DIMENSIONS) -
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, random = shared.value
-        total = np.zeros(random.shape, np.float32)
+        total = np.zeros(random.shape)
         for _, data, offsets in text_parts(batches):
             words, firsts = hash_words(data, offsets)
             terms, weights = _find_terms(words, items.terms), items.weigh(words)
@@ -177,7 +186,7 @@ def latent_space(texts: DataFrame, items: Items, dimensions: int = DIMENSIONS) -
                 starts, sizes = found.starts[a : a + 4096], found.sizes[a : a + 4096]
                 places = join_ranges(starts, sizes)
                 total += _products(terms[places], weights[places], sizes, random)
-        yield from table_slices(total)
+        yield from table_slices(total.astype(np.float32))
 
     total = sum_tables(texts.select("text").mapInArrow(multiply, TABLE_SCHEMA), random.shape, np.float32)
     flat = np.concatenate(items.words)
@@ -313,15 +322,13 @@ def find_leaks(texts: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     n_blocks = -(-items.count() // ITEMS_PER_BLOCK)
-    weights, n_texts = word_weights(texts)
-    one_in = max(n_texts // FIT_TEXTS, 1)
-    fitting = texts.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(one_in)) == 0)
+    weights = word_weights(texts)
     found = []
     for block in range(n_blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()
         own = _items(rows, weights)
         if own.numbers:
-            found.append(_search(texts, own, latent_space(fitting, own)))
+            found.append(_search(texts, own, latent_space(texts, own)))
     if not found:
         return texts.where("false").selectExpr("doc_id", "0L item_id", "0D cosine", "0D share")
     return reduce(DataFrame.union, found)

@@ -11,7 +11,8 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from echoscope.llm.decontamination import common_subsequence, find_leaks
+from echoscope.llm import decontamination
+from echoscope.llm.decontamination import common_subsequence, find_leaks, latent_space
 from echoscope.llm.language_id import identify, identify_languages
 from echoscope.llm.quality_rules import judge_texts, text_statistics
 from echoscope.llm.text_scores import score_texts
@@ -218,6 +219,20 @@ def test_items_longer_than_any_window_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(n, n) for n, _ in items}
 
 
+def test_the_space_for_benchmark_items_is_learned_from_every_text(spark, monkeypatch):
+    given = []
+
+    def count_and_learn(texts, items):
+        given.append(texts.count())
+        return latent_space(texts, items)
+
+    monkeypatch.setattr(decontamination, "latent_space", count_and_learn)
+    texts = spark.range(25_000).selectExpr("id doc_id", "concat('which of these rivers runs dry ', id) text")
+    benchmark = spark.createDataFrame([(1, "which of these rivers runs dry 17")], "item_id long, text string")
+    find_leaks(texts, benchmark)
+    assert given == [25_000]
+
+
 def test_common_subsequence():
     assert common_subsequence([1, 2, 3, 2, 4], [2, 9, 3, 4, 2]) == 3
     assert common_subsequence([1, 1, 1], [1, 1]) == 2
