@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from echoscope.llm import decontamination
 from echoscope.llm.decontamination import common_subsequence, find_leaks, latent_space
 from echoscope.llm.language_id import identify, identify_languages
@@ -237,3 +238,20 @@ def test_common_subsequence():
     assert common_subsequence([1, 2, 3, 2, 4], [2, 9, 3, 4, 2]) == 3
     assert common_subsequence([1, 1, 1], [1, 1]) == 2
     assert common_subsequence([1, 2], []) == 0
+
+
+def test_the_pipeline_drops_leaks_with_a_space_learned_from_all_documents(spark, scratch, monkeypatch):
+    given = []
+
+    def count_and_learn(texts, items):
+        given.append(texts.count())
+        return latent_space(texts, items)
+
+    monkeypatch.setattr(decontamination, "latent_space", count_and_learn)
+    item = "which of these rivers runs dry each summer"
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    texts = F.when(F.col("id") == 5, item).otherwise(F.concat(F.lit("plain words "), "id"))
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), texts.alias("text"))
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
+    assert kept.count() == 24_999 and kept.where("doc_id = 5").isEmpty()
+    assert given == [25_000]
