@@ -12,6 +12,7 @@ distinct run of six bytes (an event) and not for each place in the texts.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +24,8 @@ ORDERS = 6
 CELL_BITS = (8, 16, 18, 19, 20, 20)  # size of the table for each context length
 N_CELLS = sum(1 << bits for bits in CELL_BITS)
 GRADES = 33  # of how sure the mix is
+BLOCK = 1 << 15  # events at a time, few enough to stay in a processor's cache
+MOST_STEPS = 30
 _ONE = np.uint64(1)
 
 
@@ -60,83 +63,136 @@ def _bit(events: np.ndarray, place: int) -> tuple[np.ndarray, np.ndarray, list[n
     return bit.astype(np.int64), known.astype(np.int64), cells
 
 
+def _blocks(*arrays: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    for at in range(0, len(arrays[0]), BLOCK):
+        yield tuple(x[at : at + BLOCK] for x in arrays)
+
+
 def count_bits(events: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often a 0 and a 1 followed, for each cell of the tables."""
-    table = np.zeros((N_CELLS, 2))
-    for place in range(8):
-        bit, _, cells = _bit(events, place)
-        for cell in cells:
-            np.add.at(table.reshape(-1), cell * 2 + bit, counts)
-    return np.minimum(table, 2**31 - 1).astype(np.int32)
+    table = np.zeros(2 * N_CELLS)
+    for own, n in _blocks(events, counts.astype(np.float64)):
+        for place in range(8):
+            bit, _, cells = _bit(own, place)
+            for cell in cells:
+                np.add.at(table, cell * 2 + bit, n)
+    return table.reshape(N_CELLS, 2)
 
 
-def _odds(table: np.ndarray, cells: list[np.ndarray], bit: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-    """Log odds of a 1 by each order, and the longest order with any count.
+def log_odds(table: np.ndarray) -> np.ndarray:
+    """Log odds of a 1 for each cell. They are 0 where nothing was seen, and only there."""
+    odds = (np.log(table[:, 1] + 0.4) - np.log(table[:, 0] + 0.4)).astype(np.float32)
+    return np.where((odds == 0) & table.any(axis=1), np.float32(1e-30), odds)
 
-    With ``bit`` given, one occurrence of it is taken out of the counts first: in training, a
-    place must not vote for itself.
+
+def odds_without(table: np.ndarray) -> np.ndarray:
+    """For each cell the log odds with one 0 less, and with one 1 less.
+
+    In training, a place must not vote for itself.
     """
-    odds, longest = np.empty((len(cells[0]), ORDERS)), np.zeros(len(cells[0]), np.int64)
+    less = [np.maximum(table - np.eye(2)[bit], 0) for bit in (0, 1)]
+    return np.stack([log_odds(x) for x in less], axis=1)
+
+
+def _votes(odds: np.ndarray, cells: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The log odds by each order, and the longest order that was seen."""
+    votes, longest = np.empty((len(cells[0]), ORDERS)), np.zeros(len(cells[0]), np.int64)
     for order, cell in enumerate(cells):
-        counts = table[cell].astype(np.float64)
-        if bit is not None:
-            counts[np.arange(len(bit)), bit] -= 1
-            counts = np.maximum(counts, 0)
-        odds[:, order] = np.log(counts[:, 1] + 0.4) - np.log(counts[:, 0] + 0.4)
-        longest = np.where(counts.any(axis=1), order, longest)
-    return odds, longest
+        votes[:, order] = odds[cell]
+        longest[votes[:, order] != 0] = order
+    return votes, longest
+
+
+def _mix(votes: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return np.clip(np.einsum("ij,ij->i", votes, weights), -12, 12)
+
+
+def _grade(mixed: np.ndarray) -> np.ndarray:
+    return np.clip(np.rint(mixed * 2 + GRADES // 2), 0, GRADES - 1).astype(np.int64)
 
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """The bit counts, the weights by bit place and longest context, and the refining table."""
+    """The log odds of the tables' cells, the weights by bit place and longest context, and the refining table."""
 
-    table: np.ndarray
+    odds: np.ndarray
     weights: np.ndarray
     refined: np.ndarray
 
     def bits(self, events: np.ndarray) -> np.ndarray:
         """The cost of each event's last byte in bits, given the five before it."""
         total = np.zeros(len(events))
-        for place in range(8):
-            bit, known, cells = _bit(events, place)
-            odds, longest = _odds(self.table, cells, None)
-            mixed = np.clip((odds * self.weights[place, longest]).sum(axis=1), -12, 12)
-            one = (1 / (1 + np.exp(-mixed)) + self.refined[known, _grade(mixed)]) / 2
-            total -= np.log2(np.where(bit == 1, one, 1 - one))
+        for own, cost in _blocks(events, total):
+            for place in range(8):
+                bit, known, cells = _bit(own, place)
+                votes, longest = _votes(self.odds, cells)
+                mixed = _mix(votes, self.weights[place, longest])
+                one = (1 / (1 + np.exp(-mixed)) + self.refined[known, _grade(mixed)]) / 2
+                cost -= np.log2(np.where(bit == 1, one, 1 - one))
         return total
 
 
-def _grade(mixed: np.ndarray) -> np.ndarray:
-    return np.clip(np.rint(mixed * 2 + GRADES // 2), 0, GRADES - 1).astype(np.int64)
-
+def slopes(without: np.ndarray, weights: np.ndarray, events: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """What the events cost at these weights, with the first and second derivatives by the weights.
 
-def learn_weights(
-    table: np.ndarray, events: np.ndarray, counts: np.ndarray, step: int = 4096, rate: float = 0.02, turns: int = 2
-) -> ContextMixer:
-    """Learn the weights online, a few thousand events at a time, then fill the refining table."""
-    weights = np.full((8, ORDERS, ORDERS), 1 / 3)
-    sure = (np.arange(GRADES) - GRADES // 2) / 2
+    One row of 1 + 6 + 36 numbers for each bit place and longest context. Rows of several sets of events add up.
+    """
+    found = np.zeros((8, ORDERS, 1 + ORDERS + ORDERS**2))
+    for own, n in _blocks(events, counts):
+        for place in range(8):
+            bit, _, cells = _bit(own, place)
+            votes, longest = _votes(without.reshape(-1), [cell * 2 + bit for cell in cells])
+            for order in range(ORDERS):
+                gated = np.flatnonzero(longest == order)
+                x, y, size = votes[gated], bit[gated], n[gated]
+                mixed = x @ weights[place, order]
+                one = 1 / (1 + np.exp(-np.clip(mixed, -500, 500)))
+                found[place, order, 0] += (np.logaddexp(0, np.where(y == 1, -mixed, mixed)) * size).sum()
+                found[place, order, 1 : 1 + ORDERS] += ((one - y) * size) @ x
+                found[place, order, 1 + ORDERS :] += (x.T @ (x * (one * (1 - one) * size)[:, None])).reshape(-1)
+    return found
+
+
+def learn_weights(total_slopes: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The weights at which all events cost least, by Newton's method.
+
+    ``total_slopes`` gives the :func:`slopes` of all events at some weights. Every bit place and longest
+    context is a problem of its own; where a step made it cost more, half the step is tried next.
+    """
+    start = np.full((8, ORDERS, ORDERS), 1 / ORDERS)
+    best, least, step = start, np.full((8, ORDERS), np.inf), np.zeros_like(start)
+    for _ in range(MOST_STEPS):
+        tried = best + step
+        found = total_slopes(tried)
+        # Being away from the start costs a little, so weights of contexts never seen have a value too.
+        cost = found[:, :, 0] + ((tried - start) ** 2).sum(axis=2) / 2
+        slope = found[:, :, 1 : 1 + ORDERS] + tried - start
+        curve = found[:, :, 1 + ORDERS :].reshape(8, ORDERS, ORDERS, ORDERS) + np.eye(ORDERS)
+        newton = -np.linalg.solve(curve, slope[..., None])[..., 0]
+        better = cost <= least
+        gain = np.where(better, -(slope * newton).sum(axis=2) / 2, least * 1e-5)
+        best, step = np.where(better[..., None], tried, best), np.where(better[..., None], newton, step / 2)
+        least = np.minimum(cost, least)
+        if gain.sum() <= 1e-6 * least.sum():
+            break
+    return best
+
+
+def count_grades(without: np.ndarray, weights: np.ndarray, events: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How often a 0 and a 1 followed, by the bits known so far and how sure the mix was."""
     seen = np.zeros((256, GRADES, 2))
-    mix = np.random.Generator(np.random.PCG64(11)).permutation(len(events))
-    events, counts = events[mix], counts[mix].astype(np.float64)
-    for place in range(8):
-        bit, known, cells = _bit(events, place)
-        odds, longest = _odds(table, cells, bit)
-        for _ in range(turns):
-            for at in range(0, len(events), step):
-                x, y, gate, n = (v[at : at + step] for v in (odds, bit, longest, counts))
-                mixed = np.clip((x * weights[place, gate]).sum(axis=1), -12, 12)
-                error = (y - 1 / (1 + np.exp(-mixed))) * n
-                for order in np.unique(gate):
-                    own = gate == order
-                    size = (n[own, None] * x[own] ** 2).sum() / ORDERS + 1
-                    weights[place, order] += rate * 10 * (error[own, None] * x[own]).sum(axis=0) / size
-        mixed = np.clip((odds * weights[place, longest]).sum(axis=1), -12, 12)
-        np.add.at(seen, (known, _grade(mixed), bit), counts)
-    prior = 1 / (1 + np.exp(-sure))
-    refined = (seen[:, :, 1] + 4 * prior) / (seen.sum(axis=2) + 4)
-    return ContextMixer(table, weights, np.clip(refined, 1e-5, 1 - 1e-5))
+    for own, n in _blocks(events, counts.astype(np.float64)):
+        for place in range(8):
+            bit, known, cells = _bit(own, place)
+            votes, longest = _votes(without.reshape(-1), [cell * 2 + bit for cell in cells])
+            np.add.at(seen, (known, _grade(_mix(votes, weights[place, longest])), bit), n)
+    return seen
+
+
+def refine(seen: np.ndarray) -> np.ndarray:
+    """The refining table from the counts of :func:`count_grades`."""
+    prior = 1 / (1 + np.exp(-(np.arange(GRADES) - GRADES // 2) / 2))
+    return np.clip((seen[:, :, 1] + 4 * prior) / (seen.sum(axis=2) + 4), 1e-5, 1 - 1e-5)
 
 
 class CostBook:

@@ -7,15 +7,18 @@ fixed number, go to every task, and the others are looked up by a join. The byte
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoscope.llm.context_mixing import (
-    N_CELLS, ContextMixer, CostBook, count_bits, events_of, learn_weights,
+    GRADES, N_CELLS, ORDERS, ContextMixer, CostBook, count_bits, count_grades, events_of, learn_weights, log_odds,
+    odds_without, refine, slopes,
 )
 from echoscope.llm.tallies import TABLE_SCHEMA, Tally, sum_tables, table_slices
 from echoscope.llm.texts import hash_words, held_out_rows, read_documents, text_parts
@@ -23,7 +26,6 @@ from echoscope.operators.components import stored
 
 TEXT_END = np.uint64(1)
 MAX_SENT_WORDS = 500_000
-MAX_WEIGHT_TEXTS = 1000
 
 
 def _counts_batch(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -55,29 +57,42 @@ def _count_events(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarra
     yield tally.drain()
 
 
-def learn_byte_model(texts: DataFrame, max_weight_texts: int = MAX_WEIGHT_TEXTS) -> ContextMixer:
-    """Fill the tables from all texts; learn the few hundred weights from a bounded number of them."""
+def learn_byte_model(texts: DataFrame) -> ContextMixer:
+    """The tables, the weights and the refining table, each learned from all texts.
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, held = np.zeros((N_CELLS, 2), np.int32), 0
-        for events, counts in _count_events(batches):
-            if held + counts.sum() >= 2**31:  # a cell might not hold more
-                yield from table_slices(table)
-                table[:], held = 0, 0
-            table += count_bits(events, counts)
-            held += counts.sum()
-        yield from table_slices(table)
+    The texts are read once. What is learned from then on is learned from their distinct events and counts.
+    """
+    spark = texts.sparkSession
 
     def list_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for events, counts in _count_events(batches):
             yield _counts_batch(events, counts)
 
-    table = sum_tables(texts.select("text").mapInArrow(fill, TABLE_SCHEMA), (N_CELLS, 2), summed=np.float32)
-    chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_weight_texts)
-    ids = [row.doc_id for row in chosen.where("doc_id is not null").collect()]
-    sample = texts.where(F.col("doc_id").isin(ids)).select("text").mapInArrow(list_events, "key long, n long")
-    found = sample.groupBy("key").agg(F.sum("n").alias("n")).orderBy("key").toArrow()
-    return learn_weights(table, found["key"].to_numpy().view(np.uint64), found["n"].to_numpy())
+    listed = texts.select("text").mapInArrow(list_events, "key long, n long")
+    events = stored(listed.groupBy("key").agg(F.sum("n").alias("n")), "byte-events")
+
+    def total(measure: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, ...], kind: type) -> np.ndarray:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = np.zeros(shape)
+            for batch in batches:
+                found += measure(batch["key"].to_numpy().view(np.uint64), batch["n"].to_numpy())
+            yield from table_slices(found.astype(kind))
+
+        return sum_tables(events.mapInArrow(add, TABLE_SCHEMA), shape, kind)
+
+    table = total(count_bits, (N_CELLS, 2), np.float32)
+    without = spark.sparkContext.broadcast(odds_without(table))
+    weights = learn_weights(
+        lambda tried: total(partial(_with_shared, slopes, without, tried), (8, ORDERS, 1 + ORDERS + ORDERS**2), np.float64)
+    )
+    seen = total(partial(_with_shared, count_grades, without, weights), (256, GRADES, 2), np.float64)
+    return ContextMixer(log_odds(table), weights, refine(seen))
+
+
+def _with_shared(
+    measure: Callable[..., np.ndarray], shared: Broadcast, weights: np.ndarray, events: np.ndarray, counts: np.ndarray
+) -> np.ndarray:
+    return measure(shared.value, weights, events, counts)
 
 
 def score_texts(texts: DataFrame, held_out: Column, max_sent_words: int = MAX_SENT_WORDS) -> DataFrame:

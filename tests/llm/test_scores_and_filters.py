@@ -8,15 +8,17 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from echoscope.llm import decontamination
+from echoscope.llm.context_mixing import count_bits, events_of, learn_weights, odds_without, slopes
 from echoscope.llm.decontamination import common_subsequence, find_leaks, latent_space
 from echoscope.llm.language_id import identify, identify_languages
 from echoscope.llm.quality_rules import judge_texts, text_statistics
-from echoscope.llm.text_scores import score_texts
+from echoscope.llm.text_scores import learn_byte_model, score_texts
 from echoscope.llm.toxicity import learn, score_toxicity
 from echoscope.llm.toxicity import score_texts as score_toxic
 from echoscope.llm.url_filter import judge_urls
@@ -166,6 +168,22 @@ def test_text_scores(texts, no_texts, rows):
     assert score_texts(no_texts, F.lit(False)).count() == 0
 
 
+def test_the_byte_model_has_the_best_weights_for_all_texts(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abc d" if k % 7 else "xyz", k=20)) for k in range(1500)]
+    mixer = learn_byte_model(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    events, counts = np.unique(events_of(data, np.arange(0, 20 * 1500 + 1, 20))[0], return_counts=True)
+    without = odds_without(count_bits(events, counts))
+
+    def cost(weights):
+        return slopes(without, weights, events, counts)[:, :, 0].sum() + ((weights - 1 / 6) ** 2).sum() / 2
+
+    best = learn_weights(lambda weights: slopes(without, weights, events, counts))
+    assert cost(mixer.weights) == pytest.approx(cost(best), rel=1e-9)
+    assert all(cost(best) <= cost(best + change) for change in (0.01, -0.01))
+
+
 def test_benchmark_items_are_found_word_for_word_and_reworded(spark, texts, no_texts):
     item = "which of the seven quiet rivers in northern valdoria runs dry each summer answer it is the lesser morn"
     reworded = item.replace("quiet", "calm").replace("runs", "goes").replace("summer", "year")
