@@ -5,6 +5,8 @@ and chains outside the 2-core could be peeled only one end at a time, a round fo
 chain; they are contracted instead, which takes rounds in proportion to the logarithm of the graph.
 Inside the 2-core, every account starts from its number of neighbours and takes the largest k for
 which k neighbours have at least k, until nothing changes; what is left is the core number.
+
+The joins of the rounds are merge joins: a broadcast would send every round's nodes through the driver.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ def both_ways(pairs: DataFrame) -> DataFrame:
 
 
 def _without_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    return edges.join(nodes.toDF("a"), "a", "left_anti").join(nodes.toDF("b"), "b", "left_anti")
+    return edges.join(nodes.toDF("a").hint("merge"), "a", "left_anti").join(nodes.toDF("b").hint("merge"), "b", "left_anti")
 
 
 def two_core(pairs: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ def two_core(pairs: DataFrame) -> DataFrame:
         edges = stored(left, "core-links")
     core = stored(edges.select("a").union(edges.select("b")).distinct().toDF("node"), "two-core")
     for taken in reversed(taken_out):
-        inside = taken.join(core.toDF("x"), "x", "left_semi").join(core.toDF("y"), "y", "left_semi")
+        inside = taken.join(core.toDF("x").hint("merge"), "x", "left_semi").join(core.toDF("y").hint("merge"), "y", "left_semi")
         core = stored(core.union(inside.select("node")), "two-core")
     return core
 
@@ -67,13 +69,13 @@ def core_numbers(pairs: DataFrame) -> DataFrame:
     """``(account_id, n_neighbours, core_number)`` of every account in distinct pairs ``a < b``."""
     pairs = stored(pairs, "neighbour-pairs")
     core = two_core(pairs)
-    inner = pairs.join(core.toDF("a"), "a", "left_semi").join(core.toDF("b"), "b", "left_semi")
+    inner = pairs.join(core.toDF("a").hint("merge"), "a", "left_semi").join(core.toDF("b").hint("merge"), "b", "left_semi")
     arcs = stored(both_ways(inner), "core-arcs")
     values = stored(arcs.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("value")), "core-values")
     total = None
     while total != (total := values.agg(F.sum("value")).first()[0]):
         # A neighbour above the account's own value counts as equal, so few distinct values are left.
-        met = arcs.join(values.toDF("b", "other"), "b").join(values.toDF("a", "own"), "a")
+        met = arcs.join(values.toDF("b", "other").hint("merge"), "b").join(values.toDF("a", "own").hint("merge"), "a")
         counts = met.groupBy("a", F.least("own", "other").alias("value")).agg(F.count(F.lit(1)).alias("n"))
         at_least = F.sum("n").over(Window.partitionBy("a").orderBy(F.desc("value")))
         best = counts.withColumn("k", F.least("value", at_least)).groupBy(F.col("a").alias("node")).agg(F.max("k").alias("value"))

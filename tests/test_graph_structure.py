@@ -216,3 +216,10 @@ def test_virality_is_the_mean_distance_between_posts(spark):
         ]
         expected[root] = (len(tree), pytest.approx(sum(distances) / len(distances)))
     assert {r.root_id: tuple(r)[1:] for r in found} == expected
+
+
+def test_rounds_of_core_numbers_broadcast_no_nodes(spark, capsys):
+    edges = spark.createDataFrame([(1, 2, 1), (2, 3, 1)], "a long, b long, n long")
+    cores._without_nodes(edges, spark.createDataFrame([(1,)], "node long")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
