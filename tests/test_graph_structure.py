@@ -9,6 +9,7 @@ import random
 import pytest
 
 from echoscope.operators import circles, cores, network, spread
+from echoscope.operators.components import stored
 from echoscope.sources.graph import SCHEMAS, read_graph
 
 
@@ -223,3 +224,18 @@ def test_rounds_of_core_numbers_broadcast_no_nodes(spark, capsys):
     cores._without_nodes(edges, spark.createDataFrame([(1,)], "node long")).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_sketches_are_written_once_for_each_step(spark, monkeypatch):
+    written = []
+
+    def count_and_store(rows, label):
+        written.append(label)
+        return stored(rows, label)
+
+    monkeypatch.setattr(spread, "stored", count_and_store)
+    posts = spark.createDataFrame([(1, 10), (2, 20), (3, 30)], "post_id long, account_id long")
+    retweets = spark.createDataFrame([(2, 1), (3, 2)], "retweet_id long, original_id long")
+    found = spread.step_audience(posts, retweets, 2)
+    assert {(r.account_id, r.steps, round(r.est_accounts)) for r in found.collect()} == {(10, 1, 1), (10, 2, 2), (20, 1, 1), (20, 2, 1)}
+    assert written.count("reached-accounts") == 3
