@@ -55,11 +55,15 @@ def cut_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     A document can end up with an empty text. Where a cut splits a character, the rest of it goes.
     """
-    found = remove_repeats(docs, length=50, keep=tuple(docs.columns))
-    text = F.replace(F.expr("make_valid_utf8(cast(kept as string))"), F.lit("�"), F.lit(""))
+    others = tuple(c for c in docs.columns if c != "text")
+    marked = docs.withColumn("_has_text", F.col("text").isNotNull())
+    found = remove_repeats(marked, length=50, keep=(*others, "_has_text"))
+    kept = F.col("kept").cast("string")
     changed = F.col("n_removed") > 0
-    new = {"text": F.when(changed, text).otherwise(F.col("other.text"))}
-    new["n_chars"] = F.when(changed, F.length(text)).otherwise(F.col("other.n_chars")) if "n_chars" in docs.columns else None
+    text = F.when(changed, F.replace(F.make_valid_utf8(kept), F.lit("�"), F.lit(""))).otherwise(kept)
+    new = {"text": F.when(F.col("other._has_text"), text)}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.when(changed, F.length(text)).otherwise(F.col("other.n_chars"))
     return found.select(
         *(
             new[c].cast(docs.schema[c].dataType).alias(c) if c in new else F.col(f"other.`{c}`")

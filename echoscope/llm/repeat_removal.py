@@ -27,6 +27,7 @@ from echoscope.llm.texts import join_ranges, read_documents, running_hash, span_
 from echoscope.operators.components import stored
 
 ANCHOR_BYTES = 16
+PART_BYTES = 250_000  # of text at once: every byte becomes several 8-byte numbers
 TEXT_PER_ANCHOR_SLOT = 48_000_000
 REPEATS_PER_SLOT = 20_000
 
@@ -67,7 +68,7 @@ def shared_anchors(texts: DataFrame, n_slots: int, length: int) -> DataFrame:
     """(text_key, anchors): the anchors of each text that a different text has, too."""
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_parts(batches):
+        for part, data, offsets in text_parts(batches, part_bytes=PART_BYTES):
             keys = part.column("text_key").to_numpy(zero_copy_only=False)
             anchors, owner, _, _ = anchor_runs(data, offsets, length)
             names = _anchor_names(anchors, n_slots)
@@ -123,7 +124,7 @@ def repeated_spans(anchored: DataFrame, n_anchor_slots: int, n_slots: int, lengt
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.filter(batch.column("anchors").is_valid())
-            for part, data, offsets in text_parts([batch]):
+            for part, data, offsets in text_parts([batch], part_bytes=PART_BYTES):
                 ids = part.column("doc_id").to_numpy(zero_copy_only=False)
                 anchors, owner, places, numbers = anchor_runs(data, offsets, length)
                 names = _anchor_names(anchors, n_anchor_slots).view(np.int64)

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import itertools
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from echoscope.llm.jaccard_join import near_duplicates
-from echoscope.llm.repeat_removal import remove_repeats
+from echoscope.llm.repeat_removal import PART_BYTES, anchor_runs, remove_repeats
 from echoscope.llm.repeats import first_owners
+from echoscope.llm.texts import text_parts
 
 
 def _groups(rows, width, percent):
@@ -70,6 +74,35 @@ def test_repeat_removal_accepts_no_rows_and_carries_columns(texts, no_texts, row
     assert {r.doc_id: r.other.text for r in found} == {row[0]: row[1] for row in rows}
 
 
+def test_anchors_of_many_texts_take_little_memory():
+    rng = np.random.default_rng(3)
+    made_up = [bytes(rng.integers(97, 123, 4000, np.uint8)).decode() for _ in range(1000)]
+    batch = pa.RecordBatch.from_arrays([pa.array(made_up)], ["text"])
+    tracemalloc.start()
+    for _, data, offsets in text_parts([batch], part_bytes=PART_BYTES):
+        anchor_runs(data, offsets, 50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30e6
+
+
+def test_cutting_repeated_strings_carries_each_text_once(spark, texts, rows, scratch, monkeypatch):
+    carried = []
+
+    def note_and_remove(docs, length, keep):
+        carried.extend(keep)
+        return remove_repeats(docs, length, keep)
+
+    monkeypatch.setattr(corpus_pipeline, "remove_repeats", note_and_remove)
+    found = corpus_pipeline.cut_repeated_strings(spark, texts, scratch)
+    assert found.columns == texts.columns and "text" not in carried
+    expected = {
+        key: None if text is None else rest.decode(errors="ignore")
+        for (key, text, *_), (*_, rest) in zip(rows, _rests(rows, 50).values(), strict=True)
+    }
+    assert {r.doc_id: r.text for r in found.collect()} == expected
+
+
 def test_intervals_find_the_least_owner_of_every_string():
     rng = random.Random(8)
     for length in (8, 13, 40):
