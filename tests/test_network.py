@@ -64,6 +64,28 @@ def sample(spark, data_root):
     return read_graph(spark, os.path.join(data_root, "sf0.001"))
 
 
+def test_a_pagerank_round_moves_the_ranks_once(spark, sample, monkeypatch):
+    kept = []
+    frame = type(sample.posts)
+    checkpoint = frame.checkpoint
+
+    def note_and_store(rows, *args, **kwargs):
+        found = checkpoint(rows, *args, **kwargs)
+        kept.append(rows)
+        return found
+
+    monkeypatch.setattr(frame, "checkpoint", note_and_store)
+    network.retweet_pagerank(sample.posts, sample.post_retweets)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = kept[-1].select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ReusedExchange" in plan
+
+
 def test_pagerank_matches_dense_power_iteration(spark, data_root, sample):
     expected = _dense_pagerank(_arcs(data_root, "sf0.001"))
     got = {r.account_id: r.rank for r in network.retweet_pagerank(sample.posts, sample.post_retweets).collect()}
