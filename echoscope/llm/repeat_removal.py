@@ -23,13 +23,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from echoscope.llm.repeats import first_owners
-from echoscope.llm.texts import join_ranges, read_documents, running_hash, span_hashes, text_parts
+from echoscope.llm.texts import (
+    count_sorted,
+    free_memory,
+    join_ranges,
+    read_documents,
+    running_hash,
+    span_hashes,
+    text_parts,
+)
 from echoscope.operators.components import stored
 
 ANCHOR_BYTES = 16
 PART_BYTES = 250_000  # of text at once: every byte becomes several 8-byte numbers
-TEXT_PER_ANCHOR_SLOT = 48_000_000
-REPEATS_PER_SLOT = 20_000
+PACK_BYTES = 8_000_000  # sent to the slots at once
+# Up to these numbers slots do not depend on the size of the corpus, beyond it a slot keeps its size.
+ANCHOR_SLOTS, TEXT_PER_ANCHOR_SLOT = 16, 48_000_000
+REPEAT_SLOTS, REPEATS_PER_SLOT = 256, 80_000
+# A slot is worked through in turns, so that its arrays stay small.
+ANCHOR_TURNS = 8
+REPEATS_AT_ONCE = 20_000
 
 
 def anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int):
@@ -64,48 +77,92 @@ def _slot_cuts(sorted_slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return cuts, np.append(cuts[1:], len(sorted_slots))
 
 
+def _packed(rows: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Rows (slot, bytes, ...) with what goes to one slot joined, for every ``PACK_BYTES``.
+
+    Texts come in small parts and slots are many, so a row for each part and slot would be too many.
+    """
+
+    def batch() -> pa.RecordBatch:
+        blobs = zip(*([b"".join(x) for x in zip(*own, strict=True)] for own in held.values()), strict=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(held, pa.int32()), *(pa.array(x, pa.binary()) for x in blobs)], ["slot", *names]
+        )
+
+    held: dict[int, list[list[bytes]]] = {}
+    size = 0
+    for slot, *blobs in rows:
+        held.setdefault(slot, []).append(blobs)
+        size += sum(map(len, blobs))
+        if size >= PACK_BYTES:
+            yield batch()
+            held, size = {}, 0
+    if held:
+        yield batch()
+
+
+def _joined(group: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.frombuffer(b"".join(group[name].to_pylist()), kind)
+
+
+def anchors_by_slot(batches: Iterator[pa.RecordBatch], n_slots: int, length: int) -> Iterator[tuple]:
+    """(slot, text_keys, counts, halves): the anchors of each text, as the half of the hash that the slot leaves open."""
+    for part, data, offsets in text_parts(batches, part_bytes=PART_BYTES):
+        keys = part.column("text_key").to_numpy(zero_copy_only=False)
+        anchors, owner, _, _ = anchor_runs(data, offsets, length)
+        names = _anchor_names(anchors, n_slots)
+        order = np.argsort(names >> np.uint64(32), kind="stable")
+        names, owner = names[order], owner[order]
+        for a, b in zip(*_slot_cuts(names >> np.uint64(32)), strict=True):
+            own, counts = np.unique(owner[a:b], return_counts=True)
+            halves = (names[a:b] & np.uint64(2**32 - 1)).astype(np.uint32)
+            yield int(names[a] >> np.uint64(32)), keys[own].tobytes(), counts.astype(np.int32).tobytes(), halves.tobytes()
+
+
+def meet_anchors(group: pa.Table) -> pa.Table:
+    """(text_key, anchors): the anchors of one slot that several texts have.
+
+    They are sorted a share at a time, as only those that texts have in common need to be kept.
+    """
+    keys, counts, halves = (
+        _joined(group, name, kind) for name, kind in (("text_keys", np.int64), ("counts", np.int32), ("halves", np.uint32))
+    )
+    texts_here, number = np.unique(keys, return_inverse=True)
+    number = np.repeat(number.astype(np.uint32), counts)
+    found = []
+    for turn in range(ANCHOR_TURNS):
+        here = halves % np.uint32(ANCHOR_TURNS) == turn
+        pairs = halves[here].astype(np.uint64)
+        pairs <<= np.uint64(32)
+        pairs |= number[here]
+        pairs.sort()
+        pairs, _ = count_sorted(pairs)
+        same = pairs[1:] >> np.uint64(32) == pairs[:-1] >> np.uint64(32)
+        found.append(pairs[(np.concatenate(([False], same)) | np.concatenate((same, [False])))[: len(pairs)]])
+    del halves, number
+    pairs = np.concatenate(found)
+    found.clear()
+    number = (pairs & np.uint64(2**32 - 1)).astype(np.uint32)
+    order = np.argsort(number, kind="stable")
+    slot = np.uint64(group["slot"][0].as_py())
+    names = (slot << np.uint64(32) | pairs >> np.uint64(32))[order].view(np.int64)
+    number = number[order]
+    cuts, _ = _slot_cuts(number)
+    ends = np.append(cuts, len(names)).astype(np.int32)
+    return pa.table({"text_key": texts_here[number[cuts]], "anchors": pa.ListArray.from_arrays(ends, names)})
+
+
 def shared_anchors(texts: DataFrame, n_slots: int, length: int) -> DataFrame:
     """(text_key, anchors): the anchors of each text that a different text has, too."""
+    names = ["text_keys", "counts", "halves"]
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_parts(batches, part_bytes=PART_BYTES):
-            keys = part.column("text_key").to_numpy(zero_copy_only=False)
-            anchors, owner, _, _ = anchor_runs(data, offsets, length)
-            names = _anchor_names(anchors, n_slots)
-            order = np.argsort(names >> np.uint64(32), kind="stable")
-            names, owner = names[order], owner[order]
-            rows = []
-            for a, b in zip(*_slot_cuts(names >> np.uint64(32)), strict=True):
-                own, counts = np.unique(owner[a:b], return_counts=True)
-                halves = (names[a:b] & np.uint64(2**32 - 1)).astype(np.uint32)
-                rows.append(
-                    (int(names[a] >> np.uint64(32)), keys[own].tobytes(), counts.astype(np.int32).tobytes(), halves.tobytes())
-                )
-            slots, *blobs = zip(*rows, strict=True) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(slots, pa.int32()), *(pa.array(x, pa.binary()) for x in blobs)],
-                ["slot", "text_keys", "counts", "halves"],
-            )
+        return _packed(anchors_by_slot(batches, n_slots, length), names)
 
     def meet(group: pa.Table) -> pa.Table:
-        keys, counts, halves = (
-            np.frombuffer(b"".join(group[name].to_pylist()), kind)
-            for name, kind in (("text_keys", np.int64), ("counts", np.int32), ("halves", np.uint32))
-        )
-        texts_here, number = np.unique(keys, return_inverse=True)
-        pairs = np.unique(halves.astype(np.uint64) << np.uint64(32) | np.repeat(number, counts).astype(np.uint64))
-        halves = pairs >> np.uint64(32)
-        same = halves[1:] == halves[:-1]
-        pairs = pairs[np.concatenate(([False], same)) | np.concatenate((same, [False]))] if len(pairs) else pairs
-        number = (pairs & np.uint64(2**32 - 1)).astype(np.int64)
-        order = np.argsort(number, kind="stable")
-        slot = np.uint64(group["slot"][0].as_py())
-        names = (slot << np.uint64(32) | pairs >> np.uint64(32))[order].view(np.int64)
-        cuts, _ = _slot_cuts(number[order])
-        ends = np.append(cuts, len(names)).astype(np.int32)
-        return pa.table(
-            {"text_key": texts_here[number[order][cuts]], "anchors": pa.ListArray.from_arrays(ends, names)}
-        )
+        found = meet_anchors(group)
+        free_memory()
+        return found
 
     return (
         texts.select("text_key", "text")
@@ -115,89 +172,103 @@ def shared_anchors(texts: DataFrame, n_slots: int, length: int) -> DataFrame:
     )
 
 
+def strings_by_slot(
+    batches: Iterator[pa.RecordBatch], n_anchor_slots: int, n_slots: int, length: int
+) -> Iterator[tuple]:
+    """(slot, ids, places, sizes, marks, bytes): the text around the shared anchors of each document.
+
+    Equal anchors have equal marks, by which a slot can be divided further.
+    """
+    for batch in batches:
+        batch = batch.filter(batch.column("anchors").is_valid())
+        for part, data, offsets in text_parts([batch], part_bytes=PART_BYTES):
+            ids = part.column("doc_id").to_numpy(zero_copy_only=False)
+            anchors, owner, places, numbers = anchor_runs(data, offsets, length)
+            names = _anchor_names(anchors, n_anchor_slots).view(np.int64)
+            lists = part.column("anchors")
+            known = lists.flatten().to_numpy()
+            # Membership is by text and anchor together: fold the text's number into the name.
+            fold = np.int64(0x5851F42D4C957F2D)
+            of = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+            with np.errstate(over="ignore"):
+                shared = np.isin(names + owner * fold, known + of * fold)
+            anchors, owner, places, numbers = (x[shared] for x in (anchors, owner, places, numbers))
+            marks, slots = np.divmod((anchors * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(20), np.uint64(n_slots))
+            order = np.argsort(slots, kind="stable")
+            slots, marks, owner, places = slots[order], marks[order].astype(np.uint8), owner[order], places[order]
+            sizes = numbers[order] + length - 1
+            text = data[join_ranges(places, sizes)]
+            ends = np.concatenate(([0], np.cumsum(sizes)))
+            for a, b in zip(*_slot_cuts(slots), strict=True):
+                yield (
+                    int(slots[a]),
+                    ids[owner[a:b]].astype(np.int64).tobytes(),
+                    (places[a:b] - offsets[owner[a:b]]).tobytes(),
+                    sizes[a:b].tobytes(),
+                    marks[a:b].tobytes(),
+                    text[ends[a] : ends[b]].tobytes(),
+                )
+
+
+def _repeated_starts(strings: list[bytes], ids: np.ndarray, places: np.ndarray, length: int):
+    """(start, document) of every ``length`` bytes that a document with a smaller id has, too."""
+    numbers: dict[bytes, int] = {}
+    number = np.array([numbers.setdefault(x, len(numbers)) for x in strings])
+    owners = np.full(len(numbers), np.iinfo(np.int64).max)
+    np.minimum.at(owners, number, ids)
+    least, begins = first_owners(list(numbers), owners, length)
+    # Back to every document's own string starts.
+    n_starts = np.array([len(x) for x in strings]) - length + 1
+    of = np.repeat(np.arange(len(ids)), n_starts)
+    repeated = least[join_ranges(begins[number], n_starts)] < ids[of]
+    return join_ranges(places, n_starts)[repeated], ids[of[repeated]]
+
+
+def compare_strings(group: pa.Table, length: int) -> pa.Table:
+    """(doc_id, starts, ends): the strings of one slot that a document with a smaller id has, too."""
+    ids, places, sizes = (_joined(group, name, np.int64) for name in ("ids", "places", "sizes"))
+    marks = _joined(group, "marks", np.uint8)
+    text = b"".join(group["bytes"].to_pylist())
+    ends = np.cumsum(sizes)
+    n_turns = min(1 + len(ids) // REPEATS_AT_ONCE, 256)
+    found = []
+    for turn in range(n_turns):
+        own = np.flatnonzero(marks % n_turns == turn)
+        if len(own):
+            strings = [text[a:b] for a, b in zip((ends - sizes)[own].tolist(), ends[own].tolist(), strict=True)]
+            found.append(_repeated_starts(strings, ids[own], places[own], length))
+    starts, owner = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.lexsort((starts, owner))
+    starts, owner = starts[order], owner[order]
+    new = np.concatenate(([True], (starts[1:] > starts[:-1] + length) | (owner[1:] != owner[:-1])))[: len(starts)]
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(starts)) - 1 if len(first) else first
+    cuts, _ = _slot_cuts(owner[first])
+    lists = np.append(cuts, len(first)).astype(np.int32)
+    return pa.table(
+        {
+            "doc_id": owner[first][cuts],
+            "starts": pa.ListArray.from_arrays(lists, starts[first]),
+            "ends": pa.ListArray.from_arrays(lists, starts[last] + length),
+        }
+    )
+
+
 def repeated_spans(anchored: DataFrame, n_anchor_slots: int, n_slots: int, length: int) -> DataFrame:
     """(doc_id, starts, ends): the strings of each text that a text with a smaller id has, too.
 
     ``anchored`` has the columns doc_id, text and anchors; rows with null anchors share nothing.
     """
+    names = ["ids", "places", "sizes", "marks", "bytes"]
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(batch.column("anchors").is_valid())
-            for part, data, offsets in text_parts([batch], part_bytes=PART_BYTES):
-                ids = part.column("doc_id").to_numpy(zero_copy_only=False)
-                anchors, owner, places, numbers = anchor_runs(data, offsets, length)
-                names = _anchor_names(anchors, n_anchor_slots).view(np.int64)
-                lists = part.column("anchors")
-                known = lists.flatten().to_numpy()
-                # Membership is by text and anchor together: fold the text's number into the name.
-                fold = np.int64(0x5851F42D4C957F2D)
-                of = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-                with np.errstate(over="ignore"):
-                    shared = np.isin(names + owner * fold, known + of * fold)
-                anchors, owner, places, numbers = (x[shared] for x in (anchors, owner, places, numbers))
-                slots = ((anchors * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(20)) % np.uint64(n_slots)
-                order = np.argsort(slots, kind="stable")
-                slots, owner, places = slots[order], owner[order], places[order]
-                sizes = numbers[order] + length - 1
-                text = data[join_ranges(places, sizes)]
-                ends = np.concatenate(([0], np.cumsum(sizes)))
-                rows = [
-                    (
-                        int(slots[a]),
-                        ids[owner[a:b]].astype(np.int64).tobytes(),
-                        (places[a:b] - offsets[owner[a:b]]).tobytes(),
-                        sizes[a:b].tobytes(),
-                        text[ends[a] : ends[b]].tobytes(),
-                    )
-                    for a, b in zip(*_slot_cuts(slots), strict=True)
-                ]
-                slot, *blobs = zip(*rows, strict=True) if rows else [[]] * 5
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(slot, pa.int32()), *(pa.array(x, pa.binary()) for x in blobs)],
-                    ["slot", "ids", "places", "sizes", "bytes"],
-                )
+        return _packed(strings_by_slot(batches, n_anchor_slots, n_slots, length), names)
 
     def compare(group: pa.Table) -> pa.Table:
-        ids, places, sizes = (
-            np.frombuffer(b"".join(group[name].to_pylist()), np.int64) for name in ("ids", "places", "sizes")
-        )
-        text = b"".join(group["bytes"].to_pylist())
-        ends = np.cumsum(sizes)
-        numbers: dict[bytes, int] = {}
-        number = np.array(
-            [
-                numbers.setdefault(text[a:b], len(numbers))
-                for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)
-            ]
-        )
-        owners = np.full(len(numbers), np.iinfo(np.int64).max)
-        np.minimum.at(owners, number, ids)
-        least, begins = first_owners(list(numbers), owners, length)
-        # Back to every document's own string starts.
-        n_starts = sizes - length + 1
-        of = np.repeat(np.arange(len(ids)), n_starts)
-        at = join_ranges(begins[number], n_starts)
-        repeated = least[at] < ids[of]
-        starts = join_ranges(places, n_starts)[repeated]
-        owner = ids[of[repeated]]
-        order = np.lexsort((starts, owner))
-        starts, owner = starts[order], owner[order]
-        new = np.concatenate(([True], (starts[1:] > starts[:-1] + length) | (owner[1:] != owner[:-1])))[: len(starts)]
-        first = np.flatnonzero(new)
-        last = np.append(first[1:], len(starts)) - 1 if len(first) else first
-        cuts, _ = _slot_cuts(owner[first])
-        lists = np.append(cuts, len(first)).astype(np.int32)
-        return pa.table(
-            {
-                "doc_id": owner[first][cuts],
-                "starts": pa.ListArray.from_arrays(lists, starts[first]),
-                "ends": pa.ListArray.from_arrays(lists, starts[last] + length),
-            }
-        )
+        return compare_strings(group, length)
 
     return (
-        anchored.mapInArrow(spread, "slot int, ids binary, places binary, sizes binary, bytes binary")
+        anchored.mapInArrow(spread, "slot int, ids binary, places binary, sizes binary, marks binary, bytes binary")
         .groupBy("slot").applyInArrow(compare, "doc_id long, starts array<long>, ends array<long>")
         .groupBy("doc_id")
         .agg(F.flatten(F.collect_list("starts")).alias("starts"), F.flatten(F.collect_list("ends")).alias("ends"))
@@ -259,14 +330,14 @@ def remove_repeats(texts: DataFrame, length: int = 50, keep: tuple[str, ...] = (
     copies = keys.join(firsts, ["digest", "text_key"]).where("doc_id > first")
     copies = stored(copies.select("doc_id").distinct().withColumn("is_copy", F.lit(True)), "copies")
 
-    n_anchor_slots = 8 + (keys.agg(F.sum("n")).first()[0] or 0) // TEXT_PER_ANCHOR_SLOT
+    n_anchor_slots = max(ANCHOR_SLOTS, (keys.agg(F.sum("n")).first()[0] or 0) // TEXT_PER_ANCHOR_SLOT)
     shared = shared_anchors(texts.select(text_key, "text"), n_anchor_slots, length)
     anchors = stored(
         firsts.join(shared, "text_key").groupBy(F.col("first").alias("doc_id"))
         .agg(F.flatten(F.collect_list("anchors")).alias("anchors")),
         "shared-anchors",
     )
-    n_slots = 8 + (anchors.agg(F.sum(F.size("anchors"))).first()[0] or 0) // REPEATS_PER_SLOT
+    n_slots = max(REPEAT_SLOTS, (anchors.agg(F.sum(F.size("anchors"))).first()[0] or 0) // REPEATS_PER_SLOT)
 
     # Both joins shuffle the same columns by the same key, so Spark moves the texts once.
     spans = repeated_spans(texts.join(anchors, "doc_id", "left"), n_anchor_slots, n_slots, length)

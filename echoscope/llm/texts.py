@@ -57,7 +57,7 @@ def kept_for_stage() -> dict:
     return _kept[stage]
 
 
-def _free_memory() -> None:
+def free_memory() -> None:
     """Drop the power tables and give freed memory back to the system.
 
     A worker stays for a while after its task, next to those of later stages.
@@ -96,7 +96,7 @@ def text_parts(
                 ends[first : last + 1] - ends[first],
             )
             first = last
-    _free_memory()
+    free_memory()
 
 
 def powers(name: str, base: int, n: int) -> np.ndarray:

@@ -12,7 +12,14 @@ import pytest
 
 import corpus_pipeline
 from echoscope.llm.jaccard_join import near_duplicates
-from echoscope.llm.repeat_removal import PART_BYTES, anchor_runs, remove_repeats
+from echoscope.llm.repeat_removal import (
+    PART_BYTES,
+    _packed,
+    anchor_runs,
+    anchors_by_slot,
+    meet_anchors,
+    remove_repeats,
+)
 from echoscope.llm.repeats import first_owners
 from echoscope.llm.texts import text_parts
 
@@ -86,6 +93,28 @@ def test_anchors_of_many_texts_take_little_memory():
     assert peak < 30e6
 
 
+def _packed_anchors(n_texts, n_slots):
+    rng = np.random.default_rng(5)
+    made_up = [bytes(rng.integers(97, 123, 4000, np.uint8)).decode() for _ in range(n_texts)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(n_texts), pa.int64()), pa.array(made_up)], ["text_key", "text"])
+    return pa.Table.from_batches(_packed(anchors_by_slot([batch], n_slots, 50), ["text_keys", "counts", "halves"]))
+
+
+def test_small_parts_of_text_share_the_rows_sent_to_a_slot():
+    assert 4000 * 500 > 7 * PART_BYTES
+    assert _packed_anchors(500, n_slots=40).num_rows == 40
+
+
+def test_meeting_anchors_takes_little_memory():
+    group = _packed_anchors(2000, n_slots=1)
+    n_anchors = sum(len(x) for x in group["halves"].to_pylist()) // 4
+    tracemalloc.start()
+    meet_anchors(group)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 24 * n_anchors
+
+
 def test_cutting_repeated_strings_carries_each_text_once(spark, texts, rows, scratch, monkeypatch):
     carried = []
 
