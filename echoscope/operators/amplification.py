@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from echoscope.functions.times import utc_hour_start, valid_time
+from echoscope.operators.components import stored
 from echoscope.operators.reach import retweet_edges
 from echoscope.runs import TopicWindow
 from echoscope.sources.graph import Graph
 
 HOUR = 3600
 BASELINE_HOURS = 168
+FOLLOWER_CELLS = 32
 
 
 def coordinated_retweeters(
@@ -105,24 +107,45 @@ def distinct_audience_reach(
     """How many different accounts follow the author or a retweeter of each retweeted original.
 
     ``n_follows`` counts a follower once for each spreader followed, ``distinct_audience`` once.
+
+    An account that half the network follows may spread thousands of posts. So the followers of each
+    original's most followed spreader are only counted, and those of the others are looked up in them.
     """
     edges = retweet_edges(graph, window).select("original_id", "account_id", "retweeter_id")
-    spreaders = edges.select(
-        "original_id", "account_id", F.explode(F.array("account_id", "retweeter_id")).alias("followed_id")
-    ).distinct()
-    sizes = spreaders.groupBy("original_id", "account_id").agg(F.count(F.lit(1)).alias("n_spreaders"))
-    follows = account_follows.select("follower_id", "followed_id").distinct()
-    audience = (
-        spreaders.join(follows, "followed_id")
-        .groupBy("original_id", "follower_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .groupBy("original_id")
-        .agg(F.sum("n").alias("n_follows"), F.count(F.lit(1)).alias("distinct_audience"))
+    spreaders = stored(
+        edges.select(
+            "original_id", "account_id", F.explode(F.array("account_id", "retweeter_id")).alias("followed_id")
+        ).distinct(),
+        "spreaders",
     )
-    return sizes.join(audience, "original_id", "left").select(
+    follows = stored(
+        account_follows.select("follower_id", "followed_id").join(spreaders, "followed_id", "left_semi").distinct(),
+        "spreaders-followers",
+    )
+    n_followers = follows.groupBy("followed_id").agg(F.count(F.lit(1)).alias("n"))
+    sized = spreaders.join(n_followers, "followed_id", "left").withColumn("n", F.coalesce("n", F.lit(0)))
+    most = stored(
+        sized.groupBy("original_id").agg(F.sum("n").alias("n_follows"), F.max(F.struct("n", "followed_id")).alias("most")),
+        "most-followed-spreaders",
+    ).select("original_id", "n_follows", F.col("most.n").alias("n_most"), F.col("most.followed_id").alias("most_id"))
+
+    # The followers of one account are dealt over cells, so that no task gets all of them.
+    cell = F.pmod(F.xxhash64("follower_id"), F.lit(FOLLOWER_CELLS)).cast("int")
+    others = (
+        spreaders.join(most, "original_id")
+        .where("followed_id != most_id")
+        .select("original_id", "most_id", "followed_id", F.explode(F.sequence(F.lit(0), F.lit(FOLLOWER_CELLS - 1))).alias("cell"))
+    )
+    reached = others.join(follows.withColumn("cell", cell), ["followed_id", "cell"]).select("original_id", "most_id", "follower_id").distinct()
+    known = follows.select(F.col("follower_id").alias("known_id"), F.col("followed_id").alias("known_most"))
+    is_known = F.col("follower_id").eqNullSafe(F.col("known_id")) & (F.col("most_id") == F.col("known_most"))
+    added = reached.join(known, is_known, "left_anti").groupBy("original_id").agg(F.count(F.lit(1)).alias("n_added"))
+
+    sizes = spreaders.groupBy("original_id", "account_id").agg(F.count(F.lit(1)).alias("n_spreaders"))
+    return sizes.join(most, "original_id").join(added, "original_id", "left").select(
         "original_id",
         "account_id",
         "n_spreaders",
-        F.coalesce("n_follows", F.lit(0)).alias("n_follows"),
-        F.coalesce("distinct_audience", F.lit(0)).alias("distinct_audience"),
+        "n_follows",
+        (F.col("n_most") + F.coalesce("n_added", F.lit(0))).alias("distinct_audience"),
     )
