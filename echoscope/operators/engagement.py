@@ -54,12 +54,11 @@ def engagement_by_kind(graph: Graph, window: TopicWindow | None = None) -> DataF
     return engagement_by_kind_runs(graph, window).drop(*RUN_COLS)
 
 
-def _account_sides(graph: Graph, plan: RunPlan) -> DataFrame:
-    """Both post kinds of each account side by side, in one aggregation."""
-    rows = topic_post_rows(graph, plan, check_author=False)
+def account_sides(rows: DataFrame, keys: list[str] = RUN_COLS) -> DataFrame:
+    """Both post kinds of each account side by side, in one aggregation of the selected posts."""
     original = ~F.col("is_retweet")
     retweet = F.col("is_retweet")
-    return rows.groupBy(*RUN_COLS, "account_id").agg(
+    return rows.groupBy(*keys, "account_id").agg(
         F.count_if(original).alias("n_originals"),
         F.count_if(retweet).alias("n_retweets"),
         F.sum(F.when(original, F.col("reply_count"))).alias("replies_o"),
@@ -71,7 +70,7 @@ def _account_sides(graph: Graph, plan: RunPlan) -> DataFrame:
     )
 
 
-def _side_totals(sides: DataFrame, collapse_equal_sides: bool) -> DataFrame:
+def side_totals(sides: DataFrame, collapse_equal_sides: bool = True, keys: list[str] = RUN_COLS) -> DataFrame:
     both = (F.col("n_originals") > 0) & (F.col("n_retweets") > 0)
     equal = F.col("replies_o").eqNullSafe(F.col("replies_r")) & F.col("likes_o").eqNullSafe(
         F.col("likes_r")
@@ -81,7 +80,7 @@ def _side_totals(sides: DataFrame, collapse_equal_sides: bool) -> DataFrame:
     added = likes_o + likes_r
     likes = F.when(both & equal, likes_o).otherwise(added) if collapse_equal_sides else added
     return sides.select(
-        *RUN_COLS,
+        *keys,
         "account_id",
         F.coalesce(F.col("retweets_o"), F.lit(0)).alias("retweets_received"),
         F.col("retweets_r").alias("retweets_made"),
@@ -94,7 +93,7 @@ def retweet_totals_runs(
 ) -> DataFrame:
     """Retweets received and made and likes received per run and eligible account."""
     plan = as_plan(runs)
-    totals = _side_totals(_account_sides(graph, plan), collapse_equal_sides)
+    totals = side_totals(account_sides(topic_post_rows(graph, plan, check_author=False)), collapse_equal_sides)
     authors = eligible_accounts(graph.accounts, plan.platform).select("account_id")
     return totals.join(authors, "account_id", "left_semi")
 
@@ -115,7 +114,7 @@ def account_engagement_runs(
     time) is kept for the activity rate.
     """
     plan = as_plan(runs)
-    totals = _side_totals(_account_sides(graph, plan), collapse_equal_sides)
+    totals = side_totals(account_sides(topic_post_rows(graph, plan, check_author=False)), collapse_equal_sides)
     profiles = eligible_accounts(graph.accounts, plan.platform).select(
         "account_id",
         "created_ts",

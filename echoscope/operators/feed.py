@@ -10,7 +10,7 @@ left out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from echoscope.functions.positions import with_positions
@@ -44,10 +44,15 @@ FEED_COLS = [
 ]
 
 
-def summarize(classified: DataFrame, swap_scores: bool = True) -> DataFrame:
-    """The nine-column summary of a detail table (one run)."""
+def published_scores(swap_scores: bool = True) -> list[Column]:
+    """The scaled scores under the names they are published by."""
     effective = "scaled_interactivity" if swap_scores else "scaled_effectivity"
     interactive = "scaled_effectivity" if swap_scores else "scaled_interactivity"
+    return [F.col(interactive).alias("rangeInteractive"), F.col(effective).alias("rangeEffective")]
+
+
+def summarize(classified: DataFrame, swap_scores: bool = True) -> DataFrame:
+    """The nine-column summary of a detail table (one run)."""
     return classified.select(
         F.col("user_name").alias("title"),
         F.col("image_url").alias("Image"),
@@ -56,8 +61,7 @@ def summarize(classified: DataFrame, swap_scores: bool = True) -> DataFrame:
         F.lit(1).alias("dateFilter"),
         F.col("country").alias("countryCode"),
         F.col("location").alias("Location"),
-        F.col(interactive).alias("rangeInteractive"),
-        F.col(effective).alias("rangeEffective"),
+        *published_scores(swap_scores),
     )
 
 

@@ -74,9 +74,9 @@ DETAIL_COLS = [
 ]
 
 
-def with_run_stats(df: DataFrame, stats: DataFrame) -> DataFrame:
+def with_run_stats(df: DataFrame, stats: DataFrame, keys: list[str] = RUN_COLS) -> DataFrame:
     """Attach per-run statistics, one row for each run, to every row of the run."""
-    return df.join(stats, RUN_COLS, "left")
+    return df.join(stats, keys, "left")
 
 
 def account_features_runs(
@@ -128,8 +128,8 @@ def population(
     return features.checkpoint()
 
 
-def with_activity(features: DataFrame) -> DataFrame:
-    """Add ``age_days``, ``activity``, the run's ``mean_activity`` and ``status``."""
+def with_activity(features: DataFrame, keys: list[str] = RUN_COLS) -> DataFrame:
+    """Add ``age_days``, ``activity``, the run's ``mean_activity`` and ``status``; ``keys`` tell runs apart."""
     age = (utc_day_number("as_of") - utc_day_number("created_ts")).cast("int")
     total = (
         F.col("retweets_received") + F.col("follower_count") + F.col("following_count")
@@ -137,8 +137,8 @@ def with_activity(features: DataFrame) -> DataFrame:
     rated = features.withColumn("age_days", age).withColumn(
         "activity", F.coalesce(F.try_divide(total, F.col("age_days")), F.lit(0.0))
     )
-    means = rated.groupBy(*RUN_COLS).agg(F.avg("activity").alias("mean_activity"))
-    return with_run_stats(rated, means).withColumn(
+    means = rated.groupBy(*keys).agg(F.avg("activity").alias("mean_activity"))
+    return with_run_stats(rated, means, keys).withColumn(
         "status",
         F.when(F.col("activity") > F.col("mean_activity"), F.lit("active")).otherwise(
             F.lit("passive")
@@ -205,15 +205,15 @@ def active_scores(graph: Graph, window: TopicWindow | None = None) -> DataFrame:
     )
 
 
-def with_scaled(scored: DataFrame, subtract_min: bool = False) -> DataFrame:
+def with_scaled(scored: DataFrame, subtract_min: bool = False, keys: list[str] = RUN_COLS) -> DataFrame:
     """Add the run's score bounds and both scaled scores."""
-    bounds = scored.groupBy(*RUN_COLS).agg(
+    bounds = scored.groupBy(*keys).agg(
         F.min("interactivity").alias("min_interactivity"),
         F.max("interactivity").alias("max_interactivity"),
         F.min("effectivity").alias("min_effectivity"),
         F.max("effectivity").alias("max_effectivity"),
     )
-    return with_run_stats(scored, bounds).withColumns(
+    return with_run_stats(scored, bounds, keys).withColumns(
         {
             "scaled_interactivity": scores.scaled(
                 F.col("interactivity"),

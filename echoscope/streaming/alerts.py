@@ -2,7 +2,8 @@
 
 An alert belongs to the hour in which posts were ingested, however the stream is cut into
 micro-batches. Each micro-batch stores its posts, scores the feed as it stood after every hour from
-the earliest one it brought something for, and logs the differences between consecutive hours. A later
+the earliest one it brought something for, and logs the differences between consecutive hours. All
+hours are scored together, so the number of jobs doesn't depend on how many there are. A later
 micro-batch that brings more posts for an hour takes the place of what was logged from that hour
 on, so alerts are never lost or repeated, also when a stopped job starts again.
 
@@ -12,7 +13,6 @@ originals. Hours without any leave the feed as it was.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,10 +22,12 @@ from pyspark.sql.streaming import StreamingQuery
 from echoscope.functions.positions import with_positions
 from echoscope.functions.times import utc_hour_start
 from echoscope.operators.components import stored
-from echoscope.operators.feed import feed_order, feed_rows, score_summary
-from echoscope.operators.selection import topic_post_rows
+from echoscope.operators.engagement import account_sides, side_totals
+from echoscope.operators.feed import feed_order, feed_rows, published_scores
+from echoscope.operators.scoring import classify, with_activity, with_scaled, with_scores
+from echoscope.operators.selection import PROFILE_COUNTERS, candidate_rows, eligible_accounts, topic_post_rows
 from echoscope.runs import TopicWindow
-from echoscope.session import fresh_folder, read_parquet_if_exists
+from echoscope.session import read_parquet_if_exists
 from echoscope.sources.graph import POSTS_SCHEMA, Graph
 from echoscope.streaming.changelog import batch_writer
 from echoscope.streaming.jobs import StreamSource, finish
@@ -37,7 +39,6 @@ _ALERTS = (
     "previous_position int, current_position int, batch_id long"
 )
 _REVISIONS = "first_hour timestamp, batch_id long"
-PARALLEL_HOURS = 4
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
@@ -55,23 +56,91 @@ def relevant_graph(graph: Graph, window: TopicWindow) -> Graph:
     return graph.with_tables(posts=posts, post_retweets=links, post_definitions=tags, accounts=accounts)
 
 
+def _running(rows: DataFrame, key: str, totals: dict) -> DataFrame:
+    """Rows (key, step, ...) with each of the ``totals`` taken over all steps so far."""
+    so_far = Window.partitionBy(key).orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return rows.withColumns({name: total(name).over(so_far) for name, total in totals.items()})
+
+
+def _until(key: str):
+    """The step at which the next row of the same key takes over."""
+    return F.lead("step").over(Window.partitionBy(key).orderBy("step"))
+
+
+def _every_step(states: DataFrame, last: int) -> DataFrame:
+    """A row for every step at which an account's state holds, from rows for the steps that changed it."""
+    ends = states.withColumn("_last", F.coalesce(_until("account_id") - 1, F.lit(last)))
+    return ends.withColumn("step", F.explode(F.sequence("step", "_last"))).drop("_last")
+
+
+def _engagement_by_step(rows: DataFrame, last: int) -> DataFrame:
+    """Totals of each posting account after each step."""
+    sides = account_sides(rows.where("keyword_type"), ["step"])
+    totals = {name: F.sum for name in sides.columns if name not in ("step", "account_id")}
+    return _every_step(side_totals(_running(sides, "account_id", totals), keys=["step"]), last)
+
+
+def _reach_by_step(graph: Graph, rows: DataFrame, platform: str, last: int) -> DataFrame:
+    """``(step, account_id, reach)``: the mean audience of each author's retweeted originals after each step.
+
+    A retweet counts from the step at which it and its original are both known.
+    """
+    authors = eligible_accounts(graph.accounts, platform).select("account_id", F.col("follower_count").alias("author_followers"))
+    originals = rows.where("not is_retweet").select(F.col("post_id").alias("original_id"), "definition_id", "account_id", "step")
+    retweets = graph.posts.where("account_id is not null").select(
+        F.col("post_id").alias("retweet_id"), F.col("account_id").alias("retweeter_id"), F.col("step").alias("retweet_step")
+    )
+    retweeters = graph.accounts.select(F.col("account_id").alias("retweeter_id"), F.col("follower_count").alias("audience"))
+    ends = ["original_id", "definition_id", "account_id", "author_followers", "retweet_id", "retweeter_id"]
+    edges = (
+        graph.post_retweets.join(originals.join(authors, "account_id"), "original_id")
+        .join(retweets, "retweet_id")
+        .groupBy(*ends)
+        .agg(F.min(F.greatest("step", "retweet_step")).alias("step"))
+        .join(retweeters, "retweeter_id")
+    )
+    largest = {name: F.max for name in ("account_id", "author_followers")}
+    posts = edges.groupBy("original_id", "step").agg(F.sum("audience").alias("audience"), *(F.max(c).alias(c) for c in largest))
+    posts = _running(posts, "original_id", {"audience": F.sum, **largest}).withColumn("until", _until("original_id"))
+    # What a post adds to its author holds until the post's next step takes it back and adds anew.
+    reach = F.col("author_followers") + F.col("audience")
+    adds = [F.lit(1).alias("n_posts"), reach.isNotNull().cast("int").alias("n_known"), F.coalesce(reach, F.lit(0)).alias("total")]
+    added = posts.select("account_id", "step", *adds)
+    taken = posts.where("until is not null").select("account_id", F.col("until").alias("step"), *adds)
+    taken = taken.select("account_id", "step", *((-F.col(c)).alias(c) for c in ("n_posts", "n_known", "total")))
+    changes = added.union(taken).groupBy("account_id", "step").agg(*(F.sum(c).alias(c) for c in ("n_posts", "n_known", "total")))
+    states = _every_step(_running(changes, "account_id", {c: F.sum for c in ("n_posts", "n_known", "total")}), last)
+    mean = F.when(F.col("n_known") > 0, F.col("total").cast("double") / F.col("n_posts"))
+    return states.where("n_posts > 0").select("step", "account_id", mean.alias("reach"))
+
+
 def feeds_by_hour(graph: Graph, window: TopicWindow, hours: list[datetime]) -> DataFrame:
-    """``(hour, account_id, type, position)``: the feed after each of the hours."""
-    spark = graph.posts.sparkSession
-    folder = fresh_folder(spark, "hourly-feeds")
-
-    def score(hour: datetime) -> None:
-        known = graph.with_tables(posts=graph.posts.where(F.col("hour") <= F.lit(hour)).drop("hour"))
-        feed_rows(score_summary(known, window)).write.parquet(f"{folder}/{hour:%Y%m%d%H}")
-
-    with ThreadPoolExecutor(PARALLEL_HOURS) as pool:
-        list(pool.map(score, hours))
-    paths = [f"{folder}/{hour:%Y%m%d%H}" for hour in hours]
-    stamp = F.regexp_extract(F.input_file_name(), r"/(\d{10})/[^/]*$", 1)
-    rows = spark.read.parquet(*paths).withColumn("hour", F.to_timestamp(F.concat(stamp, F.lit("+0000")), "yyyyMMddHHZ"))
-    ranked = with_positions(rows, [F.asc("hour"), *feed_order()])
-    first = ranked.groupBy("hour").agg(F.min("position").alias("first"))
-    return ranked.join(first, "hour").select(
+    """``(hour, account_id, type, position)``: the feed after each of the hours.
+
+    The hours are steps 1, 2, ...; what came before them is known at the first.
+    """
+    spark, plan, last = graph.posts.sparkSession, window.plan(), len(hours)
+    clock = F.broadcast(spark.createDataFrame(list(zip(hours, range(1, last + 1), strict=True)), "hour timestamp, step int"))
+    posts = graph.posts.withColumn("hour", F.greatest("hour", F.lit(hours[0]))).join(clock, "hour").drop("hour")
+    graph = graph.with_tables(posts=stored(posts, "stepped-posts"))
+    rows = candidate_rows(graph, plan, keep=("step",))
+    rows = stored(rows.groupBy(*(c for c in rows.columns if c != "step")).agg(F.min("step").alias("step")), "stepped-rows")
+    profiles = eligible_accounts(graph.accounts, plan.platform).select(
+        "account_id", "created_ts", *(F.coalesce(F.col(c), F.lit(0)).alias(c) for c in PROFILE_COUNTERS)
+    )
+    features = (
+        _engagement_by_step(rows, last)
+        # Rows for every step take little room in a shuffle and much in a table sent to all tasks.
+        .join(_reach_by_step(graph, rows, plan.platform, last).hint("merge"), ["step", "account_id"])
+        .join(profiles, "account_id")
+        .withColumn("as_of", F.lit(plan.end))
+    )
+    active = with_scores(with_activity(stored(features, "stepped-features"), ["step"]))
+    classified = classify(with_scaled(active, keys=["step"]))
+    summary = classified.select("step", F.col("account_id").alias("accountId"), F.col("active_type").alias("activeType"), *published_scores())
+    ranked = with_positions(feed_rows(summary), [F.asc("step"), *feed_order()])
+    first = ranked.groupBy("step").agg(F.min("position").alias("first"))
+    return ranked.join(first, "step").join(clock, "step").select(
         "hour", F.col("accountId").alias("account_id"), F.col("activeType").alias("type"),
         (F.col("position") - F.col("first") + 1).cast("int").alias("position"),
     )

@@ -80,3 +80,23 @@ def test_alerts_lead_to_the_feed_and_do_not_depend_on_the_cut(spark, scratch):
     cut = alerts.read_alerts(spark, f"{scratch}/b")
     assert sorted(map(str, cut.collect())) == sorted(map(str, whole))
     assert sorted(map(tuple, alerts.apply_alerts(cut).collect())) == sorted((k, *v) for k, v in state.items() if v[0])
+
+
+def test_more_hours_take_no_more_jobs(spark):
+    rows = build_graph(spark).posts.collect()
+    start = dt.datetime(2024, 1, 30, 14, tzinfo=dt.timezone.utc)
+    counts = []
+    for n_hours in (2, 12):
+        # Made-up arrivals, dealt evenly over the hours.
+        times = [start + dt.timedelta(hours=k % n_hours) for k in range(len(rows))]
+        columns = [(*row[:-1], at) for row, at in zip(rows, times, strict=True)]
+        graph = build_graph(spark)
+        posts = spark.createDataFrame(columns, graph.posts.schema)
+        graph = alerts.relevant_graph(graph.with_tables(posts=posts), WINDOW)
+        group = f"feeds of {n_hours} hours"
+        spark.sparkContext.setJobGroup(group, group)
+        feeds = alerts.feeds_by_hour(graph, WINDOW, [start + dt.timedelta(hours=k) for k in range(n_hours)])
+        assert feeds.count() > 0
+        counts.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < counts[1] < 1.5 * counts[0]
