retweet_clustering: search for triangles once and move ids only

Symptom: retweet_clustering moved five times as much data between tasks as it read.
Evidence: the pairs of neighbours were made and moved three times, once for each corner of a triangle, and every account carried its number of neighbours along; on 0.05 GB of tables this was 175 of the 257 MB written.
Fix: one search lists all three corners of each triangle. Pairs carry only account ids, and accounts with one neighbour, which are in no triangle, are left out of the search.
Effect: at 1 GB of input CPU 752 -> 368 s, shuffle 3.01 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 0.95 -> 0.61 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 338 -> 268 MB; at 6 GB of input CPU 2824 -> 992 s, shuffle 18.23 -> 8.30 GB, spill 0.00 -> 0.00 GB, read 5.80 -> 3.69 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 614 -> 332 s, shuffle 2.22 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.53 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 407 -> 268 MB.

@@ -11,8 +11,6 @@ The joins of the rounds are merge joins: a broadcast would send every round's no
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,17 +89,19 @@ def triangle_counts(pairs: DataFrame) -> DataFrame:
 
     Every pair points from the account with fewer neighbours to the other. An account then points to at most
     about the square root of twice the number of pairs, however many neighbours it has, and only pairs of
-    those are tried; the accounts around a star's centre give none.
+    those are tried; the accounts around a star's centre give none. Each triangle is found once, from the account
+    that points to both others. Accounts with one neighbour are in none and are left out of the search.
     """
     pairs = stored(pairs, "neighbour-pairs")
     degrees = stored(both_ways(pairs).groupBy("a").agg(F.count(F.lit(1)).alias("n")).toDF("account_id", "n_neighbours"), "degrees")
-    ranked = pairs.join(degrees.toDF("a", "n_a"), "a").join(degrees.toDF("b", "n_b"), "b")
+    linked = degrees.where("n_neighbours > 1")
+    ranked = pairs.join(linked.toDF("a", "n_a"), "a").join(linked.toDF("b", "n_b"), "b")
     one, other = F.struct(F.col("n_a").alias("n"), F.col("a").alias("id")), F.struct(F.col("n_b").alias("n"), F.col("b").alias("id"))
-    arcs = stored(ranked.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high")), "ranked-pairs")
-    wedges = arcs.toDF("low", "middle").join(arcs, "low").where("middle < high")
-    corners = wedges.join(arcs.toDF("middle", "high"), ["middle", "high"])
-    found = reduce(DataFrame.union, [corners.select(F.col(f"{c}.id").alias("account_id")) for c in ("low", "middle", "high")])
-    triangles = found.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_triangles"))
+    arcs = stored(ranked.select(F.least(one, other)["id"].alias("low"), F.greatest(one, other)["id"].alias("high")), "ranked-pairs")
+    wedges = arcs.toDF("low", "a").join(arcs.toDF("low", "b"), "low").where("a < b")
+    closing = arcs.select(F.least("low", "high").alias("a"), F.greatest("low", "high").alias("b"))
+    corners = wedges.join(closing, ["a", "b"]).select(F.explode(F.array("low", "a", "b")).alias("account_id"))
+    triangles = corners.groupBy("account_id").agg(F.count(F.lit(1)).alias("n_triangles"))
     n = F.col("n_neighbours").cast("double")
     count = F.coalesce("n_triangles", F.lit(0))
     return degrees.join(triangles, "account_id", "left").select(

@@ -72,6 +72,22 @@ def test_triangles_equal_brute_force(spark):
     assert len(found) == len(neighbours) and sum(n for _, n, _ in found.values()) % 3 == 0
 
 
+def test_pairs_of_neighbours_are_tried_once_for_all_three_accounts(spark):
+    found = cores.triangle_counts(spark.createDataFrame([(1, 2), (1, 3), (2, 3)], "a long, b long"))
+    # Neighbours of one account, the pair that closes them, and the accounts without triangles.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 3
+    assert {tuple(row) for row in found.collect()} == {(1, 2, 1, 1.0), (2, 2, 1, 1.0), (3, 2, 1, 1.0)}
+
+
+def test_triangles_of_odd_pairs(spark):
+    # Made up: pairs the other way round, one that comes twice, one with itself, and missing ends.
+    pairs = [(3, 1), (2, 1), (2, 3), (2, 3), (4, 4), (4, 1), (None, 1), (2, None), (None, None), (7, 8)]
+    found = cores.triangle_counts(spark.createDataFrame(pairs, "a long, b long")).collect()
+    assert {r.account_id: (r.n_neighbours, r.n_triangles) for r in found} == {
+        None: (4, 0), 1: (4, 3), 2: (4, 2), 3: (3, 2), 4: (3, 2), 7: (1, 0), 8: (1, 0),
+    }
+
+
 def test_repeated_and_reversed_links_are_one_pair(spark):
     posts = spark.createDataFrame([(k, k % 3) for k in range(6)], "post_id long, account_id long")
     links = spark.createDataFrame([(0, 1), (0, 1), (4, 3), (2, 5), (3, 7)], "retweet_id long, original_id long")
