@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from echoscope.functions.positions import with_positions
+from echoscope.operators.components import stored
 from echoscope.operators.selection import eligible_accounts, topic_post_rows
 from echoscope.runs import RUN_COLS, RunPlan, TopicWindow, as_plan
 from echoscope.sources.graph import Graph
@@ -34,6 +35,15 @@ def _qualifying_originals(graph: Graph, plan: RunPlan, strict_topic: bool) -> Da
     return rows.join(authors, "account_id")
 
 
+def _written(rows: DataFrame, graph: Graph, label: str) -> DataFrame:
+    """Rows found from a prepared selection, written before they are joined with the next whole table.
+
+    Spark can't tell how few rows a join leaves, and would shuffle all posts, links and accounts to meet them. It knows
+    the size of a written table, and broadcasts that instead if it is below the session's limit.
+    """
+    return rows if graph.selected is None else stored(rows, label)
+
+
 def retweet_edges_runs(
     graph: Graph, runs: RunPlan | TopicWindow | None = None, strict_topic: bool = False
 ) -> DataFrame:
@@ -42,6 +52,7 @@ def retweet_edges_runs(
     originals = _qualifying_originals(graph, plan, strict_topic)
     if strict_topic:
         originals = originals.drop("definition_id").distinct()
+    originals = _written(originals, graph, "selected-originals")
     # Repeated link rows are dropped after the links have met both ends. Right after the join on
     # the original, the de-duplication would keep a viral original's partition from being split.
     links = graph.post_retweets.select("retweet_id", "original_id")
@@ -52,12 +63,8 @@ def retweet_edges_runs(
         F.col("account_id").alias("retweeter_id"),
         F.col("follower_count").alias("retweeter_followers"),
     )
-    edges = (
-        links.join(originals, "original_id")
-        .join(retweets, "retweet_id")
-        .distinct()
-        .join(retweeters, "retweeter_id")
-    )
+    links = _written(links.join(originals, "original_id"), graph, "selected-links")
+    edges = _written(links.join(retweets, "retweet_id").distinct(), graph, "selected-retweets").join(retweeters, "retweeter_id")
     topic_cols = [] if strict_topic else ["definition_id"]
     return edges.select(
         *RUN_COLS,

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 
 from echoscope.functions import scores
 from echoscope.functions.times import utc_day_number
+from echoscope.operators.components import stored
 from echoscope.operators.engagement import account_engagement_runs
 from echoscope.operators.reach import account_reach_runs
 from echoscope.operators.selection import prepare_selection
 from echoscope.runs import RUN_COLS, RunPlan, TopicWindow, as_plan
-from echoscope.session import checkpoint_dir
 from echoscope.sources.graph import Graph
 
 FEATURE_COLS = [
@@ -115,17 +115,16 @@ def population(
     collapse_equal_sides: bool = True,
     strict_topic: bool = False,
 ) -> DataFrame:
-    """The scoring population, checkpointed.
+    """The scoring population, written to the checkpoint folder.
 
     Activity, the run mean, the active set and the score bounds all read the population;
     inlined, each of those reads would repeat every scan and join behind it, pruned
-    differently so that no shuffle could be shared. A checkpoint computes it once, stores it
-    in the session's checkpoint folder (it survives a lost executor) and cuts the lineage.
+    differently so that no shuffle could be shared. Writing it computes it once, survives a lost
+    executor, cuts the lineage and tells Spark its size.
     """
     prepared = prepare_selection(graph, runs)
     features = account_features_runs(prepared, runs, keep_unreached, collapse_equal_sides, strict_topic)
-    checkpoint_dir(features.sparkSession)
-    return features.checkpoint()
+    return stored(features, "population")
 
 
 def with_activity(features: DataFrame, keys: list[str] = RUN_COLS) -> DataFrame:

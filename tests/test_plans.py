@@ -6,7 +6,10 @@ import contextlib
 import io
 import os
 
-from echoscope.operators import feed, scoring
+import pytest
+
+from echoscope.operators import feed, reach, scoring
+from echoscope.operators.selection import prepare_selection
 from echoscope.runs import TopicWindow
 from echoscope.sources.graph import read_graph
 
@@ -73,3 +76,19 @@ def test_no_cartesian_or_nested_loop_joins(spark, data_root):
         df.collect()
         plan = _plan(df)
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+
+
+@pytest.mark.parametrize("tables", ["sf0.1", "odd"])
+def test_a_small_selection_goes_to_the_large_tables(spark, data_root, tables):
+    graph, window = read_graph(spark, os.path.join(data_root, tables)), TopicWindow()
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "64k")
+    try:
+        prepared = prepare_selection(graph, window)
+        edges = reach.retweet_edges_runs(prepared, window)
+        assert "SortMergeJoin" not in _plan(edges)
+    finally:
+        spark.conf.set(key, before)
+    directly = reach.retweet_edges_runs(graph, window)
+    assert edges.exceptAll(directly).isEmpty() and directly.exceptAll(edges).isEmpty()
